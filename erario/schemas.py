@@ -59,6 +59,15 @@ INDICADORES = _struct(
     ("familias_cadastro_unico", _L), ("total_servidores_ativos", _L),
 )
 
+# Warehouse indicator table, in the types its measures are kept in.
+FATO_INDICADORES = _struct(
+    ("id_desempenho", _L), ("id_ibge", _L), ("ano", _I), ("total_matriculas_rede_municipal", _I),
+    ("nota_ideb_anos_iniciais", T.DecimalType(3, 1)), ("nota_ideb_anos_finais", T.DecimalType(3, 1)),
+    ("taxa_aprovacao_media", T.DecimalType(5, 2)), ("nivel_socioeconomico_inse", T.DecimalType(4, 2)),
+    ("cobertura_atencao_basica", T.DecimalType(5, 2)), ("idhm_longevidade", T.DecimalType(4, 3)),
+    ("familias_cadastro_unico", _I), ("total_servidores_ativos", _I),
+)
+
 TABLES: dict[str, T.StructType] = {
     "entes": ENTES,
     "requisicoes": REQUISICOES,
@@ -68,6 +77,7 @@ TABLES: dict[str, T.StructType] = {
     "dim_contas": DIM_CONTAS,
     "fato_fiscal": FATO_FISCAL,
     "indicadores": INDICADORES,
+    "fato_indicadores": FATO_INDICADORES,
 }
 
 # Warehouse types of the indicator measures, and the integer counts.

@@ -28,7 +28,10 @@ from erario.schemas import TABLES
 from erario.sources.tables import table_path
 
 MANIFEST_DIR = "_versions"
+LOG_DIR = "_log"
+DATA_DIR = "rows"
 PARTITION_COLUMN = "id_tempo"
+MANIFEST_SCHEMA = "seq int, path string, base string"
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,10 @@ class Warehouse:
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The current version of a table (an empty table if none exists)."""
         schema = TABLES[name]
-        parts = self.parts(name)
-        frames = [self._read_part(part, schema) for part in parts]
+        groups: dict[str | None, list[Part]] = {}
+        for part in self.parts(name):
+            groups.setdefault(part.base or part.path, []).append(part)
+        frames = [self._read_parts(group, schema) for group in groups.values()]
         if not frames:
             df = self.spark.createDataFrame([], schema)
         else:
@@ -69,7 +74,7 @@ class Warehouse:
             if self.seed_folder and self._exists(table_path(self.seed_folder, name)):
                 return [Part(table_path(self.seed_folder, name))]
             return []
-        rows = self.spark.read.json(self._manifest_path(name, version)).collect()
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(name, version)).collect()
         return [Part(r["path"], r["base"]) for r in sorted(rows, key=lambda r: r["seq"])]
 
     def version(self, name: str) -> int:
@@ -82,12 +87,36 @@ class Warehouse:
         self._publish(name, parts)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows to a table without touching the stored ones."""
-        parts = self.parts(name) + self._write_data(name, df, partition_by)
+    def append(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        log: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add rows to a table without touching the stored ones.
+
+        ``log`` (optional) is written beside the new data and becomes
+        visible in the same step as the data: ``logged(name)`` returns the
+        logs of every folder in the current version. A job that records
+        what it loaded this way can never see its data without its log, or
+        the log without the data, whatever point it stopped at.
+        """
+        folder = self._new_folder(name)
+        if log is not None:
+            log.write.mode("errorifexists").parquet(f"{folder}/{LOG_DIR}")
+        parts = self.parts(name) + self._write_data(name, df, partition_by, folder)
         self._publish(name, parts)
         return self.read(name)
 
+    def logged(self, name: str, schema: str) -> DataFrame:
+        """Union of the logs written with the current version's data folders."""
+        folders = sorted({(p.base or p.path).rsplit("/", 1)[0] for p in self.parts(name)})
+        paths = [f"{f}/{LOG_DIR}" for f in folders if self._exists(f"{f}/{LOG_DIR}/_SUCCESS")]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def replace_partitions(self, name: str, df: DataFrame, partition_values: DataFrame) -> DataFrame:
         """Replace the ``id_tempo`` partitions listed in ``partition_values``.
 
@@ -118,26 +147,34 @@ class Warehouse:
         return self.read(name)
 
     # ------------------------------------------------------------- internals
-    def _write_data(self, name: str, df: DataFrame, partition_by: str | None) -> list[Part]:
-        folder = f"{self.root}/{name}/data-{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/data-{uuid.uuid4().hex[:12]}"
+
+    def _write_data(self, name: str, df: DataFrame, partition_by: str | None, folder: str | None = None) -> list[Part]:
+        folder = folder or self._new_folder(name)
         writer = df.select(*[f.name for f in TABLES[name].fields]).write.mode("errorifexists")
         if partition_by:
-            writer.partitionBy(partition_by).parquet(folder)
-            return [Part(p, folder) for p in self._list_dirs(folder, prefix=f"{partition_by}=")]
-        writer.parquet(folder)
-        return [Part(folder)]
+            base = f"{folder}/{DATA_DIR}"
+            writer.partitionBy(partition_by).parquet(base)
+            return [Part(p, base) for p in self._list_dirs(base, prefix=f"{partition_by}=")]
+        writer.parquet(f"{folder}/{DATA_DIR}")
+        return [Part(f"{folder}/{DATA_DIR}", None)]
 
     def _publish(self, name: str, parts: list[Part]) -> None:
         version = self.version(name) + 1
         rows = [(i, p.path, p.base) for i, p in enumerate(parts)]
-        manifest = self.spark.createDataFrame(rows, "seq int, path string, base string")
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(self._manifest_path(name, version))
 
     def _read_part(self, part: Part, schema) -> DataFrame:
+        return self._read_parts([part], schema)
+
+    def _read_parts(self, parts: list[Part], schema) -> DataFrame:
+        """One scan over parts that share a base folder."""
         reader = self.spark.read.schema(schema)
-        if part.base is not None:
-            reader = reader.option("basePath", part.base)
-        return reader.parquet(part.path).select(*[f.name for f in schema.fields])
+        if parts[0].base is not None:
+            reader = reader.option("basePath", parts[0].base)
+        return reader.parquet(*[p.path for p in parts]).select(*[f.name for f in schema.fields])
 
     def _manifest_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}"
