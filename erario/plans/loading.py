@@ -31,7 +31,13 @@ FACT_KEYED_COLUMNS = [
     "request_id", "item_pos", "id_fato", "id_ibge", "id_tempo", "cod_conta", "anexo_origem",
     "estagio_orcamentario", "valor",
 ]
+LOAD_LOG = "load_log"
 LOAD_LOG_SCHEMA = "request_id bigint"
+LOADED_FACTS = "loaded_facts"
+LOADED_FACTS_SCHEMA = (
+    "request_id bigint, item_pos int, id_fato bigint, id_ibge bigint, id_tempo int, cod_conta string, "
+    "anexo_origem string, estagio_orcamentario string, valor decimal(20,2)"
+)
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
@@ -135,8 +141,13 @@ def load_fiscal_into(
     published together with the facts, for incremental loads.
     """
     keyed = load_fiscal_into_staging(wh, lines, requests, wh.read("fato_fiscal", ["id_fato"]))
-    log = L.successful_requests(requests).select("request_id").distinct() if log_requests else None
-    wh.append("fato_fiscal", keyed, partition_by="id_tempo", log=log)
+    sidecars = None
+    if log_requests:
+        sidecars = {
+            LOAD_LOG: L.successful_requests(requests).select("request_id").distinct(),
+            LOADED_FACTS: keyed,
+        }
+    wh.append("fato_fiscal", keyed, partition_by="id_tempo", sidecars=sidecars)
     funnel = L.load_funnel(requests, lines, wh.read("dim_municipio", ["id_ibge"]))
     return FiscalLoad(keyed, funnel, wh.read("dim_contas"), wh.read("dim_tempo"))
 
@@ -177,14 +188,21 @@ def load_new_requests_into(
     Requests fetched before ``since`` count as loaded; so do requests in
     the load log, which is published in the same step as their facts. A
     stop at any point leaves either both or neither, so a restart loads
-    each request exactly once. Returns the facts added by this call.
+    each request exactly once. Returns every fact loaded incrementally
+    into this warehouse so far, keyed by request and line.
     """
     pending = requests
     if since is not None:
         pending = pending.where(F.col("fetched_at") >= F.lit(since))
-    done = wh.logged("fato_fiscal", LOAD_LOG_SCHEMA)
+    done = wh.sidecar("fato_fiscal", LOAD_LOG, LOAD_LOG_SCHEMA)
     pending = pending.join(done, "request_id", "left_anti")
-    return load_fiscal_into(wh, lines, pending, log_requests=True).facts.drop("id_fato")
+    load_fiscal_into(wh, lines, pending, log_requests=True)
+    return loaded_facts(wh)
+
+
+def loaded_facts(wh: Warehouse) -> DataFrame:
+    """Facts written by logged (incremental or streaming) loads."""
+    return wh.sidecar("fato_fiscal", LOADED_FACTS, LOADED_FACTS_SCHEMA).drop("id_fato")
 
 
 def load_new_requests(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:

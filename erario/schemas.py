@@ -68,6 +68,14 @@ FATO_INDICADORES = _struct(
     ("familias_cadastro_unico", _I), ("total_servidores_ativos", _I),
 )
 
+# Per-request load monitor rows.
+LOAD_FUNNEL = _struct(
+    ("request_id", _L), ("id_ibge", _L), ("ano", _I), ("periodo", _I), ("http_status", _I), ("received", _L),
+    ("liquidated", _L), ("selected", _L), ("written", _L), ("stop", _S),
+)
+# Running education spend per municipality.
+SPEND_TOTALS = _struct(("id_ibge", _L), ("nome_municipio", _S), ("total", T.DecimalType(38, 2)))
+
 TABLES: dict[str, T.StructType] = {
     "entes": ENTES,
     "requisicoes": REQUISICOES,
@@ -78,6 +86,8 @@ TABLES: dict[str, T.StructType] = {
     "fato_fiscal": FATO_FISCAL,
     "indicadores": INDICADORES,
     "fato_indicadores": FATO_INDICADORES,
+    "load_funnel": LOAD_FUNNEL,
+    "spend_totals": SPEND_TOTALS,
 }
 
 # Warehouse types of the indicator measures, and the integer counts.

@@ -28,7 +28,6 @@ from erario.schemas import TABLES
 from erario.sources.tables import table_path
 
 MANIFEST_DIR = "_versions"
-LOG_DIR = "_log"
 DATA_DIR = "rows"
 PARTITION_COLUMN = "id_tempo"
 MANIFEST_SCHEMA = "seq int, path string, base string"
@@ -92,27 +91,28 @@ class Warehouse:
         name: str,
         df: DataFrame,
         partition_by: str | None = None,
-        log: DataFrame | None = None,
+        sidecars: dict[str, DataFrame] | None = None,
     ) -> DataFrame:
         """Add rows to a table without touching the stored ones.
 
-        ``log`` (optional) is written beside the new data and becomes
-        visible in the same step as the data: ``logged(name)`` returns the
-        logs of every folder in the current version. A job that records
-        what it loaded this way can never see its data without its log, or
-        the log without the data, whatever point it stopped at.
+        ``sidecars`` (optional) are small tables written beside the new
+        data, such as a log of the requests it came from. They become
+        visible in the same step as the data (``sidecar(name, label)``
+        reads those of the current version), so a job that records what it
+        loaded this way never sees its data without its log, or the log
+        without the data, whatever point it stopped at.
         """
         folder = self._new_folder(name)
-        if log is not None:
-            log.write.mode("errorifexists").parquet(f"{folder}/{LOG_DIR}")
+        for label, side in (sidecars or {}).items():
+            side.write.mode("errorifexists").parquet(f"{folder}/_{label}")
         parts = self.parts(name) + self._write_data(name, df, partition_by, folder)
         self._publish(name, parts)
         return self.read(name)
 
-    def logged(self, name: str, schema: str) -> DataFrame:
-        """Union of the logs written with the current version's data folders."""
+    def sidecar(self, name: str, label: str, schema) -> DataFrame:
+        """Union of one sidecar of every data folder in the current version."""
         folders = sorted({(p.base or p.path).rsplit("/", 1)[0] for p in self.parts(name)})
-        paths = [f"{f}/{LOG_DIR}" for f in folders if self._exists(f"{f}/{LOG_DIR}/_SUCCESS")]
+        paths = [f"{f}/_{label}" for f in folders if self._exists(f"{f}/_{label}/_SUCCESS")]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
