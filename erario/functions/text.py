@@ -14,14 +14,29 @@ from pyspark.sql import functions as F
 # Python's str.strip() also treats as white space.
 WHITESPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
 
-_EDGE_WHITESPACE = rf"(?U)^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 _NOT_SLUG_CHAR = rf"(?U)[^a-z0-9\s\x{{1c}}-\x{{1f}}]"
 _WHITESPACE_RUN = rf"(?U){WHITESPACE_CLASS}+"
 
 
+# The same white space as a list of characters: tab, line feed, vertical
+# tab, form feed, carriage return, the separators 0x1C-0x1F, space, next
+# line, no-break space, ogham space mark, the spaces U+2000-U+200A, line and
+# paragraph separators, narrow no-break space, medium mathematical space
+# and ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_unicode(col: Column | str) -> Column:
-    """Strip Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(_col(col), _EDGE_WHITESPACE, "")
+    """Strip Unicode white space from both ends; null stays null.
+
+    Uses ``trim`` with an explicit character set, which works on code
+    points without a regular expression per row.
+    """
+    return F.trim(_col(col), F.lit(WHITESPACE_CHARS))
 
 
 def slugify(col: Column | str) -> Column:

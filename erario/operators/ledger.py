@@ -49,6 +49,7 @@ from erario.functions.classify import period_key
 from erario.functions.numbers import is_nonzero_decimal_text, parse_decimal
 from erario.functions.text import slugify, trim_unicode
 from erario.operators.joins import bounded_broadcast, fits_broadcast
+from erario.sources.tables import spread
 
 LINE_KEY = ["request_id", "item_pos"]
 OK_STATUS = 200
@@ -72,14 +73,33 @@ def prepare_lines(
     education_keywords=EDUCATION_KEYWORDS,
     total_codes=TOTAL_CODES,
 ) -> DataFrame:
-    """Trimmed text and the per-line flags that do not depend on the batch."""
-    coluna = trim_unicode("coluna")
-    conta = trim_unicode("conta")
-    base = lines.select(
-        "request_id", "item_pos", "id_ibge", "ano", "periodo", "fetched_at",
-        coluna.alias("coluna"), conta.alias("conta"),
-        trim_unicode("cod_conta").alias("cod"), trim_unicode("co_conta").alias("co"),
-        "valor",
+    """Per-line flags that do not depend on the batch.
+
+    Only *candidate* lines (liquidated stage and education account) can be
+    selected, so the costlier per-line work (trimmed text, account key,
+    totals test, amount parsing) is evaluated for candidates only. The two
+    candidate tests give the same answer on untrimmed text, since trimming
+    only removes white space at the edges.
+    """
+    liquidated = is_liquidated("coluna", liquidated_pattern)
+    education = is_education("conta", education_keywords)
+    flagged = lines.select(
+        "request_id", "item_pos", "id_ibge", "ano", "periodo", "fetched_at", "coluna", "conta", "cod_conta",
+        "co_conta", "valor", liquidated.alias("liquidated"), education.alias("education"),
+    ).withColumn("candidate", F.col("liquidated") & F.col("education"))
+
+    def only_candidates(col: Column) -> Column:
+        return F.when(F.col("candidate"), col)
+
+    base = flagged.select(
+        "request_id", "item_pos", "id_ibge", "ano", "periodo", "fetched_at", "liquidated", "education", "candidate",
+        F.col("cod_conta").isNotNull().alias("has_cod_line"),
+        F.col("co_conta").isNotNull().alias("has_co_line"),
+        only_candidates(trim_unicode("coluna")).alias("coluna"),
+        only_candidates(trim_unicode("conta")).alias("conta"),
+        only_candidates(trim_unicode("cod_conta")).alias("cod"),
+        only_candidates(trim_unicode("co_conta")).alias("co"),
+        only_candidates(F.col("valor")).alias("valor"),
     )
     amount = parse_decimal("valor", "decimal(38,2)")
     amount_ok = is_nonzero_decimal_text("valor")
@@ -87,8 +107,6 @@ def prepare_lines(
     slug = slugify("conta")
     return base.select(
         "*",
-        is_liquidated("coluna", liquidated_pattern).alias("liquidated"),
-        is_education("conta", education_keywords).alias("education"),
         slug.alias("slug"),
         amount_ok.alias("amount_ok"),
         amount.alias("amount"),
@@ -98,7 +116,7 @@ def prepare_lines(
         ),
         is_total_code("cod", total_codes).alias("cod_total"),
         is_total_code("co", total_codes).alias("co_total"),
-    ).withColumn("candidate", F.col("liquidated") & F.col("education"))
+    )
 
 
 def _any(cond: Column) -> Column:
@@ -115,8 +133,8 @@ def batch_flags(prepared: DataFrame) -> DataFrame:
     cand = F.col("candidate")
     breach = F.col("slug_long") | F.col("fact_breach")
     aggs = [
-        _any(F.col("cod").isNotNull()).alias("has_cod"),
-        _any(F.col("co").isNotNull()).alias("has_co"),
+        _any(F.col("has_cod_line")).alias("has_cod"),
+        _any(F.col("has_co_line")).alias("has_co"),
         _any(cand & F.col("slug_long")).alias("slug_long_all"),
         _any(cand & breach).alias("breach_all"),
     ]
@@ -164,6 +182,7 @@ def classify_lines(
     # The batch flags have at most one row per successful request, so one
     # bounded count of the requests proves both broadcasts small.
     small = fits_broadcast(ok, MAX_BROADCAST_REQUESTS)
+    lines = spread(lines, LINE_KEY)
     prepared = prepare_lines(
         lines.join(F.broadcast(ok) if small else ok, "request_id", "left_semi"),
         liquidated_pattern, education_keywords, total_codes,
@@ -323,7 +342,7 @@ def slug_collisions(classified: DataFrame) -> DataFrame:
 def stage_variants(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Stage labels as received (trimmed), with what the rules make of them."""
     ok = bounded_broadcast(successful_requests(requests).select("request_id"), MAX_BROADCAST_REQUESTS)
-    rows = lines.join(ok, "request_id", "left_semi").select(*LINE_KEY, "coluna").dropDuplicates(LINE_KEY)
+    rows = spread(lines, LINE_KEY).join(ok, "request_id", "left_semi").select(*LINE_KEY, "coluna").dropDuplicates(LINE_KEY)
     stages = rows.groupBy(trim_unicode("coluna").alias("coluna")).agg(F.count(F.lit(1)).alias("n_rows"))
     return stages.select(
         "coluna", "n_rows",

@@ -57,8 +57,13 @@ def missing_reports(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_municipalities(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct municipalities with lines, per period (HyperLogLog++)."""
+def approx_active_municipalities(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct municipalities with lines, per period (HyperLogLog++).
+
+    Memory per group is fixed by ``rsd`` whatever the cardinality. With
+    rsd 0.01 the sketch has 2^14 registers; for a few thousand ids it runs
+    in its linear-counting range, where the error is well under 1%.
+    """
     return lines.groupBy("ano", "periodo").agg(
         F.approx_count_distinct("id_ibge", rsd).alias("municipalities")
     )

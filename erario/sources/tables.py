@@ -9,6 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.schemas import TABLES
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than
+    the cluster has cores.
+
+    A large table stored as a few big Parquet row groups scans as a few
+    tasks, and every per-row expression after the scan would run on those
+    few cores. Spreading it costs one shuffle of the rows and only happens
+    for such under-split inputs; a table spread over many files is left as
+    it is. Hashing on the row key keeps the layout deterministic (safe to
+    recompute after an executor loss) and lets a later deduplication on the
+    same key reuse it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
