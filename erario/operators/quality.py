@@ -42,10 +42,22 @@ def as_text(col: Column) -> Column:
     return col.cast("string")
 
 
-def _violations(df: DataFrame, table: str, key: str, column: str, rule: str, bad: Column) -> DataFrame:
-    return df.where(bad).select(
-        F.lit(table).alias("table"), as_text(F.col(key)).alias("row_key"), F.lit(column).alias("column"),
-        F.lit(rule).alias("rule"),
+def _table_violations(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """All violations of one table from a single scan.
+
+    Each row yields an array with one entry per failed check, which is
+    exploded, so the table is read once however many rules it has.
+    """
+    key = df.columns[0]
+    failed = F.filter(
+        F.array(*[F.when(bad, F.struct(F.lit(col).alias("column"), F.lit(rule).alias("rule"))) for col, rule, bad in checks]),
+        lambda e: e.isNotNull(),
+    )
+    rows = df.select(as_text(F.col(key)).alias("row_key"), failed.alias("failed"))
+    rows = rows.where(F.size("failed") > 0)
+    out = rows.select("row_key", F.explode("failed").alias("v"))
+    return out.select(
+        F.lit(table).alias("table"), "row_key", F.col("v.column").alias("column"), F.col("v.rule").alias("rule")
     )
 
 
@@ -60,26 +72,21 @@ def overflows_int(col: Column) -> Column:
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per violating table, row and column."""
-    parts = []
-    for table, columns in NOT_NULL.items():
-        df = tables[table]
-        key = df.columns[0]
-        for c in columns:
-            parts.append(_violations(df, table, key, c, "not_null", F.col(c).isNull()))
-    for table, limits in MAX_CHARS.items():
-        df = tables[table]
-        key = df.columns[0]
-        for c, limit in limits.items():
-            parts.append(_violations(df, table, key, c, "too_long", F.coalesce(F.char_length(c) > limit, F.lit(False))))
-    ind = tables["indicadores"]
-    for c, (p, s) in INDICATOR_DECIMALS.items():
-        parts.append(_violations(ind, "indicadores", "id_desempenho", c, "overflow", overflows_decimal(F.col(c), p, s)))
-    for c in INDICATOR_COUNTS:
-        parts.append(_violations(ind, "indicadores", "id_desempenho", c, "overflow", overflows_int(F.col(c))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """One row per violating table, row and column; one scan per table."""
+    out = None
+    for table in ("dim_municipio", "dim_tempo", "dim_contas", "fato_fiscal", "indicadores"):
+        checks: list[tuple[str, str, Column]] = []
+        for c in NOT_NULL.get(table, ()):
+            checks.append((c, "not_null", F.col(c).isNull()))
+        for c, limit in MAX_CHARS.get(table, {}).items():
+            checks.append((c, "too_long", F.coalesce(F.char_length(c) > limit, F.lit(False))))
+        if table == "indicadores":
+            for c, (p, sc) in INDICATOR_DECIMALS.items():
+                checks.append((c, "overflow", overflows_decimal(F.col(c), p, sc)))
+            for c in INDICATOR_COUNTS:
+                checks.append((c, "overflow", overflows_int(F.col(c))))
+        part = _table_violations(tables[table], table, checks)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -139,9 +146,30 @@ def find_orphans(child: DataFrame, child_table: str, id_col: str, fk: str, paren
 
 
 def orphan_rows(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
+    """Dangling references of every child table, one scan per child table.
+
+    Each parent key set is a dimension (bounded, broadcast after a size
+    check); the child is left-joined to each and the dangling references
+    of a row are exploded from one array.
+    """
     out = None
+    children: dict[str, list[tuple[str, str, str, str]]] = {}
     for child, id_col, fk, parent, pk in references:
-        part = find_orphans(tables[child], child, id_col, fk, tables[parent], pk)
+        children.setdefault(child, []).append((id_col, fk, parent, pk))
+    for child, refs in children.items():
+        df = tables[child].select(refs[0][0], *{fk for _, fk, _, _ in refs})
+        flags = []
+        for i, (_, fk, parent, pk) in enumerate(refs):
+            found = f"_found_{i}"
+            keys = tables[parent].select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
+            df = df.join(bounded_broadcast(keys.withColumn(found, F.lit(True))), fk, "left")
+            dangling = F.col(fk).isNotNull() & F.col(found).isNull()
+            flags.append(F.when(dangling, F.struct(F.lit(fk).alias("fk"), as_text(F.col(fk)).alias("value"))))
+        rows = df.select(F.col(refs[0][0]).cast("long").alias("child_id"),
+                         F.filter(F.array(*flags), lambda e: e.isNotNull()).alias("bad"))
+        part = rows.where(F.size("bad") > 0).select("child_id", F.explode("bad").alias("b")).select(
+            F.lit(child).alias("child_table"), "child_id", F.col("b.fk").alias("fk_column"), F.col("b.value").alias("value")
+        )
         out = part if out is None else out.unionByName(part)
     return out
 

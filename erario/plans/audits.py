@@ -12,7 +12,9 @@ from erario.operators import quality as Q
 from erario.operators import requests as RQ
 from erario.operators.entities import municipal_rows
 from erario.plans.loading import _warehouse
+from erario.schemas import TABLES
 from erario.sources.tables import TableFolder
+from erario.sources.warehouse import Warehouse
 
 WAREHOUSE_TABLES = ("dim_municipio", "dim_tempo", "dim_contas", "fato_fiscal", "indicadores")
 
@@ -67,10 +69,22 @@ def cascade_delete_periods(spark: SparkSession, tables_dir: str, years: Iterable
     filed under them; returns the remaining facts. Facts whose period is
     unknown stay. Writes new snapshots of both tables."""
     wh = _warehouse(spark, tables_dir, "cascade_delete_periods")
+    return delete_periods_into(wh, years)
+
+
+def delete_periods_into(wh: Warehouse, years: Iterable[int] | None = None) -> DataFrame:
+    """Delete periods and their facts in a warehouse; returns the facts left.
+
+    Facts are partitioned by period, so their delete drops partition folders
+    from the table version instead of rewriting rows (a seed table that is
+    not yet partitioned is split once).
+    """
     periods = wh.read("dim_tempo")
     gone = Q.oldest_year_periods(periods, years).select("id_tempo")
+    gone = wh.spark.createDataFrame(gone.collect(), "id_tempo int")
     wh.replace("dim_tempo", Q.delete_keys(periods, gone, "id_tempo"))
-    return wh.replace("fato_fiscal", Q.delete_keys(wh.read("fato_fiscal"), gone, "id_tempo"), partition_by="id_tempo")
+    empty = wh.spark.createDataFrame([], TABLES["fato_fiscal"])
+    return wh.replace_partitions("fato_fiscal", empty, gone)
 
 
 def failed_requests_to_retry(spark: SparkSession, tables_dir: str) -> DataFrame:

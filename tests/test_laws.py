@@ -8,7 +8,6 @@ from compare import diff_rows, rows_of_spark
 from pyspark.sql import functions as F
 
 from erario.operators import ledger as L
-from erario.operators import quality as Q
 from erario.operators import reports as R
 from erario.plans import audits, loading, reports
 from erario.plans.loading import load_municipalities_into, load_new_requests_into, reload_fiscal_replace_batch_into
@@ -121,11 +120,12 @@ def test_refresh_adds_new_facts_above_stored_ids(spark, small_dir):
 def test_cascade_deletes_are_repeatable(spark, small_dir, scratch):
     first = rows_of_spark(audits.cascade_delete_periods(spark, small_dir))
     wh = Warehouse(spark, scratch, seed_folder=small_dir)
-    gone = Q.oldest_year_periods(wh.read("dim_tempo")).select("id_tempo")
-    for _ in range(2):
-        wh.replace("dim_tempo", Q.delete_keys(wh.read("dim_tempo"), gone, "id_tempo"))
-        wh.replace("fato_fiscal", Q.delete_keys(wh.read("fato_fiscal"), gone, "id_tempo"), partition_by="id_tempo")
-    assert diff_rows(rows_of_spark(wh.read("fato_fiscal")), first) == ""
+    years = [wh.read("dim_tempo").agg(F.min("ano")).first()[0]]
+    audits.delete_periods_into(wh, years)
+    again = audits.delete_periods_into(wh, years)
+    assert diff_rows(rows_of_spark(again), first) == ""
+    # The second delete dropped no data: every partition folder was kept.
+    assert all(p.base is not None for p in wh.parts("fato_fiscal"))
 
 
 def test_approximate_percentiles_are_close_to_exact_ranks(spark, odd_dir):
