@@ -17,6 +17,7 @@ no watermark applies.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +53,15 @@ def start_fiscal_load(
     """Start the continuous fiscal load into ``wh``; returns the query."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        pending = _pending_requests(wh, batch, requests, "fato_fiscal", LOAD_LOG)
-        if pending.isEmpty():
-            return
-        load_fiscal_into(wh, batch, pending, log_requests=True)
+        # A micro-batch is bounded by the trigger; keep it for the load's
+        # several passes instead of re-reading its files for each.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pending = _pending_requests(wh, batch, requests, "fato_fiscal", LOAD_LOG)
+            if not pending.isEmpty():
+                load_fiscal_into(wh, batch, pending, log_requests=True)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -75,11 +81,14 @@ def start_funnel_monitor(
     """Per-request funnel rows, written once per request as responses arrive."""
 
     def record_batch(batch: DataFrame, batch_id: int) -> None:
-        pending = _pending_requests(wh, batch, requests, FUNNEL, LOAD_LOG).where(F.col("http_status") == L.OK_STATUS)
-        if pending.isEmpty():
-            return
-        rows = L.load_funnel(pending, batch, wh.read("dim_municipio", ["id_ibge"]))
-        wh.append(FUNNEL, rows, sidecars={LOAD_LOG: pending.select("request_id").distinct()})
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pending = _pending_requests(wh, batch, requests, FUNNEL, LOAD_LOG).where(F.col("http_status") == L.OK_STATUS)
+            if not pending.isEmpty():
+                rows = L.load_funnel(pending, batch, wh.read("dim_municipio", ["id_ibge"]))
+                wh.append(FUNNEL, rows, sidecars={LOAD_LOG: pending.select("request_id").distinct()})
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(record_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
