@@ -38,6 +38,7 @@ from erario.functions.budget import (
     FACT_AMOUNT_LIMIT,
     FACT_AMOUNT_TYPE,
     LIQUIDATED_PATTERN,
+    MISSING_ACCOUNT_CODE,
     STAGE_MAX_CHARS,
     TOTAL_CODES,
     is_cumulative,
@@ -228,14 +229,20 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("written")).select("request_id", "item_pos", "reason").dropDuplicates(LINE_KEY)
 
 
-def fact_lines(classified: DataFrame, annex_label: str = ANNEX_LABEL) -> DataFrame:
-    """Lines that become facts, one copy each, shaped as facts (no id yet)."""
+def fact_lines(
+    classified: DataFrame, annex_label: str = ANNEX_LABEL, missing_code: str = MISSING_ACCOUNT_CODE
+) -> DataFrame:
+    """Lines that become facts, one copy each, shaped as facts (no id yet).
+
+    A line without an account key would get ``missing_code``; selected
+    lines always have a name, so this is a guard, not a case the rules
+    produce."""
     return (
         classified.where("written")
         .select(
             "request_id", "item_pos", "id_ibge", "fetched_at",
             period_key("ano", "periodo").alias("id_tempo"),
-            F.col("slug").alias("cod_conta"),
+            F.coalesce(F.col("slug"), F.lit(missing_code)).alias("cod_conta"),
             F.lit(annex_label).alias("anexo_origem"),
             F.col("coluna").alias("estagio_orcamentario"),
             F.col("amount").cast(FACT_AMOUNT_TYPE).alias("valor"),

@@ -63,6 +63,51 @@ def fiscal_view(facts: DataFrame, cities: DataFrame, accounts: DataFrame) -> Dat
     )
 
 
+def select_municipality(view: DataFrame, name: str) -> DataFrame:
+    """The rows of one city, chosen by name as the dashboard does (so
+    namesakes in other states are included)."""
+    return view.where(F.col("nome_municipio") == name)
+
+
+def select_period(view: DataFrame, id_tempo: int) -> DataFrame:
+    """Rows of one reported period, for reports that should not add up
+    year-to-date amounts of different periods."""
+    return view.where(F.col("id_tempo") == id_tempo)
+
+
+def filter_cumulative_detail(view: DataFrame) -> DataFrame:
+    """Year-to-date rows that are not parent accounts (a null code passes)."""
+    return view.where("detail")
+
+
+def filter_parent_accounts(view: DataFrame) -> DataFrame:
+    """Parent-account rows of any stage."""
+    return view.where("parent")
+
+
+def year_shown(id_tempo: Column | str) -> Column:
+    """The year the dashboard shows: the first four characters of the key."""
+    col = F.col(id_tempo) if isinstance(id_tempo, str) else id_tempo
+    return F.substring(col.cast("string"), 1, 4)
+
+
+# Display labels of the two dashboard tables.
+CATEGORY_LABELS = {"nome_conta": "Categoria de Despesa", "total": "Total (R$)"}
+COMPARISON_LABELS = {"nome_municipio": "Município", "total": "Total Liquidado (R$)"}
+
+
+def label_category_report(report: DataFrame) -> DataFrame:
+    """Category table with display labels and a formatted amount column."""
+    out = report.withColumn("total_text", format_reais("total"))
+    return out.withColumnsRenamed(CATEGORY_LABELS)
+
+
+def label_comparison_report(report: DataFrame) -> DataFrame:
+    """Cross-city table with display labels and a formatted amount column."""
+    out = report.withColumn("total_text", format_reais("total"))
+    return out.withColumnsRenamed(COMPARISON_LABELS)
+
+
 def _money(col: Column, type_name: str = MONEY) -> Column:
     return col.cast(type_name)
 
@@ -116,10 +161,6 @@ def _profile() -> Column:
     return F.min_by(F.struct("id_fato", "populacao", "porte_municipio", "id_tempo"), "id_fato").alias("first")
 
 
-def _year_shown(id_tempo: Column) -> Column:
-    return F.substring(id_tempo.cast("string"), 1, 4)
-
-
 def list_municipalities(view: DataFrame) -> DataFrame:
     """Names in order of first appearance (smallest id_fato).
 
@@ -138,7 +179,7 @@ def municipality_profile(view: DataFrame) -> DataFrame:
         "nome_municipio",
         F.col("first.populacao").alias("populacao"),
         F.col("first.porte_municipio").alias("porte_municipio"),
-        _year_shown(F.col("first.id_tempo")).alias("ano_detectado"),
+        year_shown(F.col("first.id_tempo")).alias("ano_detectado"),
     )
 
 
@@ -151,7 +192,7 @@ def city_dashboard(view: DataFrame) -> DataFrame:
         F.col("first.id_fato").alias("first_id_fato"),
         F.col("first.populacao").alias("populacao"),
         F.col("first.porte_municipio").alias("porte_municipio"),
-        _year_shown(F.col("first.id_tempo")).alias("ano_detectado"),
+        year_shown(F.col("first.id_tempo")).alias("ano_detectado"),
         tier.alias("tier"),
         total.alias("total"),
     )

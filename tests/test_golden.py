@@ -252,3 +252,18 @@ def test_detail_sum_by_category_equals_headline_in_tier_one(spark, names):
         cats[r.nome_municipio] = cats.get(r.nome_municipio, Decimal(0)) + r.total
     for name, total in heads.items():
         assert cats[name] == total
+
+
+def test_single_city_views_and_labels(spark):
+    view = _city_view(spark, CITY_FACTS)
+    a = R.select_municipality(view, "A")
+    assert a.count() == 4
+    assert R.filter_cumulative_detail(a).count() == 2
+    assert R.filter_parent_accounts(a).count() == 1
+    assert R.select_period(view, 202301).count() == view.count()
+    assert view.select(R.year_shown("id_tempo")).first()[0] == "2023"
+    cats = R.label_category_report(R.spend_by_category(a).drop("nome_municipio"))
+    assert cats.columns == ["Categoria de Despesa", "Total (R$)", "total_text"]
+    assert sorted(r["total_text"] for r in cats.collect()) == ["R$ 40.00", "R$ 60.00"]
+    comp = R.label_comparison_report(R.spend_by_municipality(view))
+    assert comp.columns == ["Município", "Total Liquidado (R$)", "total_text"]
