@@ -256,16 +256,26 @@ def assign_fact_ids(facts: DataFrame, stored_max_id: Column | int, broadcast_blo
 
     Each request gets a block of ``max(item_pos) + 1`` ids, blocks ordered
     by (fetched_at, request_id); a line's id is its block start plus its
-    ``item_pos``. Only the per-request block sizes (one row per request)
-    pass through the ordered running sum, never the facts themselves.
-    ``broadcast_blocks`` says whether the number of requests is known to be
-    small enough to broadcast the blocks.
+    ``item_pos``. Block starts are a distributed prefix sum over one row
+    per request: requests are range-partitioned in load order, each
+    partition sums its own blocks, and only one subtotal per partition goes
+    through the global running sum. ``broadcast_blocks`` says whether the
+    number of requests is known to be small enough to broadcast the blocks.
     """
+    order = ["fetched_at", "request_id"]
     blocks = facts.groupBy("request_id").agg(
         F.min("fetched_at").alias("fetched_at"), (F.max("item_pos") + 1).cast("long").alias("span")
     )
-    order = Window.orderBy("fetched_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("request_id", F.coalesce(F.sum("span").over(order), F.lit(0)).alias("block_start"))
+    parts = facts.sparkSession.sparkContext.defaultParallelism
+    ranged = blocks.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id())
+    within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("before_in_part", F.coalesce(F.sum("span").over(within), F.lit(0)))
+    part_totals = ranged.groupBy("part").agg(F.sum("span").alias("part_span"))
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    part_starts = part_totals.select("part", F.coalesce(F.sum("part_span").over(earlier_parts), F.lit(0)).alias("part_start"))
+    blocks = ranged.join(F.broadcast(part_starts), "part").select(
+        "request_id", (F.col("part_start") + F.col("before_in_part")).alias("block_start")
+    )
     base = stored_max_id if isinstance(stored_max_id, Column) else F.lit(stored_max_id)
     blocks = F.broadcast(blocks) if broadcast_blocks else blocks
     return facts.join(blocks, "request_id").select(

@@ -152,3 +152,20 @@ def test_approximate_active_municipalities(spark, odd_dir):
     got = {(r.ano, r.periodo): r.municipalities for r in audits.approx_active_municipalities(spark, odd_dir).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - exact[k]) <= 0.02 * exact[k] for k in exact)
+
+
+def test_fact_ids_are_unique_and_follow_load_order(spark, small_dir):
+    from erario.operators.ledger import assign_fact_ids
+
+    t = TableFolder(spark, small_dir)
+    facts = L.fact_lines(L.classify_lines(t("rreo_itens"), t("requisicoes"), t("dim_municipio")))
+    ids = assign_fact_ids(facts.repartition(5), 1000).collect()
+    assert len({r.id_fato for r in ids}) == len(ids) and min(r.id_fato for r in ids) > 1000
+    fetched = {r.request_id: r.fetched_at for r in t("requisicoes").collect()}
+    by_request: dict = {}
+    for r in ids:
+        lo, hi = by_request.get(r.request_id, (r.id_fato, r.id_fato))
+        by_request[r.request_id] = (min(lo, r.id_fato), max(hi, r.id_fato))
+    ordered = sorted(by_request, key=lambda q: (fetched[q], q))
+    for a, b in zip(ordered, ordered[1:]):
+        assert by_request[a][1] < by_request[b][0]
