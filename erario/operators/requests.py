@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.classify import period_close
+from erario.operators.joins import bounded_broadcast
 from erario.operators.ledger import OK_STATUS
 
 BATCH = ["id_ibge", "ano", "periodo"]
@@ -67,3 +68,22 @@ def approx_active_municipalities(lines: DataFrame, rsd: float = 0.01) -> DataFra
     return lines.groupBy("ano", "periodo").agg(
         F.approx_count_distinct("id_ibge", rsd).alias("municipalities")
     )
+
+
+def request_latency_by_state(requests: DataFrame, cities: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Days from period close to the first successful download, per state
+    and year: how many municipality-periods arrived, the approximate median
+    and 90th percentile, and the longest wait. Municipalities missing from
+    the city dimension are grouped under a null state."""
+    ok = requests.where(F.col("http_status") == OK_STATUS)
+    first = ok.groupBy(*BATCH).agg(F.min("fetched_at").alias("first_ok"))
+    seconds = F.unix_micros("first_ok") - F.unix_micros(period_close("ano", "periodo"))
+    first = first.withColumn("days", F.floor(seconds / F.lit(86_400_000_000)).cast("int"))
+    states = bounded_broadcast(cities.select("id_ibge", "uf"))
+    per = first.join(states, "id_ibge", "left")
+    return per.groupBy("uf", "ano").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.percentile_approx("days", 0.5, accuracy).alias("median_days"),
+        F.percentile_approx("days", 0.9, accuracy).alias("p90_days"),
+        F.max("days").alias("max_days"),
+    )

@@ -102,3 +102,8 @@ def missing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_active_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RQ.approx_active_municipalities(TableFolder(spark, tables_dir)("rreo_itens", ["id_ibge", "ano", "periodo"]))
+
+
+def request_latency_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableFolder(spark, tables_dir)
+    return RQ.request_latency_by_state(t("requisicoes"), t("dim_municipio", ["id_ibge", "uf"]))

@@ -102,3 +102,23 @@ pairs AS (
 )
 SELECT id_ibge, ano, CAST(rank AS INTEGER) AS rank, peer_id_ibge, inse_gap FROM pairs WHERE rank <= 5
 """
+
+SPEND_PER_STUDENT_TREND_SQL = f"""
+WITH {SINGLE_PAIRS}, {ANNUAL},
+ps AS (
+  SELECT a.id_ibge, a.ano, CAST(a.spend AS DOUBLE) / o.total_matriculas_rede_municipal AS per_student
+  FROM annual a JOIN once o ON a.id_ibge = o.id_ibge AND a.ano = o.ano
+  WHERE o.total_matriculas_rede_municipal > 0
+),
+r AS (
+  SELECT ps.id_ibge, ps.ano, ps.per_student, o.nota_ideb_anos_iniciais AS ideb
+  FROM ps LEFT JOIN once o ON ps.id_ibge = o.id_ibge AND ps.ano = o.ano
+)
+SELECT id_ibge, ano, per_student, previous_ano, per_student_change, ideb_change FROM (
+  SELECT id_ibge, ano, per_student,
+         lag(ano) OVER w AS previous_ano,
+         per_student - lag(per_student) OVER w AS per_student_change,
+         ideb - lag(ideb) OVER w AS ideb_change
+  FROM r WINDOW w AS (PARTITION BY id_ibge ORDER BY ano)
+) WHERE previous_ano IS NOT NULL
+"""

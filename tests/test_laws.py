@@ -169,3 +169,24 @@ def test_fact_ids_are_unique_and_follow_load_order(spark, small_dir):
     ordered = sorted(by_request, key=lambda q: (fetched[q], q))
     for a, b in zip(ordered, ordered[1:]):
         assert by_request[a][1] < by_request[b][0]
+
+
+def test_request_latency_matches_exact_ranks(spark, odd_dir):
+    from erario.functions.classify import period_close
+
+    t = TableFolder(spark, odd_dir)
+    ok = t("requisicoes").where("http_status = 200")
+    first = ok.groupBy("id_ibge", "ano", "periodo").agg(F.min("fetched_at").alias("f"))
+    days = first.select("id_ibge", "ano", F.floor((F.unix_micros("f") - F.unix_micros(period_close("ano", "periodo")))
+                                                  / F.lit(86_400_000_000)).alias("d"))
+    days = days.join(t("dim_municipio").select("id_ibge", "uf"), "id_ibge", "left")
+    exact: dict = {}
+    for r in days.collect():
+        exact.setdefault((r.uf, r.ano), []).append(r.d)
+    for r in audits.request_latency_by_state(spark, odd_dir).collect():
+        vals = sorted(exact[(r.uf, r.ano)])
+        assert r.reports == len(vals) and r.max_days == vals[-1]
+        for p, got in ((0.5, r.median_days), (0.9, r.p90_days)):
+            rank = math.ceil(p * len(vals))
+            positions = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert positions and min(abs(q - rank) for q in positions) <= max(1, 0.01 * len(vals))
