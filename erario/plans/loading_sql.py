@@ -97,8 +97,7 @@ SELECT nome_municipio, count(DISTINCT id_ibge) AS n_ids, list_sort(list(DISTINCT
 FROM dim_municipio GROUP BY nome_municipio HAVING count(DISTINCT id_ibge) >= 2
 """
 
-LOAD_MUNICIPALITIES_SQL = f"""
-WITH {CLEAN_ENTITIES},
+CITY_LOAD = f"""{CLEAN_ENTITIES},
 inc AS (
   SELECT id_ibge, nome_municipio, uf, populacao, porte_municipio, cnpj FROM clean
   WHERE id_ibge IN (SELECT id_ibge FROM requisicoes)
@@ -108,25 +107,41 @@ blocked AS (
   SELECT count(*) > 0 AS b FROM inc
   WHERE nome_municipio IS NULL OR uf IS NULL OR length(nome_municipio) > 100 OR length(uf) > 2
      OR length(cnpj) > 14 OR id_ibge IN (SELECT id_ibge FROM rep)
-)
-SELECT id_ibge, nome_municipio, uf, populacao, porte_municipio, cnpj FROM dim_municipio
-WHERE (SELECT b FROM blocked)
-UNION ALL
-SELECT * FROM (
+),
+cities_after AS (
   SELECT id_ibge, nome_municipio, uf, populacao, porte_municipio, cnpj FROM dim_municipio
-  WHERE id_ibge NOT IN (SELECT id_ibge FROM inc)
-  UNION ALL SELECT * FROM inc
-) WHERE NOT (SELECT b FROM blocked)
-"""
+  WHERE (SELECT b FROM blocked)
+  UNION ALL
+  SELECT * FROM (
+    SELECT id_ibge, nome_municipio, uf, populacao, porte_municipio, cnpj FROM dim_municipio
+    WHERE id_ibge NOT IN (SELECT id_ibge FROM inc)
+    UNION ALL SELECT * FROM inc
+  ) WHERE NOT (SELECT b FROM blocked)
+)"""
 
-# Every distinct line of a successful request, with every load decision.
-LINES = f"""
+LOAD_MUNICIPALITIES_SQL = f"WITH {CITY_LOAD}\nSELECT * FROM cities_after\n"
+
+# Successful requests, all of them counted.
+OK_REQUESTS = "okreq AS (SELECT request_id FROM requisicoes WHERE http_status = 200)"
+# Only the latest successful request of each municipality and period counts.
+LATEST_OK_REQUESTS = """okreq AS (
+  SELECT request_id FROM (
+    SELECT request_id, row_number() OVER (PARTITION BY id_ibge, ano, periodo
+                                          ORDER BY fetched_at DESC, request_id DESC) AS k
+    FROM requisicoes WHERE http_status = 200
+  ) WHERE k = 1
+)"""
+
+
+def lines_cte(cities: str = "dim_municipio") -> str:
+    """Every distinct line of a counted request (``okreq``), with every load
+    decision; ``cities`` names the city table the load checks against."""
+    return f"""
 t AS (
   SELECT request_id, item_pos, id_ibge, ano, periodo, fetched_at,
          {trim_ws('coluna')} AS coluna, {trim_ws('conta')} AS conta,
          {trim_ws('cod_conta')} AS cod, {trim_ws('co_conta')} AS co, valor
-  FROM (SELECT DISTINCT * FROM rreo_itens
-        WHERE request_id IN (SELECT request_id FROM requisicoes WHERE http_status = 200))
+  FROM (SELECT DISTINCT * FROM rreo_itens WHERE request_id IN (SELECT request_id FROM okreq))
 ),
 b AS (SELECT request_id, bool_or(cod IS NOT NULL) AS has_cod, bool_or(co IS NOT NULL) AS has_co FROM t GROUP BY request_id),
 x AS (
@@ -148,7 +163,7 @@ z AS (SELECT *, coalesce(bool_or(cand AND NOT tot) OVER (PARTITION BY request_id
 s AS (
   SELECT *, cand AND (NOT tot OR NOT has_nontotal) AS selected,
          amount_ok AND (amount IS NULL OR abs(amount) >= 1000000000000000000) AS overflow,
-         id_ibge IN (SELECT id_ibge FROM dim_municipio) AS city_ok
+         id_ibge IN (SELECT id_ibge FROM {cities}) AS city_ok
   FROM z
 ),
 w AS (
@@ -170,6 +185,48 @@ lines AS (
   FROM w
 )"""
 
+
+LINES = OK_REQUESTS + "," + lines_cte()
+
+# New facts with ids: stored maximum + the request's block start (a running
+# sum of max(item_pos) + 1 over requests in load order) + item_pos + 1.
+KEYED_FACTS = """
+written AS (SELECT * FROM lines WHERE reason IS NULL),
+blocks AS (SELECT request_id, min(fetched_at) AS f, max(item_pos) + 1 AS span FROM written GROUP BY request_id),
+starts AS (
+  SELECT request_id,
+         coalesce(sum(span) OVER (ORDER BY f, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM blocks
+),
+top AS (SELECT coalesce(max(id_fato), 0) AS m FROM fato_fiscal),
+new_facts AS (
+  SELECT w.request_id, w.item_pos, CAST(top.m + s.start + w.item_pos + 1 AS BIGINT) AS id_fato, w.id_ibge,
+         CAST(w.ano * 100 + w.periodo AS INTEGER) AS id_tempo, w.slug AS cod_conta, 'RREO-Anexo 08' AS anexo_origem,
+         w.coluna AS estagio_orcamentario, CAST(w.amount AS DECIMAL(20,2)) AS valor
+  FROM written w JOIN starts s ON w.request_id = s.request_id CROSS JOIN top
+)"""
+FACT_COLUMNS = "id_fato, id_ibge, id_tempo, cod_conta, anexo_origem, estagio_orcamentario, valor"
+
+LOAD_FISCAL_SQL = f"""
+WITH {LINES}, {KEYED_FACTS}
+SELECT request_id, item_pos, {FACT_COLUMNS} FROM new_facts
+"""
+
+REFRESH_WAREHOUSE_SQL = f"""
+WITH {CITY_LOAD}, {OK_REQUESTS}, {lines_cte("cities_after")}, {KEYED_FACTS}
+SELECT {FACT_COLUMNS} FROM fato_fiscal
+UNION ALL SELECT {FACT_COLUMNS} FROM new_facts
+"""
+
+RELOAD_FISCAL_REPLACE_BATCH_SQL = f"""
+WITH {LATEST_OK_REQUESTS}, {lines_cte()}, {KEYED_FACTS},
+replaced AS (SELECT DISTINCT id_ibge, CAST(ano * 100 + periodo AS INTEGER) AS id_tempo
+             FROM requisicoes WHERE http_status = 200)
+SELECT {FACT_COLUMNS} FROM fato_fiscal f
+WHERE NOT EXISTS (SELECT 1 FROM replaced r WHERE r.id_ibge = f.id_ibge AND r.id_tempo = f.id_tempo)
+UNION ALL SELECT {FACT_COLUMNS} FROM new_facts
+"""
+
 SELECT_EDUCATION_LINES_SQL = f"""
 WITH {LINES}
 SELECT request_id, item_pos, id_ibge, ano, periodo, coluna, conta, source_code, slug, valor FROM lines WHERE selected
