@@ -52,7 +52,7 @@ def _stage(wh: Warehouse, label: str, df: DataFrame) -> DataFrame:
     """
     path = f"{wh.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    return wh.spark.read.parquet(path)
+    return wh.spark.read.schema(df.schema).parquet(path)
 
 
 # --------------------------------------------------------------- cities
@@ -113,9 +113,15 @@ def namesake_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class FiscalLoad:
     facts: DataFrame  # new facts, with request_id and item_pos
-    funnel: DataFrame  # per request: counts and why nothing was written
     accounts: DataFrame
     periods: DataFrame
+    lines: DataFrame
+    requests: DataFrame
+    cities: DataFrame
+
+    def funnel(self) -> DataFrame:
+        """Per request: counts, and why it wrote nothing (built on demand)."""
+        return L.load_funnel(self.requests, self.lines, self.cities)
 
 
 def _selected_with_decisions(lines: DataFrame, requests: DataFrame, cities: DataFrame) -> DataFrame:
@@ -148,8 +154,8 @@ def load_fiscal_into(
             LOADED_FACTS: keyed,
         }
     wh.append("fato_fiscal", keyed, partition_by="id_tempo", sidecars=sidecars)
-    funnel = L.load_funnel(requests, lines, wh.read("dim_municipio", ["id_ibge"]))
-    return FiscalLoad(keyed, funnel, wh.read("dim_contas"), wh.read("dim_tempo"))
+    cities = wh.read("dim_municipio", ["id_ibge"])
+    return FiscalLoad(keyed, wh.read("dim_contas"), wh.read("dim_tempo"), lines, requests, cities)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -170,7 +176,7 @@ def refresh_warehouse_into(wh: Warehouse, entities: DataFrame, lines: DataFrame,
     the warehouse."""
     load_municipalities_into(wh, entities, requests.select("id_ibge"))
     result = load_fiscal_into(wh, lines, requests)
-    result.funnel.write.mode("errorifexists").parquet(f"{wh.root}/_reports/load_funnel-{uuid.uuid4().hex[:12]}")
+    result.funnel().write.mode("errorifexists").parquet(f"{wh.root}/_reports/load_funnel-{uuid.uuid4().hex[:12]}")
     return wh.read("fato_fiscal")
 
 

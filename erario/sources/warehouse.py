@@ -2,8 +2,9 @@
 
 Parquet folders support neither ``MERGE`` nor ``DELETE``, so every change
 writes new files and then publishes a new *version* of the table: a small
-manifest listing the data folders that make up the table. Readers always
-see a complete version; a folder that is being read is never overwritten.
+JSON manifest listing the data folders that make up the table, renamed into
+place once the data is written. Readers always see a complete version; a
+folder that is being read is never overwritten.
 
 * Dimension upserts publish a version with one freshly written folder.
 * Fact appends publish the previous folders plus one new folder, so
@@ -17,6 +18,7 @@ which are only ever read. Single writer per table is assumed.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,7 +32,6 @@ from erario.sources.tables import table_path
 MANIFEST_DIR = "_versions"
 DATA_DIR = "rows"
 PARTITION_COLUMN = "id_tempo"
-MANIFEST_SCHEMA = "seq int, path string, base string"
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,8 @@ class Warehouse:
             if self.seed_folder and self._exists(table_path(self.seed_folder, name)):
                 return [Part(table_path(self.seed_folder, name))]
             return []
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(name, version)).collect()
-        return [Part(r["path"], r["base"]) for r in sorted(rows, key=lambda r: r["seq"])]
+        entries = json.loads(self._read_text(self._manifest_path(name, version)))
+        return [Part(e["path"], e["base"]) for e in entries]
 
     def version(self, name: str) -> int:
         return self._latest_version(name) or 0
@@ -161,10 +162,17 @@ class Warehouse:
         return [Part(f"{folder}/{DATA_DIR}", None)]
 
     def _publish(self, name: str, parts: list[Part]) -> None:
+        """Make a new version visible: write its manifest under a temporary
+        name, then rename it into place (one atomic step on HDFS)."""
         version = self.version(name) + 1
-        rows = [(i, p.path, p.base) for i, p in enumerate(parts)]
-        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("errorifexists").json(self._manifest_path(name, version))
+        body = json.dumps([{"path": p.path, "base": p.base} for p in parts])
+        final = self._manifest_path(name, version)
+        tmp = f"{self.root}/{name}/{MANIFEST_DIR}/.v{version:08d}-{uuid.uuid4().hex[:8]}.tmp"
+        self._write_text(tmp, body)
+        jfinal, fs = self._fs_path(final)
+        jtmp, _ = self._fs_path(tmp)
+        if not fs.rename(jtmp, jfinal):
+            raise RuntimeError(f"could not publish version {version} of {name}: {final} exists")
 
     def _read_part(self, part: Part, schema) -> DataFrame:
         return self._read_parts([part], schema)
@@ -177,16 +185,35 @@ class Warehouse:
         return reader.parquet(*[p.path for p in parts]).select(*[f.name for f in schema.fields])
 
     def _manifest_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}"
+        return f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}.json"
 
     def _latest_version(self, name: str) -> int | None:
-        versions = [
-            int(d.rsplit("/v", 1)[1])
-            for d in self._list_dirs(f"{self.root}/{name}/{MANIFEST_DIR}", prefix="v")
-            if self._exists(f"{d}/_SUCCESS")
-        ]
+        jpath, fs = self._fs_path(f"{self.root}/{name}/{MANIFEST_DIR}")
+        if not fs.exists(jpath):
+            return None
+        versions = []
+        for status in fs.listStatus(jpath):
+            file_name = status.getPath().getName()
+            if file_name.startswith("v") and file_name.endswith(".json"):
+                versions.append(int(file_name[1:-5]))
         return max(versions) if versions else None
 
+    def _write_text(self, path: str, text: str) -> None:
+        jpath, fs = self._fs_path(path)
+        out = fs.create(jpath, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str:
+        jpath, fs = self._fs_path(path)
+        stream = fs.open(jpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     # Hadoop FileSystem access, so the same code works on HDFS or object stores.
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
