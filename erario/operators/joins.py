@@ -27,6 +27,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def broadcast_keys(df: DataFrame, key: str, flag: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Distinct values of ``key`` with a true ``flag`` column, for a left
+    join that marks membership. The size check runs on the table itself
+    (an upper bound of its distinct keys), so it needs no shuffle."""
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    return F.broadcast(keys) if fits_broadcast(df.select(key), max_rows) else keys
+
+
 def join_small(
     left: DataFrame,
     right: DataFrame,

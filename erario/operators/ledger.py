@@ -49,7 +49,7 @@ from erario.functions.budget import (
 from erario.functions.classify import period_key
 from erario.functions.numbers import is_nonzero_decimal_text, parse_decimal
 from erario.functions.text import slugify, trim_unicode
-from erario.operators.joins import bounded_broadcast, fits_broadcast
+from erario.operators.joins import bounded_broadcast, broadcast_keys, fits_broadcast
 from erario.sources.tables import spread
 
 LINE_KEY = ["request_id", "item_pos"]
@@ -190,7 +190,7 @@ def classify_lines(
     )
     flags = batch_flags(prepared)
     flags = F.broadcast(flags) if small else flags
-    known = bounded_broadcast(cities.select("id_ibge").distinct().withColumn("city_known", F.lit(True)))
+    known = broadcast_keys(cities, "id_ibge", "city_known")
     df = prepared.join(flags, "request_id", "left").join(known, "id_ibge", "left")
     source_code = F.when(F.col("has_cod"), F.col("cod")).when(F.col("has_code_column"), F.col("co"))
     is_total = F.when(F.col("has_cod"), F.col("cod_total")).otherwise(F.col("co_total"))
@@ -303,7 +303,7 @@ def load_funnel(requests: DataFrame, lines: DataFrame, cities: DataFrame, **rule
         _any(F.col("city_ok")).alias("city_ok"),
         _any(F.col("batch_breach")).alias("breach"),
     )
-    known = bounded_broadcast(cities.select("id_ibge").distinct().withColumn("known", F.lit(True)))
+    known = broadcast_keys(cities, "id_ibge", "known")
     req = requests.select("request_id", "id_ibge", "ano", "periodo", "http_status").join(known, "id_ibge", "left")
     df = req.join(counts, "request_id", "left")
     received = F.coalesce(F.col("received"), F.lit(0)).cast("long")

@@ -147,6 +147,15 @@ class Warehouse:
         self._publish(name, kept + new_parts)
         return self.read(name)
 
+    def compact(self, name: str, partition_by: str | None = None) -> DataFrame:
+        """Rewrite a table made of many appended folders as one new version.
+
+        Reads the current version and writes it to a fresh folder, so the
+        folders being read are never overwritten; earlier versions stay
+        readable until their folders are removed by whoever manages them.
+        """
+        return self.replace(name, self.read(name), partition_by)
+
     # ------------------------------------------------------------- internals
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/data-{uuid.uuid4().hex[:12]}"

@@ -52,3 +52,14 @@ def test_warehouse_versions_and_appends(spark, small_dir, scratch):
     wh.append("fato_fiscal", facts.limit(5), partition_by="id_tempo")
     assert wh.read("fato_fiscal").count() == n + 5
     assert wh.read("fato_fiscal").select("id_tempo").schema["id_tempo"].dataType.simpleString() == "int"
+
+
+def test_compaction_keeps_rows_and_folds_parts(spark, small_dir, scratch):
+    wh = Warehouse(spark, scratch, seed_folder=small_dir)
+    facts = wh.read("fato_fiscal")
+    for _ in range(2):
+        wh.append("fato_fiscal", facts.limit(3), partition_by="id_tempo")
+    before = rows_of_spark(wh.read("fato_fiscal"))
+    wh.compact("fato_fiscal", partition_by="id_tempo")
+    assert diff_rows(rows_of_spark(wh.read("fato_fiscal")), before) == ""
+    assert len({p.base for p in wh.parts("fato_fiscal")}) == 1
