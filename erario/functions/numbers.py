@@ -43,7 +43,12 @@ def parse_decimal(col: Column | str, type_name: str) -> Column:
     the text is not a literal or the value does not fit the type.
     """
     c = _col(col)
-    return F.when(is_decimal_text(c), c.try_cast(type_name))
+    # A zero with a large exponent ('0E40') has no decimal form Spark accepts.
+    return F.when(_is_zero_text(c), F.lit(0).cast(type_name)).when(is_decimal_text(c), c.try_cast(type_name))
+
+
+def _is_zero_text(c: Column) -> Column:
+    return is_decimal_text(c) & F.coalesce(c.rlike(ZERO_LITERAL), F.lit(False))
 
 
 def parse_truncated_long(col: Column | str) -> Column:
@@ -60,7 +65,9 @@ def parse_truncated_long(col: Column | str) -> Column:
     digits = F.regexp_extract(c, _PLAIN_INTEGER_PART, 2)
     plain = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits)).try_cast("bigint")
     scientific = c.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(is_decimal_text(c), F.when(has_exponent, scientific).otherwise(plain))
+    return F.when(_is_zero_text(c), F.lit(0).cast("bigint")).when(
+        is_decimal_text(c), F.when(has_exponent, scientific).otherwise(plain)
+    )
 
 
 def truncate_to_int(col: Column | str) -> Column:
