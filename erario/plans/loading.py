@@ -146,14 +146,15 @@ def load_fiscal_into(
     deduplicated. With ``log_requests`` the ids of the loaded requests are
     published together with the facts, for incremental loads.
     """
-    keyed = load_fiscal_into_staging(wh, lines, requests, wh.read("fato_fiscal", ["id_fato"]))
+    stored_max = stored_max_fact_id(wh)
+    keyed = load_fiscal_into_staging(wh, lines, requests, stored_max)
     sidecars = None
     if log_requests:
         sidecars = {
             LOAD_LOG: L.successful_requests(requests).select("request_id").distinct(),
             LOADED_FACTS: keyed,
         }
-    wh.append("fato_fiscal", keyed, partition_by="id_tempo", sidecars=sidecars)
+    wh.append("fato_fiscal", keyed, partition_by="id_tempo", sidecars=sidecars, meta=_max_id_meta(keyed, stored_max))
     cities = wh.read("dim_municipio", ["id_ibge"])
     return FiscalLoad(keyed, wh.read("dim_contas"), wh.read("dim_tempo"), lines, requests, cities)
 
@@ -238,23 +239,41 @@ def reload_fiscal_replace_batch_into(wh: Warehouse, lines: DataFrame, requests:
     replaced = counted.select("id_ibge", (F.col("ano") * 100 + F.col("periodo")).cast("int").alias("id_tempo"))
     replaced = _stage(wh, "replaced_pairs", replaced.distinct())
     stored = wh.read("fato_fiscal")
-    result = load_fiscal_into_staging(wh, lines, counted, stored)
+    stored_max = stored_max_fact_id(wh)
+    result = load_fiscal_into_staging(wh, lines, counted, stored_max)
     periods = replaced.select("id_tempo").distinct()
     affected_old = stored.join(F.broadcast(periods) if fits_broadcast(periods) else periods, "id_tempo", "left_semi")
     kept_old = affected_old.join(replaced, ["id_ibge", "id_tempo"], "left_anti")
     new_content = kept_old.unionByName(result.select(*[c for c in stored.columns]))
     new_content = _stage(wh, "replaced_partitions", new_content)
-    return wh.replace_partitions("fato_fiscal", new_content, periods)
+    return wh.replace_partitions("fato_fiscal", new_content, periods, meta=_max_id_meta(result, stored_max))
 
 
-def load_fiscal_into_staging(wh: Warehouse, lines: DataFrame, requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Dimensions upserted and facts computed (ids above ``stored``), but
-    the facts are only staged, for callers that publish them themselves."""
+MAX_ID_KEY = "max_id_fato"
+
+
+def stored_max_fact_id(wh: Warehouse) -> int:
+    """Largest fact id ever stored: kept in the table's version metadata,
+    so a load does not scan the whole id column; a table without it (such
+    as a seed table) is scanned once."""
+    known = wh.meta("fato_fiscal").get(MAX_ID_KEY)
+    if known is not None:
+        return int(known)
+    return wh.read("fato_fiscal", ["id_fato"]).agg(F.max("id_fato")).first()[0] or 0
+
+
+def _max_id_meta(new_facts: DataFrame, stored_max: int) -> dict:
+    top = new_facts.agg(F.max("id_fato")).first()[0]
+    return {MAX_ID_KEY: max(stored_max, top or 0)}
+
+
+def load_fiscal_into_staging(wh: Warehouse, lines: DataFrame, requests: DataFrame, stored_max: int) -> DataFrame:
+    """Dimensions upserted and facts computed (ids above ``stored_max``),
+    but the facts are only staged, for callers that publish them themselves."""
     cities = wh.read("dim_municipio", ["id_ibge"])
     selected = _stage(wh, "selected_lines", _selected_with_decisions(lines, requests, cities))
     wh.replace("dim_contas", D.upsert_accounts(wh.read("dim_contas"), L.account_contributions(selected)))
     wh.replace("dim_tempo", D.upsert_periods(wh.read("dim_tempo"), L.period_contributions(selected)))
-    stored_max = stored.agg(F.max("id_fato")).first()[0] or 0
     small = fits_broadcast(L.successful_requests(requests).select("request_id"), L.MAX_BROADCAST_REQUESTS)
     keyed = L.assign_fact_ids(L.fact_lines(selected), stored_max, small)
     return _stage(wh, "new_facts", keyed.select(*FACT_KEYED_COLUMNS))

@@ -74,17 +74,26 @@ class Warehouse:
             if self.seed_folder and self._exists(table_path(self.seed_folder, name)):
                 return [Part(table_path(self.seed_folder, name))]
             return []
-        entries = json.loads(self._read_text(self._manifest_path(name, version)))
-        return [Part(e["path"], e["base"]) for e in entries]
+        manifest = self._manifest(name, version)
+        return [Part(e["path"], e["base"]) for e in manifest["parts"]]
+
+    def meta(self, name: str) -> dict:
+        """Small facts kept with the current version (such as the largest id
+        ever stored); carried over to later versions unless replaced."""
+        version = self._latest_version(name)
+        return dict(self._manifest(name, version)["meta"]) if version is not None else {}
+
+    def _manifest(self, name: str, version: int) -> dict:
+        return json.loads(self._read_text(self._manifest_path(name, version)))
 
     def version(self, name: str) -> int:
         return self._latest_version(name) or 0
 
     # ----------------------------------------------------------------- write
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None, meta: dict | None = None) -> DataFrame:
         """Publish ``df`` as the whole new version of a table."""
         parts = self._write_data(name, df, partition_by)
-        self._publish(name, parts)
+        self._publish(name, parts, meta)
         return self.read(name)
 
     def append(
@@ -93,6 +102,7 @@ class Warehouse:
         df: DataFrame,
         partition_by: str | None = None,
         sidecars: dict[str, DataFrame] | None = None,
+        meta: dict | None = None,
     ) -> DataFrame:
         """Add rows to a table without touching the stored ones.
 
@@ -107,7 +117,7 @@ class Warehouse:
         for label, side in (sidecars or {}).items():
             side.write.mode("errorifexists").parquet(f"{folder}/_{label}")
         parts = self.parts(name) + self._write_data(name, df, partition_by, folder)
-        self._publish(name, parts)
+        self._publish(name, parts, meta)
         return self.read(name)
 
     def sidecar(self, name: str, label: str, schema) -> DataFrame:
@@ -118,7 +128,9 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_values: DataFrame) -> DataFrame:
+    def replace_partitions(
+        self, name: str, df: DataFrame, partition_values: DataFrame, meta: dict | None = None
+    ) -> DataFrame:
         """Replace the ``id_tempo`` partitions listed in ``partition_values``.
 
         ``df`` must hold the complete new content of those partitions. Other
@@ -144,7 +156,7 @@ class Warehouse:
             untouched = old.where(~F.coalesce(F.col(PARTITION_COLUMN).isin(list(affected)), F.lit(False)))
             kept += self._write_data(name, untouched, PARTITION_COLUMN)
         new_parts = self._write_data(name, df, PARTITION_COLUMN)
-        self._publish(name, kept + new_parts)
+        self._publish(name, kept + new_parts, meta)
         return self.read(name)
 
     def compact(self, name: str, partition_by: str | None = None) -> DataFrame:
@@ -170,11 +182,12 @@ class Warehouse:
         writer.parquet(f"{folder}/{DATA_DIR}")
         return [Part(f"{folder}/{DATA_DIR}", None)]
 
-    def _publish(self, name: str, parts: list[Part]) -> None:
+    def _publish(self, name: str, parts: list[Part], meta: dict | None = None) -> None:
         """Make a new version visible: write its manifest under a temporary
         name, then rename it into place (one atomic step on HDFS)."""
         version = self.version(name) + 1
-        body = json.dumps([{"path": p.path, "base": p.base} for p in parts])
+        merged = {**self.meta(name), **(meta or {})}
+        body = json.dumps({"parts": [{"path": p.path, "base": p.base} for p in parts], "meta": merged})
         final = self._manifest_path(name, version)
         tmp = f"{self.root}/{name}/{MANIFEST_DIR}/.v{version:08d}-{uuid.uuid4().hex[:8]}.tmp"
         self._write_text(tmp, body)

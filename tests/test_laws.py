@@ -190,3 +190,15 @@ def test_request_latency_matches_exact_ranks(spark, odd_dir):
             rank = math.ceil(p * len(vals))
             positions = [i + 1 for i, v in enumerate(vals) if v == got]
             assert positions and min(abs(q - rank) for q in positions) <= max(1, 0.01 * len(vals))
+
+
+def test_largest_fact_id_travels_with_the_table(spark, small_dir, scratch):
+    t = TableFolder(spark, small_dir)
+    wh = Warehouse(spark, scratch, seed_folder=small_dir)
+    assert wh.meta("fato_fiscal") == {}
+    for _ in range(2):
+        loading.load_fiscal_into(wh, t("rreo_itens"), t("requisicoes"))
+        top = wh.read("fato_fiscal").agg(F.max("id_fato")).first()[0]
+        assert wh.meta("fato_fiscal")["max_id_fato"] == top
+    ids = wh.read("fato_fiscal").select("id_fato")
+    assert ids.distinct().count() == ids.count()
