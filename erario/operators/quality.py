@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from erario.operators.joins import bounded_broadcast
 from erario.schemas import INDICATOR_COUNTS, INDICATOR_DECIMALS
 
-VIOLATION_COLUMNS = ["table", "row_key", "column", "rule"]
-
 # Required columns of each table (primary keys are checked as keys).
 NOT_NULL: dict[str, Sequence[str]] = {
     "dim_municipio": ("nome_municipio", "uf"),

@@ -23,6 +23,10 @@ def test_quarantine_and_facts_cover_every_line(spark, odd_dir):
     dropped = L.quarantined_lines(classified).select(*L.LINE_KEY)
     assert kept.join(dropped, L.LINE_KEY).count() == 0
     assert kept.count() + dropped.count() == lines.count()
+    reasons = {r.reason for r in L.quarantined_lines(classified).select("reason").distinct().collect()}
+    assert reasons <= set(L.REASONS)
+    stops = {r.stop for r in L.load_funnel(t("requisicoes"), t("rreo_itens"), t("dim_municipio")).collect()}
+    assert stops <= set(L.STOPS) | {None}
 
 
 def test_results_do_not_depend_on_partitioning(spark, odd_dir):
