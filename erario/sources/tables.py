@@ -21,8 +21,13 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     recompute after an executor loss) and lets a later deduplication on the
     same key reuse it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 

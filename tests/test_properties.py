@@ -86,3 +86,31 @@ def test_loading_one_request_at_a_time_equals_loading_together(spark, small_dir,
         if cols:
             a, b = a.select(*cols), b.select(*cols)
         assert diff_rows(rows_of_spark(a), rows_of_spark(b)) == "", name
+
+
+KEYWORD_TEXT = st.lists(
+    st.one_of(
+        st.sampled_from(["Despesas Liquidadas", "despesas liquidadas", "DESPESAS LIQUIDADAS", "ATÉ O BIMESTRE",
+                         "até o bimestre", "Ate o Bimestre", "Até o Bimestre", "EDUCAÇÃO", "educação", "Educacao",
+                         "ensino", "Infantil", "creche", "FUNDEB", "mde", "Ensino Médio", "Saúde"]),
+        st.text(alphabet=st.sampled_from(list("aAeEiIıİsSſkKKçÇãÃéÉ́ - \t")), max_size=6),
+    ),
+    min_size=1, max_size=4,
+).map("".join)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(KEYWORD_TEXT, min_size=1, max_size=200))
+def test_case_insensitive_rules_match_python(spark, texts):
+    from erario.functions import is_cumulative, is_education, is_liquidated
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = df.select(is_liquidated("v"), is_education("v"), is_cumulative("v")).collect()
+    education = "EDUCAÇÃO|ENSINO|INFANTIL|CRECHE|FUNDEB|MDE"
+    for text, row in zip(texts, got):
+        want = (
+            re.search("Despesas Liquidadas", text, re.IGNORECASE) is not None,
+            re.search(education, text, re.IGNORECASE) is not None,
+            re.search("ATÉ O BIMESTRE", text, re.IGNORECASE) is not None,
+        )
+        assert tuple(row) == want, text
