@@ -285,14 +285,23 @@ def assign_fact_ids(facts: DataFrame, stored_max_id: Column | int, broadcast_blo
     )
 
 
+FUNNEL_LINE_COLUMNS = [
+    "request_id", "item_pos", "liquidated", "selected", "written", "amount_ok", "has_code_column",
+    "city_ok", "batch_breach",
+]
+
+
 def load_funnel(requests: DataFrame, lines: DataFrame, cities: DataFrame, **rules) -> DataFrame:
     """Per request: lines received, liquidated, selected and written, and
     why a request wrote nothing (null when it wrote facts)."""
     classified = classify_lines(lines, requests, cities, **rules)
-    per_line = classified.select(
-        "request_id", "item_pos", "liquidated", "selected", "written", "amount_ok", "has_code_column",
-        "city_ok", "batch_breach",
-    ).dropDuplicates(LINE_KEY)
+    return funnel_from_decisions(requests, classified, cities)
+
+
+def funnel_from_decisions(requests: DataFrame, decisions: DataFrame, cities: DataFrame) -> DataFrame:
+    """The funnel from per-line decisions (``FUNNEL_LINE_COLUMNS``), which
+    may be a staged copy of a load's classification."""
+    per_line = decisions.select(*FUNNEL_LINE_COLUMNS).dropDuplicates(LINE_KEY)
     counts = per_line.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if("liquidated").alias("liquidated"),

@@ -66,14 +66,14 @@ def load_municipalities_into(wh: Warehouse, entities: DataFrame, targets: DataFr
     """Upsert the registry's municipal rows into ``dim_municipio``.
 
     All or nothing: if any incoming row would break the table's rules the
-    stored table is kept as it is; the blocking rows are returned, and
-    written beside the table, with their reasons.
+    stored table is kept as it is; the blocking rows are returned with
+    their reasons (computed from the staged incoming rows on demand).
     """
     incoming = E.clean_municipal_entities(entities)
     if targets is not None:
         incoming = E.restrict_to_targets(incoming, targets)
     incoming = _stage(wh, "incoming_cities", incoming.drop("item_pos"))
-    blockers = _stage(wh, "city_blockers", E.write_blockers(incoming))
+    blockers = E.write_blockers(incoming)
     new_dim = E.upsert_municipalities(wh.read("dim_municipio"), incoming)
     return CityLoad(wh.replace("dim_municipio", new_dim), blockers)
 
@@ -118,18 +118,31 @@ class FiscalLoad:
     lines: DataFrame
     requests: DataFrame
     cities: DataFrame
+    decisions: DataFrame | None = None
 
     def funnel(self) -> DataFrame:
-        """Per request: counts, and why it wrote nothing (built on demand)."""
+        """Per request: counts, and why it wrote nothing (built on demand,
+        from the staged decisions when the load kept them)."""
+        if self.decisions is not None:
+            return L.funnel_from_decisions(self.requests, self.decisions, self.cities)
         return L.load_funnel(self.requests, self.lines, self.cities)
 
 
+SELECTED_COLUMNS = [
+    "request_id", "item_pos", "id_ibge", "ano", "periodo", "fetched_at", "coluna", "conta", "slug",
+    "amount", "selected", "written", "batch_slug_long",
+]
+
+
 def _selected_with_decisions(lines: DataFrame, requests: DataFrame, cities: DataFrame) -> DataFrame:
-    classified = L.classify_lines(lines, requests, cities)
-    return classified.where("selected").select(
-        "request_id", "item_pos", "id_ibge", "ano", "periodo", "fetched_at", "coluna", "conta", "slug",
-        "amount", "selected", "written", "batch_slug_long",
-    )
+    return L.classify_lines(lines, requests, cities).where("selected").select(*SELECTED_COLUMNS)
+
+
+def _all_decisions(lines: DataFrame, requests: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every line's decisions; the payload columns are only filled for
+    candidate lines, so the staged copy stays narrow."""
+    columns = list(dict.fromkeys(SELECTED_COLUMNS + L.FUNNEL_LINE_COLUMNS))
+    return L.classify_lines(lines, requests, cities).select(*columns)
 
 
 def load_fiscal_into(
@@ -137,6 +150,7 @@ def load_fiscal_into(
     lines: DataFrame,
     requests: DataFrame,
     log_requests: bool = False,
+    with_funnel: bool = False,
 ) -> FiscalLoad:
     """Load every successful request of ``requests`` from ``lines``.
 
@@ -144,10 +158,15 @@ def load_fiscal_into(
     batch's facts are appended to ``fato_fiscal`` partitioned by period,
     with ids above every stored id. Stored facts are never rewritten or
     deduplicated. With ``log_requests`` the ids of the loaded requests are
-    published together with the facts, for incremental loads.
+    published together with the facts, for incremental loads. With
+    ``with_funnel`` every line's decisions are staged in the load's single
+    pass over the lines, and the funnel is computed from that copy.
     """
     stored_max = stored_max_fact_id(wh)
-    keyed = load_fiscal_into_staging(wh, lines, requests, stored_max)
+    decisions = None
+    if with_funnel:
+        decisions = _stage(wh, "line_decisions", _all_decisions(lines, requests, wh.read("dim_municipio", ["id_ibge"])))
+    keyed = load_fiscal_into_staging(wh, lines, requests, stored_max, decisions)
     sidecars = None
     if log_requests:
         sidecars = {
@@ -156,7 +175,7 @@ def load_fiscal_into(
         }
     wh.append("fato_fiscal", keyed, partition_by="id_tempo", sidecars=sidecars, meta=_max_id_meta(keyed, stored_max))
     cities = wh.read("dim_municipio", ["id_ibge"])
-    return FiscalLoad(keyed, wh.read("dim_contas"), wh.read("dim_tempo"), lines, requests, cities)
+    return FiscalLoad(keyed, wh.read("dim_contas"), wh.read("dim_tempo"), lines, requests, cities, decisions)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -176,7 +195,7 @@ def refresh_warehouse_into(wh: Warehouse, entities: DataFrame, lines: DataFrame,
     whole fact table afterwards. The per-request funnel is written beside
     the warehouse."""
     load_municipalities_into(wh, entities, requests.select("id_ibge"))
-    result = load_fiscal_into(wh, lines, requests)
+    result = load_fiscal_into(wh, lines, requests, with_funnel=True)
     result.funnel().write.mode("errorifexists").parquet(f"{wh.root}/_reports/load_funnel-{uuid.uuid4().hex[:12]}")
     return wh.read("fato_fiscal")
 
@@ -267,11 +286,17 @@ def _max_id_meta(new_facts: DataFrame, stored_max: int) -> dict:
     return {MAX_ID_KEY: max(stored_max, top or 0)}
 
 
-def load_fiscal_into_staging(wh: Warehouse, lines: DataFrame, requests: DataFrame, stored_max: int) -> DataFrame:
+def load_fiscal_into_staging(
+    wh: Warehouse, lines: DataFrame, requests: DataFrame, stored_max: int, decisions: DataFrame | None = None
+) -> DataFrame:
     """Dimensions upserted and facts computed (ids above ``stored_max``),
-    but the facts are only staged, for callers that publish them themselves."""
-    cities = wh.read("dim_municipio", ["id_ibge"])
-    selected = _stage(wh, "selected_lines", _selected_with_decisions(lines, requests, cities))
+    but the facts are only staged, for callers that publish them themselves.
+    ``decisions`` is an already staged classification of the lines."""
+    if decisions is not None:
+        selected = decisions.where("selected").select(*SELECTED_COLUMNS)
+    else:
+        cities = wh.read("dim_municipio", ["id_ibge"])
+        selected = _stage(wh, "selected_lines", _selected_with_decisions(lines, requests, cities))
     wh.replace("dim_contas", D.upsert_accounts(wh.read("dim_contas"), L.account_contributions(selected)))
     wh.replace("dim_tempo", D.upsert_periods(wh.read("dim_tempo"), L.period_contributions(selected)))
     small = fits_broadcast(L.successful_requests(requests).select("request_id"), L.MAX_BROADCAST_REQUESTS)

@@ -206,3 +206,11 @@ def test_largest_fact_id_travels_with_the_table(spark, small_dir, scratch):
         assert wh.meta("fato_fiscal")["max_id_fato"] == top
     ids = wh.read("fato_fiscal").select("id_fato")
     assert ids.distinct().count() == ids.count()
+
+
+def test_funnel_from_staged_decisions_equals_fresh_funnel(spark, odd_dir, scratch):
+    t = TableFolder(spark, odd_dir)
+    wh = Warehouse(spark, scratch, seed_folder=odd_dir)
+    result = loading.load_fiscal_into(wh, t("rreo_itens"), t("requisicoes"), with_funnel=True)
+    fresh = L.load_funnel(t("requisicoes"), t("rreo_itens"), t("dim_municipio"))
+    assert diff_rows(rows_of_spark(result.funnel()), rows_of_spark(fresh)) == ""
