@@ -12,11 +12,11 @@ POPULATION_SUFFIX = " hab"
 def format_reais(amount: Column | str) -> Column:
     """'R$ 1,234.50' style: thousands separators, two decimals.
 
-    The minus sign follows the prefix ('R$ -1,234.50'). ``format_number``
-    rounds the exact decimal half-even, so a tie of half a cent may differ
-    by one cent from a formatter that rounds half away from zero.
+    The minus sign follows the prefix ('R$ -1,234.50'). The amount is first
+    rounded half away from zero to cents, like every stored amount, because
+    ``format_number`` alone would round a half-cent tie to even.
     """
-    return F.concat(F.lit(CURRENCY_PREFIX), F.format_number(_col(amount), 2))
+    return F.concat(F.lit(CURRENCY_PREFIX), F.format_number(F.round(_col(amount), 2), 2))
 
 
 def format_population(population: Column | str) -> Column:

@@ -93,7 +93,7 @@ FROM first f JOIN tiers t ON f.nome_municipio = t.nome_municipio
 FORMATTED_CITY_SUMMARY_SQL = _tiers() + f""", {_FIRST_ROW}
 SELECT f.nome_municipio,
        CASE WHEN f.populacao IS NOT NULL THEN format('{{:,d}}', f.populacao) || ' hab' END AS populacao_text,
-       'R$ ' || format('{{:,.2f}}', t.total) AS total_text
+       'R$ ' || format('{{:,.2f}}', round(t.total, 2)) AS total_text
 FROM first f JOIN tiers t ON f.nome_municipio = t.nome_municipio
 """
 

@@ -88,9 +88,16 @@ def test_amounts(spark):
 
 
 def test_display_formats(spark):
-    df = spark.createDataFrame([(Decimal("1234567.5"), 1234567), (Decimal("-1234.5"), None)], "t decimal(38,3), p int")
+    df = spark.createDataFrame(
+        [(Decimal("1234567.5"), 1234567), (Decimal("-1234.5"), None), (Decimal("1220400.245"), 6303),
+         (Decimal("-0.005"), 0)],
+        "t decimal(38,3), p int",
+    )
     got = df.select(format_reais("t"), format_population("p")).collect()
-    assert [tuple(r) for r in got] == [("R$ 1,234,567.50", "1,234,567 hab"), ("R$ -1,234.50", None)]
+    assert [tuple(r) for r in got] == [
+        ("R$ 1,234,567.50", "1,234,567 hab"), ("R$ -1,234.50", None), ("R$ 1,220,400.25", "6,303 hab"),
+        ("R$ -0.01", "0 hab"),
+    ]
 
 
 # ------------------------------------------------------------ fiscal load
