@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from erario.llm import chat, language, packing, personal_data, quality, secret_scan
 from erario.llm.decontamination import contained_items
 from erario.llm.near_duplicates import near_duplicates
-from erario.llm.repeated_passages import passages_removed, row_key
+from erario.llm.repeated_passages import passages_removed, text_key
 from erario.llm.spans import count_of, listed
 from erario.llm.vector_duplicates import near_duplicate_vectors
 from erario.session import new_run_dir
@@ -69,15 +69,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's word count, words lost to repeated 35-word passages, and a digest of the rest."""
-    documents = _table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
-    changed = passages_removed(documents, size=35).select("row", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    documents = _table(spark, tables_dir, "documents")
+    changed = passages_removed(documents, size=35).select("text_key", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     whole = documents.select(
-        F.col("id").alias("doc_id"), row_key(F.col("id"), F.col("text")).alias("row"),
+        "doc_id", text_key(F.col("text")).alias("text_key"),
         F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1).cast("long").alias("n_words"),
         F.sha2(words, 256).alias("all_sha256"),
     )
-    return whole.join(changed, "row", "left").select(
+    return whole.join(changed, "text_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "all_sha256").alias("kept_sha256")
     )
 

@@ -7,7 +7,8 @@ windows are hashed only where their position modulo ``PERIOD`` is in
 ``COVER``. For any two positions some shift below the period brings both into
 the cover, so two equal windows always share an aligned anchor. Only texts
 with a repeated anchor go on, and there the anchors are extended: the full
-windows around them are compared across the corpus.
+windows around them are compared across the corpus. Exact copies are compared once,
+and texts travel compressed.
 
 Hashes have 64 bits.
 """
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,30 +30,45 @@ PERIOD = 21
 #: Every difference modulo the period occurs between two of these.
 COVER = (0, 1, 4, 14, 16)
 
-_PLACES = "hash long, row long, at int, again boolean"
+_PLACES = "hash long, text_key long, at int, again boolean"
 
 
-def _places(row: np.ndarray, at: np.ndarray, hashes: np.ndarray, salt: int) -> pa.RecordBatch:
-    """One row per place. A hash that a block holds many times is sent to be
+def _places(key: np.ndarray, at: np.ndarray, hashes: np.ndarray, known: np.ndarray | bool = False) -> pa.RecordBatch:
+    """One row per place; ``known`` tells which are repeated anyway. A hash that a block holds many times is sent to be
     compared once; its further places are known to be repeated and get hashes
     of their own, so that a passage which fills the corpus does not meet in
     one task."""
     order = np.argsort(hashes, kind="stable")
-    row, at, hashes = row[order], at[order], hashes[order]
+    known = np.broadcast_to(known, len(hashes))[order]
+    key, at, hashes = key[order], at[order], hashes[order]
     same = hashes[1:] == hashes[:-1]
-    later, again = np.append(False, same), np.append(False, same) | np.append(same, False)
-    hashes[later] = mix(hashes[later] + np.flatnonzero(later).astype(np.uint64) + np.uint64(salt))
+    later, again = np.append(False, same), np.append(False, same) | np.append(same, False) | known
+    hashes[later] = mix(hashes[later] ^ mix(key[later].view(np.uint64) + at[later].astype(np.uint64)))
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(row), pa.array(at.astype(np.int32)), pa.array(again)], ["hash", "row", "at", "again"]
+        [pa.array(hashes.view(np.int64)), pa.array(key), pa.array(at.astype(np.int32)), pa.array(again)], ["hash", "text_key", "at", "again"]
     )
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text of a batch once, compressed, with its number of copies there."""
+    packer = zstandard.ZstdCompressor()
+    for batch in batches:
+        keys, first, copies = np.unique(batch["text_key"].to_numpy(), return_index=True, return_counts=True)
+        packed = [packer.compress(batch["text"][i].as_buffer()) for i in first.tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(copies), pa.array(packed, pa.binary())], ["text_key", "copies", "packed"])
+
+
+def _texts(packed: pa.Array) -> pa.Array:
+    unpacker = zstandard.ZstdDecompressor()
+    return pa.array([unpacker.decompress(p.as_buffer()) for p in packed], pa.binary()).cast(pa.string())
+
+
 def _anchors(size: int):
     length = size - PERIOD + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch["row"].to_numpy()
+            keys = batch["text_key"].to_numpy()
             for block in blocks(batch["text"]):
                 at, hashes = block.windows(length)
                 text = np.searchsorted(block.bounds, at, side="right") - 1
@@ -59,7 +76,7 @@ def _anchors(size: int):
                 chosen = np.isin(place % PERIOD, COVER) & (np.diff(block.bounds)[text] >= size)
                 if chosen.any():
                     text = text[chosen]
-                    yield _places(rows[block.first + text], place[chosen], hashes[chosen], int(rows[block.first]) & 0xFFFFFFFF)
+                    yield _places(keys[block.first + text], place[chosen], hashes[chosen])
 
     return find
 
@@ -70,8 +87,8 @@ def _windows_at_anchors(size: int):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, anchors = batch["row"].to_numpy(), batch["places"]
-            for block in blocks(batch["text"]):
+            keys, copies, anchors = batch["text_key"].to_numpy(), batch["copies"].to_numpy(), batch["places"]
+            for block in blocks(_texts(batch["packed"])):
                 near = np.zeros(len(block.words) + 1, np.int64)
                 for i in range(len(block.bounds) - 1):
                     start = block.bounds[i] + np.asarray(anchors[block.first + i].values)
@@ -82,17 +99,17 @@ def _windows_at_anchors(size: int):
                 if chosen.any():
                     at = at[chosen]
                     text = np.searchsorted(block.bounds, at, side="right") - 1
-                    yield _places(rows[block.first + text], at - block.bounds[text], hashes[chosen], int(rows[block.first]) & 0xFFFFFFFF)
+                    yield _places(keys[block.first + text], at - block.bounds[text], hashes[chosen], copies[block.first + text] > 1)
 
     return find
 
 
 def _repeated_places(places: DataFrame) -> DataFrame:
-    """Per row, the sorted places whose hash occurs at least twice."""
+    """Per text, the sorted places whose hash occurs at least twice."""
     others = F.count("*").over(Window.partitionBy("hash"))
     return (
         places.withColumn("n", others).where("again or n > 1")
-        .groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("places"))
+        .groupBy("text_key").agg(F.sort_array(F.collect_set("at")).alias("places"))
     )
 
 
@@ -100,7 +117,7 @@ def _kept_words(size: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, places in zip(batch["text"], batch["places"]):
+            for text, places in zip(_texts(batch["packed"]), batch["places"]):
                 words = text.as_buffer().to_pybytes().split()
                 covered = np.zeros(len(words) + 1, np.int64)
                 start = np.asarray(places.values)
@@ -109,36 +126,35 @@ def _kept_words(size: int):
                 gone = np.cumsum(covered[:-1]) > 0
                 texts.append(b" ".join([w for w, drop in zip(words, gone) if not drop]).decode())
                 removed.append(int(gone.sum()))
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["row", "text", "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["text_key", "text", "n_removed"])
 
     return keep
 
 
-def passages_removed(documents: DataFrame, size: int = 35) -> DataFrame:
-    """Find the texts of ``documents`` (columns ``id``, ``text``) that change.
+def passages_removed(texts: DataFrame, size: int = 35) -> DataFrame:
+    """Find the texts of ``texts`` (column ``text``) that change.
 
-    Returns ``row`` (see ``row_key``), ``text``, the words left over joined
-    by single spaces, and ``n_removed``, for texts that lose words only. A
-    word goes if any repeated window covers it, in every place where the
-    passage occurs. Words are runs of anything but ASCII white space. Null
-    texts and texts of fewer than ``size`` words never change; a repeated row
-    counts as another occurrence of its text.
+    Returns ``text_key`` (see the function of that name), ``text``, the words
+    left over joined by single spaces, and ``n_removed``, once for every
+    different text that loses words. A word goes if any repeated window covers
+    it, in every place where the passage occurs. Words are runs of anything
+    but ASCII white space. Null texts and texts of fewer than ``size`` words
+    never change; a repeated row counts as another occurrence of its text.
     """
     if size < PERIOD + 4:
         raise ValueError(f"windows need at least {PERIOD + 4} words")
-    spark = documents.sparkSession
-    texts = documents.where("text is not null").select(row_key(F.col("id"), F.col("text")).alias("row"), "text")
+    spark, folder = texts.sparkSession, new_run_dir(texts.sparkSession, "passages")
+    texts = texts.where("text is not null").select(text_key(F.col("text")).alias("text_key"), "text")
     anchors = _repeated_places(texts.mapInArrow(_anchors(size), _PLACES))
-    folder = new_run_dir(spark, "passages")
-    texts.join(anchors, "row").write.parquet(folder)
-    suspects = spark.read.schema("row long, text string, places array<int>").parquet(folder)
+    packed = texts.mapInArrow(_compressed, "text_key long, copies long, packed binary")
+    packed.join(anchors, "text_key").groupBy("text_key").agg(
+        F.sum("copies").alias("copies"), F.first("packed").alias("packed"), F.first("places").alias("places")
+    ).write.parquet(folder)
+    suspects = spark.read.schema("text_key long, copies long, packed binary, places array<int>").parquet(folder)
     repeated = _repeated_places(suspects.mapInArrow(_windows_at_anchors(size), _PLACES))
-    return (
-        suspects.select("row", "text").dropDuplicates(["row"]).join(repeated, "row")
-        .mapInArrow(_kept_words(size), "row long, text string, n_removed long")
-    )
+    return suspects.select("text_key", "packed").join(repeated, "text_key").mapInArrow(_kept_words(size), "text_key long, text string, n_removed long")
 
 
-def row_key(id_column: Column, text: Column) -> Column:
-    """Identifies a document by its id and text, so that ids may be null or repeated."""
-    return F.xxhash64(id_column, text)
+def text_key(text: Column) -> Column:
+    """Identifies a text by its content."""
+    return F.xxhash64(text)
