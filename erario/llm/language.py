@@ -83,7 +83,8 @@ def learn_profiles(labelled: DataFrame, sample_per_language: int = 2000, size: i
     """
     labelled = labelled.where("text is not null and lang is not null")
     share = labelled.groupBy("lang").agg((F.lit(float(sample_per_language)) / F.count("*")).alias("share"))
-    chosen = labelled.join(share, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    # One row per language, of which the driver holds a whole profile later on.
+    chosen = labelled.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
