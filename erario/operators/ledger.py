@@ -50,6 +50,7 @@ from erario.functions.classify import period_key
 from erario.functions.numbers import is_nonzero_decimal_text, parse_decimal
 from erario.functions.text import slugify, trim_unicode
 from erario.operators.joins import bounded_broadcast, broadcast_keys, fits_broadcast
+from erario.session import new_run_dir
 from erario.sources.tables import spread
 
 LINE_KEY = ["request_id", "item_pos"]
@@ -259,15 +260,20 @@ def assign_fact_ids(facts: DataFrame, stored_max_id: Column | int, broadcast_blo
     ``item_pos``. Block starts are a distributed prefix sum over one row
     per request: requests are range-partitioned in load order, each
     partition sums its own blocks, and only one subtotal per partition goes
-    through the global running sum. ``broadcast_blocks`` says whether the
+    through the global running sum. The partitioned requests are written once
+    and read from there, so both uses see the same partitions. ``broadcast_blocks`` says whether the
     number of requests is known to be small enough to broadcast the blocks.
     """
     order = ["fetched_at", "request_id"]
     blocks = facts.groupBy("request_id").agg(
         F.min("fetched_at").alias("fetched_at"), (F.max("item_pos") + 1).cast("long").alias("span")
     )
-    parts = facts.sparkSession.sparkContext.defaultParallelism
-    ranged = blocks.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id())
+    spark = facts.sparkSession
+    ranged = blocks.repartitionByRange(spark.sparkContext.defaultParallelism, *order).withColumn("part", F.spark_partition_id())
+    # Written once: planned twice, each use could sample other range bounds.
+    folder = new_run_dir(spark, "id_blocks")
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("before_in_part", F.coalesce(F.sum("span").over(within), F.lit(0)))
     part_totals = ranged.groupBy("part").agg(F.sum("span").alias("part_span"))

@@ -80,12 +80,15 @@ def load_municipalities_into(wh: Warehouse, entities: DataFrame, targets: DataFr
 
 def load_municipalities(spark: SparkSession, tables_dir: str, targets: DataFrame | None = None) -> DataFrame:
     """City dimension after loading the registry; targets default to every
-    municipality that has report requests."""
+    municipality that has report requests. Rows that block the write are
+    reported beside the warehouse, with their reasons."""
     t = TableFolder(spark, tables_dir)
     if targets is None:
         targets = t("requisicoes", ["id_ibge"])
     wh = _warehouse(spark, tables_dir, "load_municipalities")
-    return load_municipalities_into(wh, t("entes"), targets).cities
+    loaded = load_municipalities_into(wh, t("entes"), targets)
+    _report(wh, "blocked_cities", loaded.blockers)
+    return loaded.cities
 
 
 def clean_municipal_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,25 +172,38 @@ def load_fiscal_into(
     keyed = load_fiscal_into_staging(wh, lines, requests, stored_max, decisions)
     sidecars = None
     if log_requests:
-        sidecars = {
-            LOAD_LOG: L.successful_requests(requests).select("request_id").distinct(),
-            LOADED_FACTS: keyed,
-        }
+        sidecars = {LOAD_LOG: finished_requests(wh, lines, requests), LOADED_FACTS: keyed}
     wh.append("fato_fiscal", keyed, partition_by="id_tempo", sidecars=sidecars, meta=_max_id_meta(keyed, stored_max))
     cities = wh.read("dim_municipio", ["id_ibge"])
     return FiscalLoad(keyed, wh.read("dim_contas"), wh.read("dim_tempo"), lines, requests, cities, decisions)
 
 
+def finished_requests(wh: Warehouse, lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Ids of the successful requests that a load is done with: their lines
+    have arrived and their city is known. Others are tried again."""
+    ok = L.successful_requests(requests).select("request_id", "id_ibge")
+    known = ok.join(wh.read("dim_municipio", ["id_ibge"]), "id_ibge", "left_semi")
+    return known.join(lines.select("request_id"), "request_id", "left_semi").select("request_id").distinct()
+
+
+def _report(wh: Warehouse, label: str, df: DataFrame) -> None:
+    """Write a report beside the warehouse's tables."""
+    df.write.mode("errorifexists").parquet(f"{wh.root}/_reports/{label}-{uuid.uuid4().hex[:12]}")
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     t = TableFolder(spark, tables_dir)
     return t("rreo_itens"), t("requisicoes")
 
 
 def load_fiscal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New facts of a fiscal load over every successful request."""
+    """New facts of a fiscal load over every successful request. Why a
+    request wrote nothing is reported beside the warehouse."""
     lines, requests = _raw(spark, tables_dir)
     wh = _warehouse(spark, tables_dir, "load_fiscal")
-    return load_fiscal_into(wh, lines, requests).facts
+    loaded = load_fiscal_into(wh, lines, requests, with_funnel=True)
+    _report(wh, "load_funnel", loaded.funnel())
+    return loaded.facts
 
 
 def refresh_warehouse_into(wh: Warehouse, entities: DataFrame, lines: DataFrame, requests: DataFrame) -> DataFrame:
@@ -196,7 +212,7 @@ def refresh_warehouse_into(wh: Warehouse, entities: DataFrame, lines: DataFrame,
     the warehouse."""
     load_municipalities_into(wh, entities, requests.select("id_ibge"))
     result = load_fiscal_into(wh, lines, requests, with_funnel=True)
-    result.funnel().write.mode("errorifexists").parquet(f"{wh.root}/_reports/load_funnel-{uuid.uuid4().hex[:12]}")
+    _report(wh, "load_funnel", result.funnel())
     return wh.read("fato_fiscal")
 
 
@@ -214,7 +230,8 @@ def load_new_requests_into(
     Requests fetched before ``since`` count as loaded; so do requests in
     the load log, which is published in the same step as their facts. A
     stop at any point leaves either both or neither, so a restart loads
-    each request exactly once. Returns every fact loaded incrementally
+    each request exactly once. A request whose lines or city are still
+    missing is not logged and is tried again by the next load. Returns every fact loaded incrementally
     into this warehouse so far, keyed by request and line.
     """
     pending = requests

@@ -28,15 +28,13 @@ def stream_source(tables_dir: str, name: str) -> str:
 def stream_load_fiscal(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, tables_dir, "stream_load_fiscal")
     lines = S.read_line_stream(spark, stream_source(tables_dir, "rreo_itens"))
-    requests = TableFolder(spark, tables_dir)("requisicoes")
-    return S.stream_load_fiscal(wh, lines, requests, f"{wh.root}/_checkpoint")
+    return S.stream_load_fiscal(wh, lines, lambda: TableFolder(spark, tables_dir)("requisicoes"), f"{wh.root}/_checkpoint")
 
 
 def stream_load_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, tables_dir, "stream_load_funnel")
     lines = S.read_line_stream(spark, stream_source(tables_dir, "rreo_itens"))
-    requests = TableFolder(spark, tables_dir)("requisicoes")
-    return S.stream_load_funnel(wh, lines, requests, f"{wh.root}/_checkpoint")
+    return S.stream_load_funnel(wh, lines, lambda: TableFolder(spark, tables_dir)("requisicoes"), f"{wh.root}/_checkpoint")
 
 
 def stream_spend_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,9 @@ TABLES: dict[str, T.StructType] = {
     "fato_indicadores": FATO_INDICADORES,
     "load_funnel": LOAD_FUNNEL,
     "spend_totals": SPEND_TOTALS,
+    # Report lines that a stream has read and whose request cannot be dealt with yet.
+    "waiting_fact_lines": RREO_ITENS,
+    "waiting_funnel_lines": RREO_ITENS,
 }
 
 # Warehouse types of the indicator measures, and the integer counts.

@@ -117,13 +117,17 @@ class Warehouse:
         for label, side in (sidecars or {}).items():
             side.write.mode("errorifexists").parquet(f"{folder}/_{label}")
         parts = self.parts(name) + self._write_data(name, df, partition_by, folder)
-        self._publish(name, parts, meta)
+        self._publish(name, parts, meta, {label: f"{folder}/_{label}" for label in sidecars or {}})
         return self.read(name)
 
     def sidecar(self, name: str, label: str, schema) -> DataFrame:
-        """Union of one sidecar of every data folder in the current version."""
-        folders = sorted({(p.base or p.path).rsplit("/", 1)[0] for p in self.parts(name)})
-        paths = [f"{f}/_{label}" for f in folders if self._exists(f"{f}/_{label}/_SUCCESS")]
+        """Union of what all appends so far wrote under ``label``.
+
+        Every version lists these folders apart from its data, so they
+        outlive compaction, replacement and deletes.
+        """
+        version = self._latest_version(name)
+        paths = self._manifest(name, version).get("sidecars", {}).get(label, []) if version is not None else []
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -182,12 +186,20 @@ class Warehouse:
         writer.parquet(f"{folder}/{DATA_DIR}")
         return [Part(f"{folder}/{DATA_DIR}", None)]
 
-    def _publish(self, name: str, parts: list[Part], meta: dict | None = None) -> None:
+    def _publish(
+        self, name: str, parts: list[Part], meta: dict | None = None, sidecars: dict[str, str] | None = None
+    ) -> None:
         """Make a new version visible: write its manifest under a temporary
         name, then rename it into place (one atomic step on HDFS)."""
-        version = self.version(name) + 1
+        before = self.version(name)
+        version = before + 1
         merged = {**self.meta(name), **(meta or {})}
-        body = json.dumps({"parts": [{"path": p.path, "base": p.base} for p in parts], "meta": merged})
+        beside = self._manifest(name, before).get("sidecars", {}) if before else {}
+        for label, path in (sidecars or {}).items():
+            beside[label] = [*beside.get(label, []), path]
+        body = json.dumps(
+            {"parts": [{"path": p.path, "base": p.base} for p in parts], "meta": merged, "sidecars": beside}
+        )
         final = self._manifest_path(name, version)
         tmp = f"{self.root}/{name}/{MANIFEST_DIR}/.v{version:08d}-{uuid.uuid4().hex[:8]}.tmp"
         self._write_text(tmp, body)

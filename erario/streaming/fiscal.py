@@ -17,7 +17,8 @@ no watermark applies.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,82 +26,105 @@ from erario.functions.budget import PARENT_CODES
 from erario.operators import ledger as L
 from erario.operators.joins import bounded_broadcast
 from erario.operators.reports import with_fact_flags
-from erario.plans.loading import LOAD_LOG, LOAD_LOG_SCHEMA, load_fiscal_into, loaded_facts
+from erario.plans.loading import LOAD_LOG, LOAD_LOG_SCHEMA, _stage, load_fiscal_into, loaded_facts
 from erario.schemas import FATO_FISCAL, RREO_ITENS
 from erario.sources.warehouse import Warehouse
 
 FUNNEL = "load_funnel"
 TOTALS = "spend_totals"
+WAITING_FACTS = "waiting_fact_lines"
+WAITING_FUNNEL = "waiting_funnel_lines"
+#: Files of report lines in one micro-batch, which bounds what it stages.
+FILES_PER_TRIGGER = 64
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Report lines as a stream, in file arrival order."""
-    reader = spark.readStream.schema(RREO_ITENS)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    return spark.readStream.schema(RREO_ITENS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def _pending_requests(wh: Warehouse, batch: DataFrame, requests: DataFrame, log_table: str, log_label: str) -> DataFrame:
-    arrived = batch.select("request_id").distinct()
-    done = wh.sidecar(log_table, log_label, LOAD_LOG_SCHEMA)
-    return requests.join(arrived, "request_id", "left_semi").join(done, "request_id", "left_anti")
+def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: str, log_table: str, load):
+    """A micro-batch handler that keeps lines until their request can be dealt with.
 
+    Request rows may come after their lines, so they are read anew for every
+    micro-batch, and lines of requests that ``load`` has not logged wait in a
+    table for the next one. A replayed micro-batch finds its requests in the
+    log and adds nothing.
+    """
 
-def start_fiscal_load(
-    lines: DataFrame, requests: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
-):
-    """Start the continuous fiscal load into ``wh``; returns the query."""
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is bounded by the trigger; keep it for the load's
-        # several passes instead of re-reading its files for each.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            pending = _pending_requests(wh, batch, requests, "fato_fiscal", LOAD_LOG)
-            if not pending.isEmpty():
-                load_fiscal_into(wh, batch, pending, log_requests=True)
-        finally:
-            batch.unpersist()
-
-    writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int | None = None) -> None:
+        lines = wh.read(waiting).unionByName(batch.select(*RREO_ITENS.names))
+        done = wh.sidecar(log_table, LOAD_LOG, LOAD_LOG_SCHEMA)
+        lines = _stage(wh, waiting, lines.join(done, "request_id", "left_anti").dropDuplicates(L.LINE_KEY))
+        pending = requests().join(lines.select("request_id"), "request_id", "left_semi")
+        if not pending.isEmpty():
+            load(lines, pending)
+            lines = lines.join(wh.sidecar(log_table, LOAD_LOG, LOAD_LOG_SCHEMA), "request_id", "left_anti")
+        wh.replace(waiting, lines)
+
+    return handle
+
+
+def _start(lines: DataFrame, handle, checkpoint: str, available_now: bool):
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def stream_load_fiscal(wh: Warehouse, lines: DataFrame, requests: DataFrame, checkpoint: str) -> DataFrame:
+def _fiscal_batches(wh: Warehouse, requests: Callable[[], DataFrame]):
+    return _micro_batches(
+        wh, requests, WAITING_FACTS, "fato_fiscal",
+        lambda lines, pending: load_fiscal_into(wh, lines, pending, log_requests=True),
+    )
+
+
+def start_fiscal_load(
+    lines: DataFrame, requests: Callable[[], DataFrame], wh: Warehouse, checkpoint: str, available_now: bool = True
+):
+    """Start the continuous fiscal load into ``wh``; returns the query.
+
+    ``requests`` reads the request table as it is at that moment.
+    """
+    return _start(lines, _fiscal_batches(wh, requests), checkpoint, available_now)
+
+
+def stream_load_fiscal(wh: Warehouse, lines: DataFrame, requests: Callable[[], DataFrame], checkpoint: str) -> DataFrame:
     """Run the continuous load over everything available, then return the
     facts it has written (keyed by request and line)."""
     start_fiscal_load(lines, requests, wh, checkpoint).awaitTermination()
+    _retry_waiting(wh, WAITING_FACTS, _fiscal_batches(wh, requests))
     return loaded_facts(wh)
 
 
+def _retry_waiting(wh: Warehouse, waiting: str, handle) -> None:
+    """Try waiting lines again when no new lines arrive to trigger it."""
+    if not wh.read(waiting, ["request_id"]).isEmpty():
+        handle(wh.spark.createDataFrame([], RREO_ITENS))
+
+
+def _funnel_batches(wh: Warehouse, requests: Callable[[], DataFrame]):
+    def record(lines: DataFrame, pending: DataFrame) -> None:
+        pending = pending.where(F.col("http_status") == L.OK_STATUS)
+        rows = L.load_funnel(pending, lines, wh.read("dim_municipio", ["id_ibge"]))
+        wh.append(FUNNEL, rows, sidecars={LOAD_LOG: pending.select("request_id").distinct()})
+
+    return _micro_batches(wh, requests, WAITING_FUNNEL, FUNNEL, record)
+
+
 def start_funnel_monitor(
-    lines: DataFrame, requests: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
+    lines: DataFrame, requests: Callable[[], DataFrame], wh: Warehouse, checkpoint: str, available_now: bool = True
 ):
     """Per-request funnel rows, written once per request as responses arrive."""
-
-    def record_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            pending = _pending_requests(wh, batch, requests, FUNNEL, LOAD_LOG).where(F.col("http_status") == L.OK_STATUS)
-            if not pending.isEmpty():
-                rows = L.load_funnel(pending, batch, wh.read("dim_municipio", ["id_ibge"]))
-                wh.append(FUNNEL, rows, sidecars={LOAD_LOG: pending.select("request_id").distinct()})
-        finally:
-            batch.unpersist()
-
-    writer = lines.writeStream.foreachBatch(record_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(lines, _funnel_batches(wh, requests), checkpoint, available_now)
 
 
-def stream_load_funnel(wh: Warehouse, lines: DataFrame, requests: DataFrame, checkpoint: str) -> DataFrame:
+def stream_load_funnel(wh: Warehouse, lines: DataFrame, requests: Callable[[], DataFrame], checkpoint: str) -> DataFrame:
     """Final monitor state: one row per request, received ones from the
     stream, the others with zero counts and 'failed' or 'no_data'."""
     start_funnel_monitor(lines, requests, wh, checkpoint).awaitTermination()
+    _retry_waiting(wh, WAITING_FUNNEL, _funnel_batches(wh, requests))
     recorded = wh.read(FUNNEL)
-    rest = requests.join(recorded.select("request_id"), "request_id", "left_anti").select(
+    rest = requests().join(recorded.select("request_id"), "request_id", "left_anti").select(
         "request_id",
         *[F.lit(0).cast("long").alias(c) for c in ("received", "liquidated", "selected", "written")],
         F.when(F.col("http_status") != L.OK_STATUS, F.lit("failed")).otherwise(F.lit("no_data")).alias("stop"),

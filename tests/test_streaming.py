@@ -34,10 +34,10 @@ def test_stream_load_resumes_and_loads_each_response_once(spark, small_dir, scra
     landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
     wh = Warehouse(spark, f"{scratch}/warehouse", seed_folder=small_dir)
     _land(early, landing)
-    S.stream_load_fiscal(wh, S.read_line_stream(spark, landing, 1), t("requisicoes"), checkpoint)
+    S.stream_load_fiscal(wh, S.read_line_stream(spark, landing, 1), lambda: t("requisicoes"), checkpoint)
     _land(late, landing)
     _land(again, landing)
-    got = S.stream_load_fiscal(wh, S.read_line_stream(spark, landing, 1), t("requisicoes"), checkpoint)
+    got = S.stream_load_fiscal(wh, S.read_line_stream(spark, landing, 1), lambda: t("requisicoes"), checkpoint)
     want = loading.load_new_requests(spark, small_dir)
     assert diff_rows(rows_of_spark(got), rows_of_spark(want)) == ""
     stored = wh.read("fato_fiscal")
@@ -50,10 +50,10 @@ def test_stream_funnel_counts_each_request_once(spark, small_dir, scratch):
     landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
     wh = Warehouse(spark, f"{scratch}/warehouse", seed_folder=small_dir)
     _land(early, landing)
-    S.stream_load_funnel(wh, S.read_line_stream(spark, landing), t("requisicoes"), checkpoint)
+    S.stream_load_funnel(wh, S.read_line_stream(spark, landing), lambda: t("requisicoes"), checkpoint)
     _land(late, landing)
     _land(again, landing)
-    got = S.stream_load_funnel(wh, S.read_line_stream(spark, landing), t("requisicoes"), checkpoint)
+    got = S.stream_load_funnel(wh, S.read_line_stream(spark, landing), lambda: t("requisicoes"), checkpoint)
     want = L.load_funnel(t("requisicoes"), t("rreo_itens"), t("dim_municipio")).select(
         "request_id", "received", "liquidated", "selected", "written", "stop")
     assert diff_rows(rows_of_spark(got), rows_of_spark(want)) == ""
@@ -76,3 +76,24 @@ def test_running_totals_survive_restart(spark, small_dir, scratch):
 
 def test_stream_source_pattern_names_one_table():
     assert stream_source("/data/tables/", "rreo_itens") == "/data/tables/rreo_itens.parque[t]"
+
+
+def test_lines_wait_for_their_request_row(spark, small_dir, scratch):
+    """Lines that land before their request row are loaded once it is there."""
+    t = TableFolder(spark, small_dir)
+    landing, requests = f"{scratch}/lines", f"{scratch}/requests"
+    t("rreo_itens").repartition(2, "request_id").write.parquet(landing)
+    t("requisicoes").limit(1).write.parquet(requests)
+
+    def read():
+        return spark.read.schema(t("requisicoes").schema).parquet(requests)
+
+    facts, funnel = (Warehouse(spark, f"{scratch}/{name}", seed_folder=small_dir) for name in ("facts", "funnel"))
+    S.stream_load_fiscal(facts, S.read_line_stream(spark, landing), read, f"{scratch}/c1")
+    S.stream_load_funnel(funnel, S.read_line_stream(spark, landing), read, f"{scratch}/c2")
+    t("requisicoes").join(read(), "request_id", "left_anti").write.mode("append").parquet(requests)
+    got = S.stream_load_fiscal(facts, S.read_line_stream(spark, landing), read, f"{scratch}/c1")
+    assert got.count() == got.select("request_id", "item_pos").distinct().count() == 682
+    stops = S.stream_load_funnel(funnel, S.read_line_stream(spark, landing), read, f"{scratch}/c2")
+    want = loading.load_funnel(spark, small_dir).select(*stops.columns)
+    assert sorted(map(tuple, stops.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
