@@ -31,7 +31,7 @@ _PATTERNS = {
     "id": r"(?:\G|(?<![A-Za-z0-9]))[A-Za-z]{0,4}[0-9](?:[./-]?+[0-9A-Za-z])++",
 }
 _HINTS = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9][ -]?[0-9]", "phone": "[+][0-9]", "id": "[0-9]"}
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
 _CONTEXT_CHARS = 60
