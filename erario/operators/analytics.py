@@ -102,7 +102,10 @@ IDEB_FEATURES = ["log_per_student", "inse", "aprovacao", "idhm"]
 
 
 def ideb_training_rows(per_student: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Municipality-years with every feature, and the score where published."""
+    """Every municipality-year with indicators, and the score where published.
+
+    Features may be missing, such as the spending of cities without facts.
+    """
     rows = single_pairs(indicators).select(
         "id_ibge", "ano",
         F.col("nivel_socioeconomico_inse").alias("inse"),
@@ -110,17 +113,20 @@ def ideb_training_rows(per_student: DataFrame, indicators: DataFrame) -> DataFra
         F.col("idhm_longevidade").alias("idhm"),
         F.col("nota_ideb_anos_iniciais").alias("ideb"),
     )
-    df = per_student.select("id_ibge", "ano", F.log1p("per_student").alias("log_per_student")).join(rows, ["id_ibge", "ano"])
-    return df.dropna(subset=IDEB_FEATURES)
+    spending = per_student.select("id_ibge", "ano", F.log1p("per_student").alias("log_per_student"))
+    return rows.join(spending, ["id_ibge", "ano"], "left")
 
 
 def fit_ideb_model(training: DataFrame):
+    """A linear model over all published scores; missing features count as their median."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import Imputer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
+    filled = [f"{name}_filled" for name in IDEB_FEATURES]
     stages = [
-        VectorAssembler(inputCols=IDEB_FEATURES, outputCol="features"),
+        Imputer(strategy="median", inputCols=IDEB_FEATURES, outputCols=filled),
+        VectorAssembler(inputCols=filled, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="ideb", predictionCol="predicted_ideb", regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(training.where(F.col("ideb").isNotNull()))

@@ -7,8 +7,10 @@ import math
 from pyspark.sql import functions as F
 
 from erario.operators import analytics as A
+from erario.operators.indicators import single_pairs
 from erario.plans import analytics
 from erario.plans.analytics import _ideb_rows
+from erario.sources import TableFolder
 
 
 def test_every_profile_gets_one_cluster(spark, odd_dir):
@@ -36,13 +38,15 @@ def test_ideb_model_beats_the_mean_on_held_out_rows(spark, odd_dir):
     mean = train.agg(F.avg("ideb")).first()[0]
     rmse = math.sqrt(((pred.ideb - pred.predicted_ideb) ** 2).mean())
     base = math.sqrt(((pred.ideb - mean) ** 2).mean())
-    assert len(pred) > 0 and rmse <= base * 1.02
+    assert len(pred) > 0 and rmse < base
 
 
 def test_predictions_only_for_missing_scores(spark, odd_dir):
     rows = _ideb_rows(spark, odd_dir)
     out = analytics.predict_missing_ideb(spark, odd_dir)
     assert out.count() == rows.where(F.col("ideb").isNull()).count()
+    indicators = single_pairs(TableFolder(spark, odd_dir)("indicadores"))
+    assert out.count() == indicators.where(F.col("nota_ideb_anos_iniciais").isNull()).count()
 
 
 def test_share_checks_compare_flagged_sums(spark, odd_dir):
