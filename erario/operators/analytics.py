@@ -1,69 +1,70 @@
 """Compliance audits and models over spending and indicators.
 
-The legal-minimum audits compare flagged detail spending with a flagged
-base, per municipality and year, at the latest year-to-date period with
-detail rows (amounts are cumulative within a year, so periods must not be
-added). The models use Spark ML estimators, which train distributed.
+The legal-minimum audits compare marked spending with marked revenue, per
+municipality and year, in the latest report (amounts are cumulative within a
+year, so periods must not be added). The models use Spark ML estimators, which train distributed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.classify import key_year
+from erario.functions.budget import FACT_AMOUNT_TYPE, is_cumulative, is_liquidated
+from erario.functions.numbers import parse_decimal
+from erario.functions.text import contains_ignore_case, slugify, trim_unicode
 from erario.operators.indicators import single_pairs
 from erario.operators.joins import bounded_broadcast
+from erario.operators.ledger import successful_requests
 
 # Legal minimum shares.
 MDE_MINIMUM = 0.25  # education upkeep and development / tax revenue base
-FUNDEB_PAY_MINIMUM = 0.70  # teacher pay / education-fund spending
+FUNDEB_PAY_MINIMUM = 0.70  # teacher pay / education-fund money received
 HEALTH_MINIMUM = 0.15  # health spending / revenue base
 
+RECEIVED_PATTERN = "Receitas Realizadas"
 
-def latest_period_rows(view: DataFrame) -> DataFrame:
-    """Detail rows of each municipality-year's latest period with detail rows."""
-    rows = view.where(F.col("detail") & F.col("id_tempo").isNotNull()).withColumn("ano", key_year("id_tempo"))
-    latest = rows.groupBy("id_ibge", "ano").agg(F.max("id_tempo").alias("id_tempo"))
-    return rows.join(latest, ["id_ibge", "ano", "id_tempo"], "left_semi")
 
+def counted_reports(requests: DataFrame, lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """The one report that counts for each known city and year: of those with
+    lines, the latest period, then the latest download."""
+    ok = successful_requests(requests).join(bounded_broadcast(cities.select("id_ibge")), "id_ibge", "left_semi")
+    reported = ok.join(lines.select("request_id"), "request_id", "left_semi")
+    latest = F.max(F.struct("periodo", "fetched_at", "request_id")).alias("latest")
+    return reported.groupBy("id_ibge", "ano").agg(latest).select("id_ibge", "ano", "latest.periodo", "latest.request_id")
 
-def share_check(
-    view: DataFrame, accounts: DataFrame, numerator: Column, denominator: Column, minimum: float
+
+def marked_share(
+    requests: DataFrame, lines: DataFrame, cities: DataFrame, marks: DataFrame, spending_mark: str, revenue_mark: str
 ) -> DataFrame:
-    """Per municipality-year: flagged numerator and base sums, their ratio,
-    and whether it reaches ``minimum`` (null when the base is zero or absent)."""
-    flags = bounded_broadcast(accounts.drop("nome_conta"))
-    rows = latest_period_rows(view).join(flags, "cod_conta", "left")
-    agg = rows.groupBy("id_ibge", "ano").agg(
-        F.max("id_tempo").alias("id_tempo"),
-        F.coalesce(F.sum(F.when(numerator, F.col("valor"))), F.lit(0)).cast("decimal(38,2)").alias("applied"),
-        F.coalesce(F.sum(F.when(denominator, F.col("valor"))), F.lit(0)).cast("decimal(38,2)").alias("base"),
+    """Marked spending over marked revenue, per municipality and year.
+
+    Spending is liquidated, revenue received, both from the start of the year
+    to the counted report's period. A repeated line counts once; an amount
+    that is no number, or too large to store, counts as zero. The share is
+    null unless there is revenue.
+    """
+    reports = counted_reports(requests, lines, cities)
+    chosen = marks.where(F.col(spending_mark) | F.col(revenue_mark)).select(
+        F.col("cod_conta").alias("slug"), F.col(spending_mark).alias("is_spending"), F.col(revenue_mark).alias("is_revenue")
     )
-    ratio = F.when(F.col("base") != 0, F.col("applied").cast("double") / F.col("base").cast("double"))
-    return agg.select(
-        "id_ibge", "ano", "id_tempo", "applied", "base", ratio.alias("share"),
-        F.lit(minimum).alias("minimum"), (ratio >= F.lit(minimum)).alias("meets_minimum"),
+    amount = F.coalesce(parse_decimal("valor", FACT_AMOUNT_TYPE), F.lit(0))
+    spent = F.col("is_spending") & is_liquidated("coluna")
+    received = F.col("is_revenue") & contains_ignore_case("coluna", RECEIVED_PATTERN)
+    sums = (
+        lines.where(is_cumulative("coluna")).withColumn("slug", slugify(trim_unicode("conta")))
+        .join(bounded_broadcast(chosen), "slug").where(spent | received)
+        .dropDuplicates(["request_id", "item_pos"]).groupBy("request_id")
+        .agg(F.sum(F.when(spent, amount)).alias("spending"), F.sum(F.when(received, amount)).alias("revenue"))
     )
+    money = [F.coalesce(c, F.lit(0)).cast("decimal(38,2)").alias(c) for c in ("spending", "revenue")]
+    rows = reports.join(sums, "request_id", "left").select("id_ibge", "ano", "periodo", *money)
+    return rows.withColumn("share", F.when(F.col("revenue") > 0, F.col("spending").cast("double") / F.col("revenue").cast("double")))
 
 
-def _flag(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(False))
-
-
-def mde_25_percent_check(view: DataFrame, accounts: DataFrame) -> DataFrame:
-    return share_check(view, accounts, _flag("is_despesa_mde"), _flag("is_base_receita_25"), MDE_MINIMUM)
-
-
-def health_15_percent_check(view: DataFrame, accounts: DataFrame) -> DataFrame:
-    return share_check(view, accounts, _flag("is_despesa_saude"), _flag("is_base_receita_25"), HEALTH_MINIMUM)
-
-
-def fundeb_70_check(view: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Teacher-pay share of the education fund: flagged pay over every
-    detail line of an account whose key mentions the fund."""
-    fund = F.coalesce(F.col("cod_conta").contains("fundeb"), F.lit(False)) | _flag("is_fundeb_70")
-    return share_check(view, accounts, _flag("is_fundeb_70"), fund, FUNDEB_PAY_MINIMUM)
+def reaches(shares: DataFrame, minimum: float) -> DataFrame:
+    """Add the legal minimum and whether the share reaches it (null without a share)."""
+    return shares.withColumn("minimum", F.lit(minimum)).withColumn("meets_minimum", F.col("share") >= minimum)
 
 
 # ------------------------------------------------------------------ models

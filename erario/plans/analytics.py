@@ -11,20 +11,31 @@ from erario.plans.reports import _cities, _view
 from erario.sources.tables import TableFolder
 
 
-def _accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TableFolder(spark, tables_dir)("dim_contas")
+def _marked_share(spark: SparkSession, tables_dir: str, spending_mark: str, revenue_mark: str) -> DataFrame:
+    t = TableFolder(spark, tables_dir)
+    tables = (t("requisicoes"), t("rreo_itens"), t("dim_municipio"), t("marcadores_contas"))
+    return A.marked_share(*tables, spending_mark, revenue_mark)
+
+
+def education_share_of_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education upkeep spending over the tax revenue base, per municipality and year."""
+    shares = _marked_share(spark, tables_dir, "is_despesa_mde", "is_base_receita_25")
+    return shares.withColumnsRenamed({"spending": "education_spend", "revenue": "revenue_base"})
 
 
 def mde_25_percent_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.mde_25_percent_check(_view(spark, tables_dir), _accounts(spark, tables_dir))
+    """Whether a quarter of the tax revenue base goes to education upkeep."""
+    return A.reaches(_marked_share(spark, tables_dir, "is_despesa_mde", "is_base_receita_25"), A.MDE_MINIMUM)
 
 
 def fundeb_70_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.fundeb_70_check(_view(spark, tables_dir), _accounts(spark, tables_dir))
+    """Whether 70% of the education-fund money received goes to teacher pay."""
+    return A.reaches(_marked_share(spark, tables_dir, "is_fundeb_70", "is_receita_fundeb"), A.FUNDEB_PAY_MINIMUM)
 
 
 def health_15_percent_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.health_15_percent_check(_view(spark, tables_dir), _accounts(spark, tables_dir))
+    """Whether 15% of the revenue base goes to health."""
+    return A.reaches(_marked_share(spark, tables_dir, "is_despesa_saude", "is_base_receita_25"), A.HEALTH_MINIMUM)
 
 
 def cluster_municipalities(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

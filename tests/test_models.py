@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 from pyspark.sql import functions as F
@@ -49,11 +50,29 @@ def test_predictions_only_for_missing_scores(spark, odd_dir):
     assert out.count() == indicators.where(F.col("nota_ideb_anos_iniciais").isNull()).count()
 
 
-def test_share_checks_compare_flagged_sums(spark, odd_dir):
+def test_shares_of_revenue_on_stated_rows(spark):
+    """Made-up reports: a re-download, an earlier period, a repeated line, amounts that are no numbers."""
+    stamp = datetime.datetime(2024, 1, 1)
+    requests = [(r, city, 2023, period, status, stamp + datetime.timedelta(days=r)) for r, city, period, status in
+                [(1, 1, 6, 200), (2, 1, 6, 200), (3, 1, 5, 200), (4, 2, 6, 200), (5, 2, 6, 500), (6, 9, 6, 200), (7, 1, 6, 200)]]
+    spent, received = "DESPESAS LIQUIDADAS ATÉ O BIMESTRE (f)", "Receitas Realizadas até o Bimestre (b)"
+    lines = [
+        (1, 1, received, "IPTU", "999"), (2, 1, received, " IPTU ", "100.005"), (2, 2, received, "ISS", "n/d"), (2, 3, spent, "Ensino", "30"),
+        (2, 3, spent, "Ensino", "30"), (2, 4, "Despesas Liquidadas no Bimestre", "Ensino", "7"), (2, 5, spent, "IPTU", "5"),
+        (3, 1, received, "IPTU", "1"), (4, 1, spent, "Ensino", "8"), (6, 1, received, "IPTU", "1"),
+    ]
+    shares = A.marked_share(
+        spark.createDataFrame(requests, "request_id long, id_ibge long, ano int, periodo int, http_status int, fetched_at timestamp"),
+        spark.createDataFrame(lines, "request_id long, item_pos int, coluna string, conta string, valor string"),
+        spark.createDataFrame([(1,), (2,)], "id_ibge long"),
+        spark.createDataFrame([("iptu", False, True), ("iss", False, True), ("ensino", True, False)], "cod_conta string, s boolean, r boolean"),
+        "s", "r",
+    )
+    got = {r.id_ibge: (r.periodo, str(r.spending), str(r.revenue), r.share, r.meets_minimum) for r in A.reaches(shares, 0.25).collect()}
+    assert got == {1: (6, "30.00", "100.01", 30 / 100.01, True), 2: (6, "8.00", "0.00", None, None)}
+
+
+def test_shares_differ_between_cities(spark, odd_dir):
     for job in (analytics.mde_25_percent_check, analytics.fundeb_70_check, analytics.health_15_percent_check):
-        for r in job(spark, odd_dir).collect():
-            if r.base != 0:
-                assert math.isclose(r.share, float(r.applied) / float(r.base))
-                assert r.meets_minimum == (r.share >= r.minimum)
-            else:
-                assert r.share is None and r.meets_minimum is None
+        shares = [r.share for r in job(spark, odd_dir).collect() if r.share is not None]
+        assert len(set(shares)) > 1
