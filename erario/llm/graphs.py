@@ -24,6 +24,18 @@ def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
+def _with_lowest(links: DataFrame, lowest: DataFrame, often: float) -> DataFrame:
+    """Add to each of the ``links`` what ``lowest`` (``a, low, n``) says of its ``a``.
+
+    Nodes with more than ``often`` links are few, so they are broadcast, and
+    the links of a large group's centre never meet in one task.
+    """
+    busy = lowest.where(F.col("n") > often).select("a", F.col("low").alias("known"))
+    found = links.select("a", "b").join(F.broadcast(busy), "a", "left")
+    others = found.where("known is null").select("a", "b").join(lowest.where(F.col("n") <= often).select("a", "low"), "a")
+    return found.where("known is not null").withColumnRenamed("known", "low").unionByName(others)
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """Map every id in ``links`` (columns ``a``, ``b``) to its group.
 
@@ -48,11 +60,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
                 now.select(F.col("b").alias("id"), F.col("b").alias("group")).distinct()
             )
         state, step = tuple(found), step + 1
+        often = found[0] / 500  # of at most twice as many links: under 1,000 nodes have more
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        outward = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("n"))
+        outward = _with_lowest(both.where("b > a"), lowest, often).select(F.col("b").alias("a"), F.col("low").alias("b"))
         # A node that is the smallest of its neighbourhood keeps its own links above.
         outward = outward.distinct()
-        lowest = outward.groupBy("a").agg(F.min("b").alias("low"))
-        inward = outward.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = outward.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        inward = _with_lowest(outward, lowest, often).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         inward.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct().write.parquet(f"{folder}/{step}")
