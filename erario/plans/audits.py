@@ -11,7 +11,8 @@ from erario.functions.numbers import parse_truncated_long
 from erario.operators import quality as Q
 from erario.operators import requests as RQ
 from erario.operators.entities import municipal_rows
-from erario.plans.loading import _warehouse
+from erario.operators.joins import bounded_broadcast
+from erario.plans.loading import _stage, _warehouse
 from erario.schemas import TABLES
 from erario.sources.tables import TableFolder
 from erario.sources.warehouse import Warehouse
@@ -64,6 +65,47 @@ def cascade_delete_municipalities(
     return wh.replace("fato_fiscal", Q.delete_keys(wh.read("fato_fiscal"), ids, "id_ibge"), partition_by="id_tempo")
 
 
+def delete_municipalities_into(wh: Warehouse, ids: DataFrame) -> DataFrame:
+    """Delete municipalities (``id_ibge``) with their facts and indicators.
+
+    Readers see all of the deletion or none of it. Only periods that lose
+    facts are rewritten. Returns the receipt: rows ``removed`` and ``kept``
+    of cities, indicators, and each period of facts that lost some.
+    """
+    gone = bounded_broadcast(ids.select("id_ibge").where("id_ibge is not null").distinct().withColumn("gone", F.lit(True)))
+
+    def marked(name: str) -> DataFrame:
+        return wh.read(name).join(gone, "id_ibge", "left")
+
+    counts = [F.count_if(F.col("gone").isNotNull()).alias("removed"), F.count_if(F.col("gone").isNull()).alias("kept")]
+    receipt = marked("fato_fiscal").groupBy("id_tempo").agg(*counts).where("removed > 0").select(F.lit("fato_fiscal").alias("tabela"), "*")
+    for name in ("dim_municipio", "indicadores"):
+        receipt = receipt.unionByName(marked(name).agg(*counts).select(F.lit(name).alias("tabela"), F.lit(None).cast("int").alias("id_tempo"), "*"))
+    receipt = _stage(wh, "deleted_municipalities", receipt)
+
+    periods = receipt.where("tabela = 'fato_fiscal'").select(F.col("id_tempo").alias("period"))
+    facts = marked("fato_fiscal").where("gone is null").drop("gone")
+    left = facts.join(bounded_broadcast(periods), F.col("id_tempo").eqNullSafe(F.col("period")), "left_semi")
+    with wh.together():
+        for name in ("dim_municipio", "indicadores", "fato_indicadores"):
+            if wh.parts(name):
+                wh.replace(name, marked(name).where("gone is null").drop("gone"))
+        wh.replace_partitions("fato_fiscal", left, periods.withColumnRenamed("period", "id_tempo"))
+    return receipt
+
+
+def delete_municipalities(spark: SparkSession, tables_dir: str, ids: Iterable[int] | None = None) -> DataFrame:
+    """Delete municipalities from a stored warehouse (default: the one with
+    the most facts) and return the receipt."""
+    wh = _warehouse(spark, tables_dir, "delete_municipalities")
+    if ids is None:
+        stored = wh.read("fato_fiscal", ["id_ibge"]).groupBy("id_ibge").count()
+        chosen = wh.read("dim_municipio", ["id_ibge"]).join(stored, "id_ibge", "left").orderBy(F.desc_nulls_last("count"), "id_ibge").limit(1)
+    else:
+        chosen = spark.createDataFrame([(i,) for i in ids], "id_ibge long")
+    return delete_municipalities_into(wh, chosen)
+
+
 def cascade_delete_periods(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:
     """Retire the periods of some years (default: the oldest) and every fact
     filed under them; returns the remaining facts. Facts whose period is

@@ -139,3 +139,18 @@ LEFT JOIN got ON g.id_ibge = got.id_ibge AND g.ano = got.ano AND g.periodo = got
 LEFT JOIN req ON g.id_ibge = req.id_ibge AND g.ano = req.ano AND g.periodo = req.periodo
 WHERE got.id_ibge IS NULL
 """
+
+DELETE_MUNICIPALITIES_SQL = """
+WITH gone AS (
+  SELECT d.id_ibge FROM dim_municipio d LEFT JOIN fato_fiscal f ON d.id_ibge = f.id_ibge
+  GROUP BY d.id_ibge ORDER BY count(f.id_fato) DESC, d.id_ibge LIMIT 1
+),
+r AS (
+  SELECT 'dim_municipio' AS tabela, NULL::INTEGER AS id_tempo, id_ibge FROM dim_municipio
+  UNION ALL SELECT 'indicadores', NULL, id_ibge FROM indicadores
+  UNION ALL SELECT 'fato_fiscal', id_tempo, id_ibge FROM fato_fiscal
+)
+SELECT tabela, id_tempo, count(*) FILTER (WHERE coalesce(id_ibge IN (FROM gone), false)) AS removed,
+       count(*) FILTER (WHERE NOT coalesce(id_ibge IN (FROM gone), false)) AS kept
+FROM r GROUP BY tabela, id_tempo HAVING tabela != 'fato_fiscal' OR removed > 0
+"""

@@ -122,3 +122,18 @@ SELECT id_ibge, ano, per_student, previous_ano, per_student_change, ideb_change
   FROM r WINDOW w AS (PARTITION BY id_ibge ORDER BY ano)
 ) WHERE previous_ano IS NOT NULL
 """
+
+EFFICIENT_MUNICIPALITIES_SQL = f"""
+WITH {ANNUAL}, {SINGLE_PAIRS},
+r AS (
+  SELECT a.id_ibge, a.ano, porte_municipio, CAST(spend AS DOUBLE) / total_matriculas_rede_municipal AS per_student,
+         nota_ideb_anos_iniciais AS ideb
+  FROM annual a JOIN once o ON a.id_ibge = o.id_ibge AND a.ano = o.ano JOIN dim_municipio m ON a.id_ibge = m.id_ibge
+  WHERE spend > 0 AND total_matriculas_rede_municipal > 0 AND nota_ideb_anos_iniciais IS NOT NULL
+    AND porte_municipio IS NOT NULL
+)
+SELECT r.*, NOT EXISTS (
+  SELECT 1 FROM r s WHERE s.ano = r.ano AND s.porte_municipio = r.porte_municipio AND s.per_student <= r.per_student
+    AND s.ideb >= r.ideb AND (s.per_student < r.per_student OR s.ideb > r.ideb)) AS efficient
+FROM r
+"""

@@ -52,6 +52,10 @@ FATO_FISCAL = _struct(
     ("id_fato", _L), ("id_ibge", _L), ("id_tempo", _I), ("cod_conta", _S), ("anexo_origem", _S),
     ("estagio_orcamentario", _S), ("valor", T.DecimalType(20, 2)),
 )
+# Revenue and health facts for the audits of legal minimums, keyed by report line.
+FATO_AUDITORIA = _struct(
+    ("request_id", _L), ("item_pos", _I), *[(f.name, f.dataType) for f in FATO_FISCAL.fields if f.name != "id_fato"],
+)
 INDICADORES = _struct(
     ("id_desempenho", _L), ("id_ibge", _L), ("ano", _I), ("total_matriculas_rede_municipal", _L),
     ("nota_ideb_anos_iniciais", _D), ("nota_ideb_anos_finais", _D), ("taxa_aprovacao_media", _D),
@@ -86,6 +90,7 @@ TABLES: dict[str, T.StructType] = {
     "fato_fiscal": FATO_FISCAL,
     "indicadores": INDICADORES,
     "fato_indicadores": FATO_INDICADORES,
+    "fato_auditoria": FATO_AUDITORIA,
     "load_funnel": LOAD_FUNNEL,
     "spend_totals": SPEND_TOTALS,
     # Report lines that a stream has read and whose request cannot be dealt with yet.

@@ -6,9 +6,11 @@ with a fixed schema (every payload field nullable text) and unnested with
 ``posexplode``, whose position becomes ``item_pos``. A response that
 failed or has no ``items`` contributes no rows.
 
-Report responses are expected under Hive-style folders
+Report responses are expected one per file under Hive-style folders
 ``.../id_ibge=<id>/ano=<year>/periodo=<p>/request_id=<n>/*.json``, so the
-batch key comes from the request (the path), not from the payload.
+batch key comes from the request (the path), not from the payload. Many
+responses can also share a file, one JSON object per line, each with those
+four keys beside its ``items``.
 """
 
 from __future__ import annotations
@@ -39,9 +41,9 @@ def scan_entities(spark: SparkSession, path: str) -> DataFrame:
                            F.col("item_pos").cast("int"))
 
 
-def scan_budget_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Report items, one row per item, keyed by the request folder."""
-    raw = spark.read.schema(_REPORT_RESPONSE).json(path, multiLine=True)
+def scan_budget_reports(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
+    """Report items, one row per item, keyed by the request."""
+    raw = spark.read.schema(_REPORT_RESPONSE).json(path, multiLine=not one_per_line)
     exploded = raw.select(
         "request_id", "id_ibge", "ano", "periodo", F.posexplode("items").alias("item_pos", "item")
     )

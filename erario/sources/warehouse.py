@@ -12,6 +12,10 @@ folder that is being read is never overwritten.
 * Replacing facts by period rewrites only the ``id_tempo`` partitions
   that change; every other partition folder is reused as it is.
 
+Changes to several tables that belong together, such as a city and its
+facts, are published in one step (``together``): their versions carry the
+name of the change and count only once the change's own file exists.
+
 A warehouse may start from a folder of seed tables (``<name>.parquet``),
 which are only ever read. Single writer per table is assumed.
 """
@@ -20,7 +24,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +35,7 @@ from erario.schemas import TABLES
 from erario.sources.tables import table_path
 
 MANIFEST_DIR = "_versions"
+CHANGES_DIR = "_changes"
 DATA_DIR = "rows"
 PARTITION_COLUMN = "id_tempo"
 
@@ -51,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_folder = seed_folder.rstrip("/") if seed_folder else None
+        self._change = ""
 
     # ------------------------------------------------------------------ read
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -90,6 +97,18 @@ class Warehouse:
         return self._latest_version(name) or 0
 
     # ----------------------------------------------------------------- write
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish what the block writes to several tables, each once, in one
+        step at its end. Until then, and if the block fails, readers (the
+        block's own included) see the tables as they were."""
+        self._change = uuid.uuid4().hex[:12]
+        try:
+            yield
+            self._write_text(f"{self.root}/{CHANGES_DIR}/{self._change}", "")
+        finally:
+            self._change = ""
+
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None, meta: dict | None = None) -> DataFrame:
         """Publish ``df`` as the whole new version of a table."""
         parts = self._write_data(name, df, partition_by)
@@ -157,7 +176,9 @@ class Warehouse:
             for part in unsplit:
                 frame = self._read_part(part, schema)
                 old = frame if old is None else old.unionByName(frame)
-            untouched = old.where(~F.coalesce(F.col(PARTITION_COLUMN).isin(list(affected)), F.lit(False)))
+            value = F.col(PARTITION_COLUMN)
+            touched = F.when(value.isNull(), F.lit(None in affected)).otherwise(value.isin([v for v in affected if v is not None]))
+            untouched = old.where(~touched)
             kept += self._write_data(name, untouched, PARTITION_COLUMN)
         new_parts = self._write_data(name, df, PARTITION_COLUMN)
         self._publish(name, kept + new_parts, meta)
@@ -192,7 +213,7 @@ class Warehouse:
         """Make a new version visible: write its manifest under a temporary
         name, then rename it into place (one atomic step on HDFS)."""
         before = self.version(name)
-        version = before + 1
+        version = max(self._versions(name), default=0) + 1
         merged = {**self.meta(name), **(meta or {})}
         beside = self._manifest(name, before).get("sidecars", {}) if before else {}
         for label, path in (sidecars or {}).items():
@@ -200,7 +221,7 @@ class Warehouse:
         body = json.dumps(
             {"parts": [{"path": p.path, "base": p.base} for p in parts], "meta": merged, "sidecars": beside}
         )
-        final = self._manifest_path(name, version)
+        final = f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}{self._change}.json"
         tmp = f"{self.root}/{name}/{MANIFEST_DIR}/.v{version:08d}-{uuid.uuid4().hex[:8]}.tmp"
         self._write_text(tmp, body)
         jfinal, fs = self._fs_path(final)
@@ -219,18 +240,19 @@ class Warehouse:
         return reader.parquet(*[p.path for p in parts]).select(*[f.name for f in schema.fields])
 
     def _manifest_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}.json"
+        return f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}{self._versions(name)[version]}.json"
 
-    def _latest_version(self, name: str) -> int | None:
+    def _versions(self, name: str) -> dict[int, str]:
+        """Every version written, and the change it belongs to, if any."""
         jpath, fs = self._fs_path(f"{self.root}/{name}/{MANIFEST_DIR}")
-        if not fs.exists(jpath):
-            return None
-        versions = []
-        for status in fs.listStatus(jpath):
-            file_name = status.getPath().getName()
-            if file_name.startswith("v") and file_name.endswith(".json"):
-                versions.append(int(file_name[1:-5]))
-        return max(versions) if versions else None
+        files = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        return {int(f[1:9]): f[9:-5] for f in files if f.startswith("v") and f.endswith(".json")}
+
+    def _latest_version(self, name: str) -> int | None:
+        for version, change in sorted(self._versions(name).items(), reverse=True):
+            if not change or self._exists(f"{self.root}/{CHANGES_DIR}/{change}"):
+                return version
+        return None
 
     def _write_text(self, path: str, text: str) -> None:
         jpath, fs = self._fs_path(path)

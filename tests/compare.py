@@ -10,6 +10,7 @@ import pandas as pd
 
 PROJECT_TABLES = (
     "entes", "requisicoes", "rreo_itens", "dim_municipio", "dim_tempo", "dim_contas", "fato_fiscal", "indicadores",
+    "marcadores_contas",
 )
 
 
