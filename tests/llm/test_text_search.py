@@ -99,3 +99,10 @@ def test_empty_tables(spark):
 def test_groups_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70)], "a long, b long")
     assert dict(connected_groups(links).collect()) == {i: 1 for i in range(1, 41)} | {50: 50, 60: 50}
+
+
+def test_groups_with_a_busy_centre(spark):
+    star = [(i, 700) for i in range(100, 900)] + [(899, 1000), (1000, 1001)]
+    links = spark.createDataFrame(star + [(2000 + i, 2001 + i) for i in range(0, 900, 2)], "a long, b long")
+    want = {i: 100 for i in [*range(100, 900), 1000, 1001]} | {2000 + i: 2000 + i // 2 * 2 for i in range(900)}
+    assert dict(connected_groups(links).collect()) == want
