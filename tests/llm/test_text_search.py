@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from conftest import ODD_TEXTS
 
+from erario.llm import graphs
 from erario.llm.decontamination import contained_items
 from erario.llm.graphs import connected_groups
 from erario.llm.near_duplicates import near_duplicates, runs_for
@@ -106,3 +107,20 @@ def test_groups_with_a_busy_centre(spark):
     links = spark.createDataFrame(star + [(2000 + i, 2001 + i) for i in range(0, 900, 2)], "a long, b long")
     want = {i: 100 for i in [*range(100, 900), 1000, 1001]} | {2000 + i: 2000 + i // 2 * 2 for i in range(900)}
     assert dict(connected_groups(links).collect()) == want
+
+
+def test_groups_of_random_links(spark):
+    random = np.random.default_rng(3)
+    pairs = np.concatenate([random.integers(0, 6000, (2500, 2)), np.stack([np.arange(7000, 7300), random.permutation(np.arange(7000, 7300))], axis=1)])
+    root = graphs.roots(7300, *pairs.T)
+    linked = {int(i) for pair in pairs if pair[0] != pair[1] for i in pair}
+    links = spark.createDataFrame(pairs.tolist(), "a long, b long").repartition(7)
+    assert dict(connected_groups(links).collect()) == {i: int(root[i]) for i in linked}
+
+
+def test_links_of_one_id_stay_in_one_block(monkeypatch):
+    monkeypatch.setattr(graphs, "BLOCK_LINKS", 4)
+    a, b = [5, 6, 6, 6, 6, 6, 9, 9], [1, 1, 2, 3, 4, 5, 7, 8]
+    batches = [pa.RecordBatch.from_pydict({"a": a[i : i + 2], "b": b[i : i + 2]}) for i in range(0, 8, 2)]
+    found = [tuple(row.values()) for batch in graphs._shortened(iter(batches)) for row in batch.to_pylist()]
+    assert found == [(5, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 1), (8, 7), (9, 7)]
