@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LONGEST_GRAM = 3
+#: Texts whose n-grams are counted together, which bounds a task's memory.
+TEXTS_AT_ONCE = 100
 _SPACE = 32
 _CODE_BITS = np.int64(21)
 
@@ -89,8 +90,9 @@ def learn_profiles(labelled: DataFrame, sample_per_language: int = 2000, size: i
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                keys, counts = grams(" ".join(texts))
-                yield pd.DataFrame({"lang": lang, "gram": keys, "n": counts})
+                for start in range(0, len(texts), TEXTS_AT_ONCE):
+                    keys, counts = grams(" ".join(texts.iloc[start : start + TEXTS_AT_ONCE]))
+                    yield pd.DataFrame({"lang": lang, "gram": keys, "n": counts})
 
     totals = chosen.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
