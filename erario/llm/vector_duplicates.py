@@ -7,7 +7,9 @@ adjacency lists of all shards are united. Every vector then searches the
 shards within reach: greedily from the shard's medoid, and expanding on
 through everything near the wanted range. Similarities are computed in double
 precision, so no link is below the threshold; recall is audited against brute
-force for a sample of queries, and the reach is widened until it suffices.
+force for sampled vectors that have links, and the reach is widened until it
+suffices. Where too few linked vectors are known to tell, every shard that can
+hold a link is searched.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ CLUSTER_ROWS, SHARD_ROWS, MOST_CLUSTERS, FIT_ROWS = 2_000, 4_000, 1_024, 20_000
 #: Candidates and neighbours of a node, and how much closer a kept neighbour must be to drop a candidate.
 CANDIDATES, NEIGHBOURS, PRUNE = 32, 16, 1.2
 BEAM, SLACK, QUERY_BLOCK = 8, 0.1, 256
-AUDIT_QUERIES = 500
+#: Vectors compared with all others at a time and at most, and how many linked ones are enough to judge a search.
+AUDIT_BLOCK, MOST_ASKED, LEAST_LINKED = 4_000, 200_000, 300
 
 _VECTOR = "id long, content binary, unit array<double>"
 _SEEDED = 5
@@ -177,23 +180,51 @@ def _search(threshold: float):
     return search
 
 
-def _recall(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of sampled queries that ``links`` (``id, links``) holds."""
-    asked = vectors.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id").orderBy(F.xxhash64("id")).limit(AUDIT_QUERIES).toPandas()
-    if not len(asked):
-        return 1.0
-    queries = np.stack(asked["unit"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(queries), np.int64)
-        for batch in batches:
-            if len(batch):
-                total += (queries @ _matrix(batch["unit"]).T >= threshold) @ batch["copies"].to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["query", "n"])
+def _linked_sample(vectors: DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Ids and link counts of sampled vectors that have links, and whether they suffice to judge a search.
 
-    true = vectors.select("unit", "copies").mapInArrow(count, "query long, n long").groupBy("query").agg(F.sum("n").alias("n")).toPandas()
-    wanted = true.sort_values("query")["n"].to_numpy() - asked["copies"].to_numpy()
-    return float(np.minimum(asked["links"], wanted).sum() / wanted.sum()) if wanted.sum() else 1.0
+    Blocks of vectors are compared with all others until enough linked ones
+    are known. Those of one large group say little about the rest, so a
+    vector's evidence is weighed by the inverse of its links.
+    """
+    ordered, last, asked, ids, links = vectors.withColumn("place", F.xxhash64("id")), -(1 << 63), 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    while asked < MOST_ASKED:
+        block = ordered.where(F.col("place") > last).orderBy("place").limit(AUDIT_BLOCK).toArrow()
+        if not len(block):
+            return ids, links, True
+        queries = _matrix(block["unit"])
+
+        def count(batches: Iterator[pa.RecordBatch], queries: np.ndarray = queries) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(queries), np.int64)
+            for batch in batches:
+                if len(batch):
+                    units, copies = _matrix(batch["unit"]), batch["copies"].to_numpy()
+                    for start in range(0, len(queries), QUERY_BLOCK):
+                        total[start : start + QUERY_BLOCK] += (queries[start : start + QUERY_BLOCK] @ units.T >= threshold) @ copies
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["query", "n"])
+
+        true = vectors.select("unit", "copies").mapInArrow(count, "query long, n long").groupBy("query").agg(F.sum("n").alias("n")).toArrow()
+        wanted = true.sort_by("query")["n"].to_numpy() - block["copies"].to_numpy()
+        ids, links = np.append(ids, block["id"].to_numpy()[wanted > 0]), np.append(links, wanted[wanted > 0])
+        if len(links) and (1 / links).sum() ** 2 / (1 / links**2).sum() >= LEAST_LINKED:
+            return ids, links, True
+        last, asked = block["place"][-1].as_py(), asked + len(block)
+    return ids, links, False
+
+
+def _recall(links: DataFrame, ids: np.ndarray, wanted: np.ndarray) -> float:
+    """Mean share of their ``wanted`` links that vectors have in ``links`` (``id, links``).
+
+    The lower of two means: over vectors, and with each weighed by the inverse
+    of its links, so that neither large groups nor single links are lost.
+    """
+    if not len(ids):
+        return 1.0
+    sample = links.sparkSession.createDataFrame(pa.table({"id": ids, "wanted": wanted}))
+    found = sample.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").select("wanted", F.coalesce("links", F.lit(0)).alias("links")).toArrow()
+    wanted = found["wanted"].to_numpy()
+    share = np.minimum(found["links"].to_numpy() / wanted, 1)
+    return float(min(share.mean(), np.average(share, weights=1 / wanted)))
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99) -> DataFrame:
@@ -224,7 +255,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
         whole = np.ones(len(centers), np.int64)
         sizes = plain.mapInArrow(_routes(centers, whole, 0.0), schema).where("home").groupBy("shard").count().toPandas()
         whole[sizes["shard"]] = -(-sizes["count"] // SHARD_ROWS)
-        reach, attempt = 0.05, 0
+        # The home of a linked vector is never further than this beyond the nearest centre.
+        full = 2 * float(np.arccos(np.clip(threshold, -1, 1))) + 1e-6
+        asked, wanted, enough = _linked_sample(plain, threshold)
+        reach, attempt = min(0.05, full) if enough else full, 0
         while True:
             plain.mapInArrow(_routes(centers, whole, reach), schema).write.parquet(f"{folder}/routed-{attempt}")
             routed = spark.read.schema(schema).parquet(f"{folder}/routed-{attempt}")
@@ -234,9 +268,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
                 f"{folder}/links-{attempt}"
             )
             links = spark.read.schema("id long, links long, nearest long").parquet(f"{folder}/links-{attempt}")
-            if reach > 3.2 or _recall(plain, links, threshold) >= recall:
+            if reach >= full or _recall(links, asked, wanted) >= recall:
                 break
-            reach, attempt = reach * 3, attempt + 1
+            reach, attempt = min(reach * 3, full), attempt + 1
         groups = connected_groups(links.select(F.col("id").alias("a"), F.col("nearest").alias("b"))).select(F.col("id").alias("first"), "group")
         classes = classes.join(links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links")), "first", "left").join(groups, "first", "left")
     else:

@@ -12,7 +12,7 @@ from conftest import ODD_TEXTS
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from erario.llm import chat, language, packing, quality
+from erario.llm import chat, language, packing, quality, vector_duplicates
 from erario.llm.personal_data import masked, personal_data
 from erario.llm.secret_scan import find_in, secret_spans
 from erario.llm.vector_duplicates import near_duplicate_vectors
@@ -133,3 +133,21 @@ def test_vectors_against_brute_force(spark):
     assert [got[i]["n_links"] for i in range(len(rows))] == [*links.tolist(), 0, 0, 0, 0]
     assert got[60]["component_id"] == 0 and got[len(rows) - 1]["component_id"] == len(rows) - 1
     assert near_duplicate_vectors(spark.createDataFrame([], "id long, vector array<double>")).count() == 0
+
+
+def test_links_between_clusters_are_found_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CLUSTER_ROWS", 100)
+    source = np.random.default_rng(2)
+
+    def unit(points):
+        return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+    single = unit(source.normal(size=(2400, 64)))
+    partners = unit(single[:300] + 0.45 * unit(source.normal(size=(300, 64))))
+    group = unit(single[-1] + 0.1 * unit(source.normal(size=(1300, 64))))
+    points = np.concatenate([single, partners, group])
+    links = (points @ points.T >= 0.9).sum(axis=1) - 1
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "id long, vector array<double>")
+    got = {r["id"]: r["n_links"] for r in near_duplicate_vectors(rows).collect()}
+    paired = [i for i in range(len(points)) if 0 < links[i] < 100]
+    assert len(paired) > 400 and np.mean([got[i] == links[i] for i in paired]) >= 0.99
