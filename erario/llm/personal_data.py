@@ -1,9 +1,9 @@
 """Find personal data in texts, and learn from it where more is written.
 
 Emails, IP addresses, card and phone numbers are recognised by their form and
-checked (ranges, digit counts, check digits). They seed a bootstrap: the two
-words before an entity are a lexical pattern, and patterns and the things they
-introduce form a graph. Scores go back and forth in it: a pattern is as good
+checked (ranges, digit counts, check digits). They seed a bootstrap: the word
+and the two words before an entity are lexical patterns, and patterns and the
+things they introduce form a graph. Scores go back and forth in it: a pattern is as good
 as the instances it introduces, an instance as good as the patterns that do.
 Patterns that end with a high score mark identifiers whose form alone says
 nothing (``id`` spans).
@@ -50,11 +50,12 @@ def _matches(text: Column, kind: str) -> Column:
         end = start + F.length(step["value"])
         span = F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"),
-            F.right(step["gap"], F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.right(F.concat(found["tail"], step["gap"]), F.lit(_CONTEXT_CHARS)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
+        tail = F.right(F.concat(found["tail"], step["gap"], step["value"]), F.lit(_CONTEXT_CHARS))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(found["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), F.array().cast(_SPANS).alias("spans"))
     spans = F.aggregate(steps, start, add, lambda found: found["spans"])
     return F.when(text.rlike(_HINTS[kind]), spans).otherwise(F.array().cast(_SPANS))
 
@@ -79,20 +80,23 @@ def formal_spans(text: Column) -> Column:
     return F.concat(*(_spans(text, kind) for kind in FORMAL_KINDS))
 
 
-def _pattern(before: Column) -> Column:
-    """The last two words before an entity, in lower case; empty if there are fewer."""
-    return F.lower(F.regexp_extract(before, r"(?<!\S)\S{1,25}\s{1,3}\S{1,25}\s{0,3}$", 0))
+def _patterns(before: Column) -> Column:
+    """The last word and the last two words before an entity, in lower case; empty where there are fewer."""
+    words = (r"(?<!\S)\S{1,25}\s{0,3}$", r"(?<!\S)\S{1,25}\s{1,3}\S{1,25}\s{0,3}$")
+    return F.array(*(F.struct(F.lit(n).alias("words"), F.lower(F.regexp_extract(before, p, 0)).alias("pattern")) for n, p in enumerate(words, 1)))
 
 
 def _trusted_patterns(contexts: DataFrame, least: float, support: int, rounds: int) -> DataFrame:
-    """Patterns scored over ``contexts`` (``pattern, instance, seed``), each pair once.
+    """Patterns scored over ``contexts`` (``words, pattern, instance, seed``), each pair once.
 
-    A pattern needs ``support`` different seeds and a final score of ``least``.
+    Patterns of one and of two words tell of the same occurrences, so the
+    stronger evidence of the two counts. A pattern needs ``support`` different seeds and a final score of ``least``.
     """
     patterns = contexts.groupBy("pattern").agg(F.avg(F.col("seed").cast("double")).alias("score"), F.sum(F.col("seed").cast("int")).alias("seeds"))
     patterns = patterns.where(F.col("seeds") >= support)
     for _ in range(rounds):
-        doubt = F.sum(F.log1p(-F.least(F.coalesce("score", F.lit(0.0)), F.lit(0.999))))
+        each = F.log1p(-F.least(F.coalesce("score", F.lit(0.0)), F.lit(0.999)))
+        doubt = F.least(*(F.sum(F.when(F.col("words") == n, each).otherwise(0.0)) for n in (1, 2)))
         instances = contexts.join(patterns.select("pattern", "score"), "pattern", "left").groupBy("instance").agg(
             F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("belief")
         )
@@ -122,9 +126,9 @@ def personal_data(documents: DataFrame, least: float = 0.9, support: int = 5, ro
     read = spark.read.schema(read.schema).parquet(folder)
 
     spans = read.select("row", F.explode(F.concat("formal", "others")).alias("span")).select(
-        "row", "span.kind", "span.start", "span.end", F.xxhash64("span.value").alias("instance"), _pattern(F.col("span.before")).alias("pattern")
+        "row", "span.kind", "span.start", "span.end", F.xxhash64("span.value").alias("instance"), F.inline(_patterns(F.col("span.before")))
     ).where("pattern != ''")
-    contexts = spans.groupBy("pattern", "instance").agg(F.max(F.col("kind") != "id").alias("seed"))
+    contexts = spans.groupBy("words", "pattern", "instance").agg(F.max(F.col("kind") != "id").alias("seed"))
     trusted = _trusted_patterns(contexts, least, support, rounds)
     learned = (
         spans.where("kind = 'id'").join(trusted, "pattern")

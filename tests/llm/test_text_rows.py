@@ -130,6 +130,15 @@ def test_vectors_against_brute_force(spark):
     odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16]
     rows = [(i, p) for i, p in enumerate(points.tolist() + odd)]
     got = {r["id"]: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "id long, vector array<double>")).collect()}
+def test_one_word_teaches_identifiers_too(spark):
+    # Numbers and people are made up for this test.
+    labels = [f"{word} ssn: user{i}@mail.example" for i, word in enumerate(["his", "her", "our", "my", "their", "no", "any", "one"])]
+    texts = [*labels, "the ssn: 123-45-6789", "ssn: 123-45-6780", "in 2024 ssn: 884421", "paid 884422"]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), least=0.8).collect()
+    spans = {r["id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found}
+    assert [spans[i] for i in range(8, 12)] == [[("id", 9, 20)], [("id", 5, 16)], [("id", 13, 19)], []]
+
+
     assert [got[i]["n_links"] for i in range(len(rows))] == [*links.tolist(), 0, 0, 0, 0]
     assert got[60]["component_id"] == 0 and got[len(rows) - 1]["component_id"] == len(rows) - 1
     assert near_duplicate_vectors(spark.createDataFrame([], "id long, vector array<double>")).count() == 0
