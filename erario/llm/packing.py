@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from erario.session import new_run_dir
 
 END_OF_TEXT = 2
+#: Texts that are one token wherever they stand.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces packed by one task at first, partitions that meet in the next round, bins each hands on.
 FIRST_ROUND, FAN_IN, HANDED_ON = 50_000, 8, 2_000
 
@@ -37,7 +39,7 @@ _BINS = f"filled int, done boolean, pieces array<{_PIECE}>"
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """A byte-level BPE encoding from the content of a file of ranked tokens."""
     tokens = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranked", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in tokens}, special_tokens={})
+    return tiktoken.Encoding("ranked", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in tokens}, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
@@ -56,7 +58,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, wi
         for batch in batches:
             rows, pieces = [], []
             for number, text in enumerate(batch["text"]):
-                ids = array.array("I", encoder.encode_ordinary(text.as_py() or ""))
+                ids = array.array("I", encoder.encode(text.as_py() or "", allowed_special="all"))
                 ids.append(END_OF_TEXT)
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]

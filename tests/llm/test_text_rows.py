@@ -91,7 +91,6 @@ def test_packing(spark, prose):
     documents = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     pieces = packing.token_pieces(documents, f"{folder}/byte_bpe_50k.tiktoken", with_ids=True)
     reader = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    reader.encode_special_tokens = True
     want = {i: reader.encode(t or "", add_special_tokens=False).ids + [packing.END_OF_TEXT] for i, t in enumerate(texts)}
     got = {}
     for r in sorted(pieces.collect()):
