@@ -27,9 +27,10 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END")
-#: Base64 of a DER sequence begins with M, that of an OpenSSH key with its name.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{39,}+={0,2}")
+#: In JSON and source strings, line breaks and slashes are written with backslashes.
+_PEM = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\++[nr/])++)-----END")
+#: Base64 of a DER sequence begins with M, that of an OpenSSH key with its name. An escaped line break may precede it.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/](?<!\\[nr]))(?:M|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{39,}+={0,2}")
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{78,}+")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.[A-Za-z0-9_-]*+")
 
@@ -37,7 +38,7 @@ _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
 def _decoded(text: str, url_safe: bool = False) -> bytes:
-    text = re.sub(r"[\s=]", "", text)
+    text = re.sub(r"\\+[nr]|[\s=\\]", "", text)
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), b"-_" if url_safe else None, validate=True)
     except binascii.Error:

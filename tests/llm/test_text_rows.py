@@ -42,6 +42,16 @@ def test_keys_are_reported_only_if_their_structure_parses():
     assert kinds(f"see {head[:-3]}xyz.e30.c2ln") == []
 
 
+def test_keys_in_strings_with_escaped_line_breaks():
+    key = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, bytes(range(100)))))
+    body = base64.encodebytes(key).decode()
+    pem = f"-----BEGIN PRIVATE KEY-----\n{body}-----END PRIVATE KEY-----\n"
+    for text in (pem, json.dumps({"private_key": pem}), json.dumps(json.dumps({"k": pem})), json.dumps(pem.replace("\n", "\r\n")).replace("/", "\\/")):
+        assert kinds(text) == ["key"]
+    assert kinds(json.dumps("\n" + body.replace("\n", ""))) == ["key"]
+    assert kinds(json.dumps(pem.replace(body[:8], "AAAAAAAA"))) == []
+
+
 def test_odd_texts_have_no_secrets(spark):
     rows = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string")
     assert rows.where(F.size(secret_spans(F.col("text"))) > 0).count() == 0
@@ -120,15 +130,6 @@ def test_personal_data_and_what_it_teaches(spark):
     assert spark.range(1).select(masked(F.lit("é 1234"), cover)).first()[0] == "é <ID>4"
 
 
-def test_vectors_against_brute_force(spark):
-    source = np.random.default_rng(1)
-    base = source.normal(size=(60, 16))
-    points = np.concatenate([base, base[:20] + 0.05 * source.normal(size=(20, 16)), 2 * base[:3], base[5] + 0.02 * source.normal(size=(40, 16))])
-    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
-    odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16]
-    rows = [(i, p) for i, p in enumerate(points.tolist() + odd)]
-    got = {r["id"]: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "id long, vector array<double>")).collect()}
 def test_one_word_teaches_identifiers_too(spark):
     # Numbers and people are made up for this test.
     labels = [f"{word} ssn: user{i}@mail.example" for i, word in enumerate(["his", "her", "our", "my", "their", "no", "any", "one"])]
@@ -138,6 +139,15 @@ def test_one_word_teaches_identifiers_too(spark):
     assert [spans[i] for i in range(8, 12)] == [[("id", 9, 20)], [("id", 5, 16)], [("id", 13, 19)], []]
 
 
+def test_vectors_against_brute_force(spark):
+    source = np.random.default_rng(1)
+    base = source.normal(size=(60, 16))
+    points = np.concatenate([base, base[:20] + 0.05 * source.normal(size=(20, 16)), 2 * base[:3], base[5] + 0.02 * source.normal(size=(40, 16))])
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16]
+    rows = [(i, p) for i, p in enumerate(points.tolist() + odd)]
+    got = {r["id"]: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "id long, vector array<double>")).collect()}
     assert [got[i]["n_links"] for i in range(len(rows))] == [*links.tolist(), 0, 0, 0, 0]
     assert got[60]["component_id"] == 0 and got[len(rows) - 1]["component_id"] == len(rows) - 1
     assert near_duplicate_vectors(spark.createDataFrame([], "id long, vector array<double>")).count() == 0
