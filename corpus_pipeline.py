@@ -9,8 +9,9 @@ Parquet under ``spark.checkpoint.dir`` before the next one reads it:
 4. personal data is replaced by its kind;
 5. the texts are tokenised and packed into sequences.
 
-Stages decide on each row alike wherever it occurs: repeated rows share their
-fate, null and empty texts have no language and go in the first stage (later
+Repeated rows are near duplicates, so one of them stays, whether or not they
+have an id. The other stages decide on each row alike wherever it occurs. Null
+and empty texts have no language and go in the first stage (later
 stages leave them as they are), and empty tables give empty results. Columns
 other than those of ``documents`` are not passed on.
 """
@@ -44,9 +45,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, and documents without an id."""
-    copies = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text")).where("id != class_id")
-    return docs.select(*COLUMNS).join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of each near-duplicate class, the one with the smallest id; ids may be null or repeated."""
+    folder = new_run_dir(spark, "rows")
+    # Written once, as the row numbers could differ if they were computed again.
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/numbered")
+    rows = spark.read.parquet(f"{folder}/numbered")
+    linked = near_duplicates(rows.select(F.col("row").alias("id"), "text")).where("n_links > 0").select(F.col("id").alias("row"), "class_id")
+    linked.join(rows.select("row", "doc_id"), "row").write.parquet(f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
+    kept = linked.groupBy("class_id").agg(first.alias("first")).select("first.row")
+    return rows.join(linked.select("row").join(kept, "row", "left_anti"), "row", "left_anti").select(*COLUMNS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ def test_every_stage_takes_effect(spark, prose, scratch):
     texts = [" ".join(prose(80, i)) for i in range(10)]
     texts += [texts[3], f"{texts[4]} {item}" + " ".join(prose(200, 50)), " ".join(prose(50, 60)) + " write to a@b.example"] + ODD_TEXTS
     rows = [(i, t, "x" if i < 10 else None, None, None, "clash") for i, t in enumerate(texts)] + [(None, texts[0], "x", "s", 1, "clash")]
+    rows += [rows[5], *[(None, " ".join(prose(80, 70)), None, None, None, "clash")] * 2]
     _write(spark, scratch, rows, [(1, item), (2, None)])
     docs, sizes = spark.read.parquet(f"{scratch}/documents.parquet"), []
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
@@ -28,6 +29,7 @@ def test_every_stage_takes_effect(spark, prose, scratch):
         sizes.append(docs.count())
     ids = {r["doc_id"] for r in docs.select("doc_id").collect()}
     assert set(range(10)) | {12, None} <= ids and not ids & {10, 11, 13, 14, 15}
+    assert docs.where("doc_id is null").count() == docs.where("doc_id = 5").count() == 1
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3]
     assert docs.where("doc_id = 12").first()["text"].endswith("write to <EMAIL>")
     packed = corpus_pipeline.run(spark, scratch)
