@@ -6,6 +6,8 @@ holds. Items are partitioned by size, and each partition keeps as many of an
 item's smallest shingle hashes (its MinHash sketch) as the threshold allows to
 be missing there, and one more: a document that contains the item must then
 hold one of them. Such candidates are verified on all shingles of the item.
+Shorter items are one shingle of their own length, which a document has to
+hold as it stands. In scripts without spaces every character is a word.
 
 Every document is read where it lies; nothing is shuffled. Items go to the
 tasks in blocks of a fixed number of shingles, however many there are.
@@ -22,22 +24,36 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.text_arrays import PUNCTUATION, blocks
+from erario.llm.text_arrays import PUNCTUATION, Block, blocks
 
 SHINGLE_WORDS = 5
 BLOCK_SHINGLES = 2_000_000
 
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
-def _shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First text, hashes and bounds of each block; case and punctuation do not count."""
-    for block in blocks(pc.utf8_lower(pc.fill_null(texts, "")), PUNCTUATION):
-        yield block.first, *block.shingles(SHINGLE_WORDS)
+
+def _word_blocks(texts: pa.Array) -> Iterator[Block]:
+    """The texts as words; case and punctuation do not count."""
+    return blocks(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), _UNSPACED, r" \1 "), PUNCTUATION)
+
+
+def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``size`` words, and where each text's begin."""
+    at, hashes = block.windows(size)
+    return hashes, np.searchsorted(at, block.bounds)
 
 
 def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.unique(h[b[i] : b[i + 1]]).view(np.int64) for _, h, b in _shingles(batch["text"]) for i in range(len(b) - 1)]
-        yield pa.RecordBatch.from_arrays([batch["item"], pa.array(sets, pa.list_(pa.int64()))], ["item", "shingles"])
+        sizes, sets = [], []
+        for block in _word_blocks(batch["text"]):
+            found = [_shingles(block, size) for size in range(1, SHINGLE_WORDS + 1)]
+            for i, words in enumerate(np.minimum(np.diff(block.bounds), SHINGLE_WORDS).tolist()):
+                hashes, bounds = found[max(words, 1) - 1]
+                sizes.append(words)
+                sets.append(np.unique(hashes[bounds[i] : bounds[i + 1]]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch["item"], pa.array(sizes, pa.int32()), pa.array(sets, pa.list_(pa.int64()))], ["item", "words", "shingles"])
 
 
 def _sketch_size(shingles: int, threshold: float) -> int:
@@ -46,7 +62,8 @@ def _sketch_size(shingles: int, threshold: float) -> int:
     return min(shingles, int(upper * (1 - threshold) + 1e-9) + 1)
 
 
-def _search(items: list[tuple[int, np.ndarray]], threshold: float):
+def _search(items: list[tuple[int, np.ndarray]], words: int, threshold: float):
+    """Find ``items``, whose shingles have ``words`` words each."""
     sketches = [np.sort(s)[: _sketch_size(len(s), threshold)] for _, s in items]
     owner = np.repeat(np.arange(len(items)), [len(s) for s in sketches])
     sketch = np.concatenate(sketches)
@@ -56,7 +73,8 @@ def _search(items: list[tuple[int, np.ndarray]], threshold: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for first, hashes, bounds in _shingles(batch["text"]):
+            for block in _word_blocks(batch["text"]):
+                hashes, bounds = _shingles(block, words)
                 low = np.searchsorted(sketch, hashes)
                 hit = np.flatnonzero(sketch[np.minimum(low, len(sketch) - 1)] == hashes)
                 text = np.searchsorted(bounds, hit, side="right") - 1
@@ -68,7 +86,7 @@ def _search(items: list[tuple[int, np.ndarray]], threshold: float):
                         item, wanted = items[k]
                         share = float((own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted).mean())
                         if share >= threshold - 1e-12:
-                            found.append((int(first + i), item, share))
+                            found.append((int(block.first + i), item, share))
             rows, which, shares = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(rows, pa.int64())), pa.array(which, pa.int64()), pa.array(shares, pa.float64())], ["id", "item", "containment"]
@@ -83,11 +101,11 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, threshold: float
     ``documents`` has the columns ``id`` and ``text``, ``benchmark`` ``item``
     and ``text``. Returns ``id, item, containment``, the share of the item's
     shingles found in the document, for shares of ``threshold`` or more. Items
-    of fewer than five words are too common to point at a benchmark and are
-    left out, as are null texts. Repeated rows are each reported.
+    of fewer than five words are found where they stand word for word, however
+    common they are. Null texts and items without words are left out. Repeated
+    rows are each reported.
     """
-    long_enough = benchmark.where(F.size(F.split(F.trim("text"), r"\s+")) >= SHINGLE_WORDS)
-    items = long_enough.select(F.col("item").cast("long"), "text").mapInArrow(_item_shingles, "item long, shingles array<long>").where("size(shingles) > 0")
+    items = benchmark.select(F.col("item").cast("long"), "text").mapInArrow(_item_shingles, "item long, words int, shingles array<long>").where("size(shingles) > 0")
     total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
     n_blocks = -(-total // BLOCK_SHINGLES)
     texts = documents.select("id", "text").where("text is not null")
@@ -95,6 +113,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, threshold: float
     found = []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item", "shingles"), F.lit(n_blocks)) == number).collect()
-        if block:
-            found.append(texts.mapInArrow(_search([(r["item"], np.array(r["shingles"], np.int64).view(np.uint64)) for r in block], threshold), schema))
+        for words in sorted({r["words"] for r in block}):
+            sets = [(r["item"], np.array(r["shingles"], np.int64).view(np.uint64)) for r in block if r["words"] == words]
+            found.append(texts.mapInArrow(_search(sets, words, threshold), schema))
     return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], schema)

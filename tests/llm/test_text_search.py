@@ -91,6 +91,13 @@ def test_contained_items(spark, prose, texts):
     assert sorted({(r["id"], r["item"], round(r["containment"], 3)) for r in found.collect()}) == [(1, 7, 1.0), (2, 7, round(23 / 26, 3))]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "5 + 7 = 12 ."), (2, "水的沸点是多少？"), (3, "x=f(y)"), (4, "+ - * / ="), (5, "Blue whale")]
+    documents = [(1, "we know 5+7 = 12, say"), (2, "5 7 13 12"), (3, "请问水的沸点是多少？谢谢"), (4, "let x = f(y);"), (5, "a blue, whale"), (6, "whale blue"), (7, "x f")]
+    found = contained_items(spark.createDataFrame(documents, "id long, text string"), spark.createDataFrame(items, "item long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0), (5, 5, 1.0)]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "id long, text string")
     assert near_duplicates(documents).count() == passages_removed(documents).count() == 0
