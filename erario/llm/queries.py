@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from erario.llm import chat, language, packing, personal_data, quality, secret_scan
 from erario.llm.decontamination import contained_items
+from erario.llm.language_model import scored_texts
 from erario.llm.near_duplicates import near_duplicates
+from erario.llm.phrases import collocations
 from erario.llm.repeated_passages import passages_removed, text_key
 from erario.llm.spans import count_of, listed
 from erario.llm.vector_duplicates import near_duplicate_vectors
@@ -138,3 +140,16 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = near_duplicate_vectors(vectors).withColumnRenamed("id", "vec_id")
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document, by a model learned from nine of ten folds."""
+    documents = _table(spark, tables_dir, "documents")
+    scored = scored_texts(documents.select(F.col("doc_id").alias("id"), "text", (_fold(10) != 0).alias("trains"))).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together most; documents without a language are ``und``."""
+    texts = _table(spark, tables_dir, "documents").select("text", F.coalesce("lang", F.lit("und")).alias("label"))
+    return collocations(texts).withColumnRenamed("label", "lang")
