@@ -2,10 +2,10 @@
 
 Texts are packed into blocks of about ``BLOCK_BYTES``. A block sends the hash of
 each different n-gram once, with its count; hashes are cut into slices of equal
-width, and one task adds up a slice. What comes back to a block are only the
-n-grams that other blocks have as well, since it knows the rest itself. So no
-table of the corpus's n-grams is broadcast, and a frequent n-gram is one entry
-per block.
+width, and one task adds up a slice. Back come the counts alone, in the order of
+the block's own hashes, and 0 for an n-gram that no other block has. So no table
+of the corpus's n-grams is broadcast, and a frequent n-gram is one entry per
+block.
 
 Hashes have 64 bits. The lowest one is free for the caller.
 """
@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from erario.session import new_run_dir
 BLOCK_BYTES = 8 << 20
 
 _BLOCK = "block long, label string, part int, rows long, texts binary"
-_COUNTS = "block long, hashes array<long>, counts array<long>"
+_COUNTS = "block long, first long, counts array<long>"
 
 
 def _packed(table: pa.Table) -> bytes:
@@ -40,6 +41,13 @@ def unpacked(texts: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(texts.as_buffer()).read_all()
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about a sixteenth of a block."""
+    for batch in batches:
+        rows = max(1, len(batch) * (BLOCK_BYTES // 16) // max(batch.nbytes, 1))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def text_blocks(texts: DataFrame) -> DataFrame:
     """Pack ``texts`` (``id, text, label, part``) into blocks that share ``label`` and ``part``, written once."""
 
@@ -52,7 +60,7 @@ def text_blocks(texts: DataFrame) -> DataFrame:
             table = pa.Table.from_batches(held.pop(key)[0])
             return pa.RecordBatch.from_pylist([{"block": number, "label": key[0], "part": key[1], "rows": len(table), "texts": _packed(table)}], schema)
 
-        for batch in batches:
+        for batch in _small(batches):
             keys = list(zip(batch["label"].to_pylist(), batch["part"].to_pylist()))
             places: dict[tuple, list[int]] = {}
             for row, key in enumerate(keys):
@@ -75,49 +83,63 @@ def text_blocks(texts: DataFrame) -> DataFrame:
     return texts.sparkSession.read.schema(_BLOCK).parquet(folder)
 
 
+def _shortened(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as differences, byte by byte, so that the leading zeros of all differences lie together."""
+    return zstandard.compress(np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _restored(shortened: pa.Scalar) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(shortened.as_buffer()), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
 
-def shared_counts(blocks: DataFrame, ngrams: Callable[[pa.Table, str | None], np.ndarray], parts: int = 1) -> DataFrame:
+def shared_counts(blocks: DataFrame, ngrams: Callable[[pa.Table, str], np.ndarray], parts: int = 1) -> DataFrame:
     """Corpus-wide counts of the n-grams that several blocks have.
 
     ``ngrams`` gives the hash of every n-gram occurrence of a block's texts and
-    label. Returns rows of ``block, hashes, counts``, several for each block:
-    ``counts`` has one entry for every hash and each ``part`` below ``parts``
-    of the corpus (all of part 0 first). Rows without a block are about even
-    hashes only: ``hashes`` has the number of different ones that these parts
-    have together, ``counts`` their occurrences by part.
+    label. Returns rows of ``block, first, counts``, several for each block:
+    ``counts`` begin with the hash ``first`` and have one entry for each hash
+    and each ``part`` below ``parts`` of the corpus (all of part 0 first). Rows
+    without a block are about even hashes only: ``first`` is the number of
+    different ones that these parts have together, ``counts`` are their
+    occurrences by part.
     """
-    bits = max(1, int(blocks.count()).bit_length() - 1)
+    bits = max(1, int(blocks.count()).bit_length())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 found, n = np.unique(ngrams(unpacked(batch["texts"][row]), batch["label"][row].as_py()), return_counts=True)
-                bounds = np.append(np.searchsorted(found, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(found))
-                block, part = (pa.array(np.full(1 << bits, batch[c][row].as_py())) for c in ("block", "part"))
-                yield pa.RecordBatch.from_arrays([pa.array(range(1 << bits)), block, part, _lists(found, bounds), _lists(n, bounds)], ["slice", "block", "part", "hashes", "n"])
+                edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+                bounds = np.append(np.searchsorted(found, edges), len(found))
+                slices = np.flatnonzero(np.diff(bounds))
+                hashes = [_shortened(found[bounds[i] : bounds[i + 1]]) for i in slices]
+                block, part = (pa.array(np.full(len(slices), batch[c][row].as_py())) for c in ("block", "part"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(slices), block, part, pa.array(hashes, pa.binary()), _lists(n, np.append(bounds[slices], len(found)))], ["slice", "block", "part", "hashes", "n"]
+                )
 
     def add(rows: pa.Table) -> pa.Table:
-        sizes = rows["hashes"].combine_chunks().value_lengths().to_numpy()
-        hashes, n = (rows[c].combine_chunks().flatten().to_numpy() for c in ("hashes", "n"))
-        found, place, blocks_with = np.unique(hashes, return_inverse=True, return_counts=True)
-        part = np.repeat(rows["part"].to_numpy(), sizes)
-        totals = [np.bincount(place, n * (part == p), len(found)).astype(np.int64) for p in range(parts)]
-        told = blocks_with[place] > 1
-        owner = np.repeat(np.arange(len(sizes)), sizes)[told]
-        bounds = np.searchsorted(owner, np.arange(len(sizes) + 1))
-        counts = [np.concatenate([t[place[told][a:b]] for t in totals]) for a, b in zip(bounds, bounds[1:])]
-        even = [t[found & 1 == 0] for t in totals]
+        hashes = [_restored(h) for h in rows["hashes"]]
+        bounds = np.cumsum([0, *map(len, hashes)])
+        found, place, blocks_with = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        n, part = rows["n"].combine_chunks().flatten().to_numpy(), np.repeat(rows["part"].to_numpy(), np.diff(bounds))
+        totals = np.stack([np.bincount(place, n * (part == p), len(found)).astype(np.int64) for p in range(parts)])
+        even = totals[:, found & np.uint64(1) == 0]
+        told = (totals * (blocks_with > 1))[:, place]
+        counts = [told[:, a:b].ravel() for a, b in zip(bounds, bounds[1:])]
         return pa.table({
             "block": pa.array([*rows["block"].to_pylist(), None], pa.int64()),
-            "hashes": _lists(np.append(hashes[told], (sum(even) > 0).sum()), np.append(bounds, len(owner) + 1)),
-            "counts": _lists(np.concatenate([*counts, [t.sum() for t in even]]).astype(np.int64), np.append(bounds, len(owner) + 1) * parts),
+            "first": pa.array(np.array([*(h[0] for h in hashes), (even.sum(0) > 0).sum()], np.uint64).view(np.int64)),
+            "counts": _lists(np.concatenate([*counts, even.sum(1)]), np.append(bounds, bounds[-1] + 1) * parts),
         })
 
     folder = new_run_dir(blocks.sparkSession, "counts")
-    sent = blocks.mapInArrow(send, "slice long, block long, part long, hashes array<long>, n array<long>").where("size(hashes) > 0")
+    sent = blocks.mapInArrow(send, "slice long, block long, part long, hashes binary, n array<long>")
     sent.groupBy("slice").applyInArrow(add, _COUNTS).write.parquet(folder)
     return blocks.sparkSession.read.schema(_COUNTS).parquet(folder)
 
@@ -131,9 +153,11 @@ def for_each_block(blocks: DataFrame, told: DataFrame, function: Callable[[pa.Ta
 def known_counts(found: np.ndarray, own: np.ndarray, part: int, told: pa.Table, parts: int = 1) -> np.ndarray:
     """Corpus-wide counts, one row a part, of a block's different n-grams (``found``, sorted; ``own``: their counts in the block)."""
     counts = np.zeros((parts, len(found)), np.int64)
+    for first, n in zip(told["first"].to_numpy().view(np.uint64), told["counts"]):
+        n = n.values.to_numpy().reshape(parts, -1)
+        place = int(np.searchsorted(found, first))
+        counts[:, place : place + n.shape[1]] = n
     if part < parts:
-        counts[part] = own
-    for hashes, n in zip(told["hashes"], told["counts"]):
-        if len(hashes):
-            counts[:, np.searchsorted(found, hashes.values.to_numpy().view(np.uint64))] = n.values.to_numpy().reshape(parts, -1)
+        # What this block alone has was not told.
+        counts[part] = np.maximum(counts[part], own)
     return counts

@@ -112,24 +112,33 @@ class PhraseTrie:
         for trie in (self.below or {}).values():
             yield from trie.phrases()
 
-    def largest(self) -> PhraseTrie:
-        """Take out the largest subtree, or everything if nothing has burst."""
+    def spilled(self) -> list[PhraseTrie]:
+        """Take out the largest subtrees, half of all phrases; everything if nothing has burst."""
         if not self.below:
             whole = PhraseTrie(self.depth)
             whole.held, self.held, self.size = self.held, Counter(), 0
-            return whole
-        taken = self.below.pop(max(self.below, key=lambda first: self.below[first].size))
-        self.size -= taken.size
+            return [whole]
+        taken, half = [], self.size // 2
+        for first in sorted(self.below, key=lambda first: -self.below[first].size):
+            if self.size <= half:
+                break
+            taken.append(self.below.pop(first))
+            self.size -= taken[-1].size
         return taken
 
 
-def _run(label: str, trie: PhraseTrie, names: list[bytes]) -> pa.RecordBatch:
-    """All phrases of a subtree and their beginnings, sorted, with how often each occurs."""
+def _run(label: str, tries: list[PhraseTrie], names: list[bytes]) -> pa.RecordBatch:
+    """All phrases of some subtrees and their beginnings, sorted, with how often each occurs."""
     counts: Counter = Counter()
-    for phrase, n in trie.phrases():
-        words = [names[i] for i in phrase[: phrase.index(0) if 0 in phrase else LONGEST]]
-        for size in range(1, len(words) + 1):
-            counts[b" ".join(words[:size])] += n
+    for trie in tries:
+        for phrase, n in trie.phrases():
+            words = names[phrase[0]]
+            counts[words] += n
+            for word in phrase[1:]:
+                if not word:
+                    break
+                words += b" " + names[word]
+                counts[words] += n
     order = sorted(counts)
     return pa.RecordBatch.from_arrays(
         [pa.array([label] * len(order), pa.string()), pa.array(order, pa.binary()).cast(pa.string()), pa.array([counts[p] for p in order], pa.int64())], ["label", "phrase", "n"]
@@ -146,20 +155,20 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for word in set(words) - ids.keys():
                 ids[word] = len(names)
                 names.append(word)
-            row = [*map(ids.__getitem__, words), *[0] * (LONGEST - 1)]
-            found = Counter(zip(*(row[k:] for k in range(LONGEST))))
-            whole: Counter = Counter()
-            for phrase, n in found.items():
-                if phrase[0]:
-                    whole[phrase[: phrase.index(0)] + (0,) * (LONGEST - phrase.index(0)) if 0 in phrase else phrase] += n
-            tries.setdefault(label, PhraseTrie()).add(whole)
+            row = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+            windows = [row]
+            for k in range(1, LONGEST):
+                # A phrase ends where its chain does; 0 stands for no word.
+                windows.append(np.where(windows[-1] > 0, np.append(row[k:], np.zeros(min(k, len(row)), np.int64)), 0))
+            found = Counter(zip(*(w[row > 0].tolist() for w in windows)))
+            tries.setdefault(label, PhraseTrie()).add(found)
             while sum(t.size for t in tries.values()) > HELD:
                 fullest = max(tries, key=lambda x: tries[x].size)
-                yield _run(fullest, tries[fullest].largest(), names)
+                yield _run(fullest, tries[fullest].spilled(), names)
             if len(names) > HELD:
-                yield from (_run(label, trie, names) for label, trie in tries.items())
+                yield from (_run(label, [trie], names) for label, trie in tries.items())
                 tries, ids, names = {}, {_STOP: 0}, [_STOP]
-    yield from (_run(label, trie, names) for label, trie in tries.items())
+    yield from (_run(label, [trie], names) for label, trie in tries.items())
 
 
 def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:

@@ -30,7 +30,7 @@ from erario.session import new_run_dir
 
 LARGEST_BLOCK = 4_096
 _AT_ONCE = 2_048
-_WORDS_HELD = 200_000
+_WORDS_HELD = 100_000
 _TEXT_HELD = 1 << 20
 
 _NOT_LETTER = re.compile("[^A-Za-zÀ-ÿ]")
@@ -229,7 +229,8 @@ def spelling_variants(words: DataFrame, least: int = 2, ratio: int = 10) -> Data
     if ratio < 2:
         raise ValueError("a form must be more frequent than its variant")
     spark, folder = words.sparkSession, new_run_dir(words.sparkSession, "forms")
-    words = words.where(F.col("n") >= least)
+    words.where(F.col("n") >= least).select("word", "n").write.parquet(f"{folder}/words")
+    words = spark.read.schema("word string, n long").parquet(f"{folder}/words")
     best = F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = -F.col("best.minus_n") >= ratio * F.col("n")
