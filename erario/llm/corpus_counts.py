@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from erario.session import new_run_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _BLOCK = "block long, label string, part int, rows long, texts binary"
-_COUNTS = "block long, first long, counts array<long>"
+_COUNTS = "block long, first long, counts binary, totals array<long>"
 
 
 def _packed(table: pa.Table) -> bytes:
@@ -83,18 +83,14 @@ def text_blocks(texts: DataFrame) -> DataFrame:
     return texts.sparkSession.read.schema(_BLOCK).parquet(folder)
 
 
-def _shortened(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as differences, byte by byte, so that the leading zeros of all differences lie together."""
-    return zstandard.compress(np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _shortened(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte, so that their leading zeros lie together."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _restored(shortened: pa.Scalar) -> np.ndarray:
-    steps = np.frombuffer(zstandard.decompress(shortened.as_buffer()), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
-
-
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
+    columns = np.frombuffer(zstandard.decompress(shortened.as_buffer()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns.T).view(np.uint64).ravel()
 
 
 def shared_counts(blocks: DataFrame, ngrams: Callable[[pa.Table, str], np.ndarray], parts: int = 1) -> DataFrame:
@@ -103,10 +99,10 @@ def shared_counts(blocks: DataFrame, ngrams: Callable[[pa.Table, str], np.ndarra
     ``ngrams`` gives the hash of every n-gram occurrence of a block's texts and
     label. Returns rows of ``block, first, counts``, several for each block:
     ``counts`` begin with the hash ``first`` and have one entry for each hash
-    and each ``part`` below ``parts`` of the corpus (all of part 0 first). Rows
-    without a block are about even hashes only: ``first`` is the number of
-    different ones that these parts have together, ``counts`` are their
-    occurrences by part.
+    and each ``part`` below ``parts`` of the corpus (all of part 0 first), for
+    ``known_counts`` to read. Rows without a block have ``totals`` instead: how
+    many different even hashes these parts have together, and their occurrences
+    in each part.
     """
     bits = max(1, int(blocks.count()).bit_length())
 
@@ -117,36 +113,38 @@ def shared_counts(blocks: DataFrame, ngrams: Callable[[pa.Table, str], np.ndarra
                 edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
                 bounds = np.append(np.searchsorted(found, edges), len(found))
                 slices = np.flatnonzero(np.diff(bounds))
-                hashes = [_shortened(found[bounds[i] : bounds[i + 1]]) for i in slices]
+                hashes = [_shortened(np.diff(found[bounds[i] : bounds[i + 1]], prepend=np.uint64(0))) for i in slices]
+                counts = [_shortened(n[bounds[i] : bounds[i + 1]]) for i in slices]
                 block, part = (pa.array(np.full(len(slices), batch[c][row].as_py())) for c in ("block", "part"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slices), block, part, pa.array(hashes, pa.binary()), _lists(n, np.append(bounds[slices], len(found)))], ["slice", "block", "part", "hashes", "n"]
+                    [pa.array(slices), block, part, pa.array(hashes, pa.binary()), pa.array(counts, pa.binary())], ["slice", "block", "part", "hashes", "n"]
                 )
 
     def add(rows: pa.Table) -> pa.Table:
-        hashes = [_restored(h) for h in rows["hashes"]]
+        hashes = [np.cumsum(_restored(h), dtype=np.uint64) for h in rows["hashes"]]
         bounds = np.cumsum([0, *map(len, hashes)])
         found, place, blocks_with = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        n, part = rows["n"].combine_chunks().flatten().to_numpy(), np.repeat(rows["part"].to_numpy(), np.diff(bounds))
+        n, part = np.concatenate([_restored(n) for n in rows["n"]]), np.repeat(rows["part"].to_numpy(), np.diff(bounds))
         totals = np.stack([np.bincount(place, n * (part == p), len(found)).astype(np.int64) for p in range(parts)])
         even = totals[:, found & np.uint64(1) == 0]
         told = (totals * (blocks_with > 1))[:, place]
-        counts = [told[:, a:b].ravel() for a, b in zip(bounds, bounds[1:])]
+        counts = [_shortened(told[:, a:b].ravel()) for a, b in zip(bounds, bounds[1:])]
         return pa.table({
             "block": pa.array([*rows["block"].to_pylist(), None], pa.int64()),
-            "first": pa.array(np.array([*(h[0] for h in hashes), (even.sum(0) > 0).sum()], np.uint64).view(np.int64)),
-            "counts": _lists(np.concatenate([*counts, even.sum(1)]), np.append(bounds, bounds[-1] + 1) * parts),
+            "first": pa.array([*(h[0].astype(np.int64) for h in hashes), None], pa.int64()),
+            "counts": pa.array([*counts, None], pa.binary()),
+            "totals": pa.array([*[None] * len(hashes), [(even.sum(0) > 0).sum(), *even.sum(1)]], pa.list_(pa.int64())),
         })
 
     folder = new_run_dir(blocks.sparkSession, "counts")
-    sent = blocks.mapInArrow(send, "slice long, block long, part long, hashes binary, n array<long>")
+    sent = blocks.mapInArrow(send, "slice long, block long, part long, hashes binary, n binary")
     sent.groupBy("slice").applyInArrow(add, _COUNTS).write.parquet(folder)
     return blocks.sparkSession.read.schema(_COUNTS).parquet(folder)
 
 
 def for_each_block(blocks: DataFrame, told: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to every block and what ``shared_counts`` told it."""
-    told = told.join(blocks.select("block"), "block", "left_semi")
+    told = told.select("block", "first", "counts").join(blocks.select("block"), "block", "left_semi")
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(function, schema)
 
 
@@ -154,7 +152,7 @@ def known_counts(found: np.ndarray, own: np.ndarray, part: int, told: pa.Table,
     """Corpus-wide counts, one row a part, of a block's different n-grams (``found``, sorted; ``own``: their counts in the block)."""
     counts = np.zeros((parts, len(found)), np.int64)
     for first, n in zip(told["first"].to_numpy().view(np.uint64), told["counts"]):
-        n = n.values.to_numpy().reshape(parts, -1)
+        n = _restored(n).astype(np.int64).reshape(parts, -1)
         place = int(np.searchsorted(found, first))
         counts[:, place : place + n.shape[1]] = n
     if part < parts:

@@ -100,8 +100,8 @@ def scored_texts(documents: DataFrame) -> DataFrame:
     part = F.when(~F.coalesce("trains", F.lit(False)), SCORED).when(held_out, HELD_OUT).otherwise(COUNTED)
     packed = text_blocks(documents.select(F.col("id").cast("long"), "text", F.lit("").alias("label"), part.alias("part")))
     told = shared_counts(packed, _ngrams, parts=2)
-    totals = told.where("block is null").select(F.col("first").alias("known"), *(F.col("counts")[p].alias(f"part{p}") for p in (COUNTED, HELD_OUT)))
-    known, *tokens = (n or 0 for n in totals.agg(*(F.sum(c) for c in totals.columns)).first())
+    totals = told.where("block is null").select(*(F.sum(F.col("totals")[k]) for k in range(3))).first()
+    known, *tokens = (n or 0 for n in totals)
     # Every text begins after an end, so the first word's context occurs once a text.
     rows = packed.agg(*(F.sum(F.when(F.col("part") == p, F.col("rows"))) for p in (COUNTED, HELD_OUT))).first()
     texts, total, even = [n or 0 for n in rows], sum(tokens), 1 / (known + 1)
