@@ -180,7 +180,9 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     packed = text_blocks(texts.select(F.lit(None).cast("long").alias("id"), "text", "label", F.lit(0).alias("part")))
     for_each_block(packed, shared_counts(packed, _ngrams), _chains(least), "label string, words long, chains binary").write.parquet(f"{folder}/chains")
     chains = spark.read.schema("label string, words long, chains binary").parquet(f"{folder}/chains")
-    runs = chains.mapInArrow(_counted, "label string, phrase string, n long")
+    # A task takes the chains of a few blocks, as it gets them all at once.
+    dealt = chains.repartition(-(-chains.count() // 16) or 1, F.xxhash64("chains"))
+    runs = dealt.mapInArrow(_counted, "label string, phrase string, n long")
     runs.groupBy("label", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases")
     return spark.read.schema("label string, phrase string, n long").parquet(f"{folder}/phrases"), chains.groupBy("label").agg(F.sum("words").alias("n"))
 
