@@ -95,17 +95,17 @@ def _search(items: list[tuple[int, np.ndarray]], words: int, threshold: float):
     return find
 
 
-def contained_items(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def contained_items(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
     """Pairs of a document and a benchmark item it contains.
 
     ``documents`` has the columns ``id`` and ``text``, ``benchmark`` ``item``
     and ``text``. Returns ``id, item, containment``, the share of the item's
     shingles found in the document, for shares of ``threshold`` or more. Items
     of fewer than five words are found where they stand word for word, however
-    common they are. Null texts and items without words are left out. Repeated
+    common they are; raise ``least_words`` to leave the shortest out. Null texts and items without words are left out. Repeated
     rows are each reported.
     """
-    items = benchmark.select(F.col("item").cast("long"), "text").mapInArrow(_item_shingles, "item long, words int, shingles array<long>").where("size(shingles) > 0")
+    items = benchmark.select(F.col("item").cast("long"), "text").mapInArrow(_item_shingles, "item long, words int, shingles array<long>").where("size(shingles) > 0").where(F.col("words") >= least_words)
     total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
     n_blocks = -(-total // BLOCK_SHINGLES)
     texts = documents.select("id", "text").where("text is not null")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import array
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,6 +33,9 @@ FIRST_ROUND, FAN_IN, HANDED_ON = 50_000, 8, 2_000
 #: How the vocabulary's texts are split before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Blanks in numbers that the split above cannot step back over.
+_LONG_BLANKS = re.compile("[\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 _PIECE = "struct<id:long,piece:int,start:long,length:int,ids_crc32:long,offset:int>"
 _BINS = f"filled int, done boolean, pieces array<{_PIECE}>"
 
@@ -42,6 +46,22 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranked", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in tokens}, special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> array.array:
+    """The ids of a text.
+
+    Blanks before a word are one piece but for the last of them, so long runs of
+    blanks are encoded apart from what surrounds them.
+    """
+    ids, start = array.array("I"), 0
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.extend(encoder.encode(text[start : run.start()], allowed_special="all"))
+        ids.extend(encoder._encode_single_piece(text[run.start() : end]))
+        start = end
+    ids.extend(encoder.encode(text[start:], allowed_special="all"))
+    return ids
+
+
 def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
     """Tokenise ``documents`` (``id`` long, ``text``) and cut them to ``capacity``.
 
@@ -58,7 +78,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, wi
         for batch in batches:
             rows, pieces = [], []
             for number, text in enumerate(batch["text"]):
-                ids = array.array("I", encoder.encode(text.as_py() or "", allowed_special="all"))
+                ids = token_ids(encoder, text.as_py() or "")
                 ids.append(END_OF_TEXT)
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]

@@ -5,8 +5,10 @@ checked (ranges, digit counts, check digits). They seed a bootstrap: the word
 and the two words before an entity are lexical patterns, and patterns and the
 things they introduce form a graph. Scores go back and forth in it: a pattern is as good
 as the instances it introduces, an instance as good as the patterns that do.
-Patterns that end with a high score mark identifiers whose form alone says
-nothing (``id`` spans).
+What counts is how much of a pattern's occurrences in the whole corpus
+introduces such things, so common words that also stand before numbers never
+become patterns. Patterns that end with a high score mark identifiers whose form
+alone says nothing (``id`` spans).
 
 Everything is built from DataFrame functions and runs inside the JVM.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.joins import bounded_broadcast
 from erario.session import new_run_dir
 
 FORMAL_KINDS = ("email", "ip", "card", "phone")
@@ -80,29 +83,43 @@ def formal_spans(text: Column) -> Column:
     return F.concat(*(_spans(text, kind) for kind in FORMAL_KINDS))
 
 
+def _spaced(text: Column) -> Column:
+    """Lower case, with a blank after every label sign that something follows."""
+    return F.lower(F.regexp_replace(text, r"(?<=[:=#])(?=\S)", " "))
+
+
 def _patterns(before: Column) -> Column:
-    """The last word and the last two words before an entity, in lower case; empty where there are fewer."""
-    words = (r"(?<!\S)\S{1,25}\s{0,3}$", r"(?<!\S)\S{1,25}\s{1,3}\S{1,25}\s{0,3}$")
-    return F.array(*(F.struct(F.lit(n).alias("words"), F.lower(F.regexp_extract(before, p, 0)).alias("pattern")) for n, p in enumerate(words, 1)))
+    """The last word and the last two words before an entity; empty where there are fewer or the entity continues a word."""
+    before = _spaced(before)
+    one = F.regexp_extract(before, r"(?<!\S)(\S{1,25})(?:\s+|(?<=[:=#]))$", 1)
+    two = F.regexp_extract(before, r"(?<!\S)(\S{1,25}\s+\S{1,25})(?:\s+|(?<=[:=#]))$", 1)
+    return F.array(*(F.struct(F.lit(n).alias("words"), F.regexp_replace(p, r"\s+", " ").alias("pattern")) for n, p in ((1, one), (2, two))))
+
+
+def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of ``patterns`` occurs in all ``texts``, whatever follows."""
+    words = F.split(_spaced(F.col("text")), r"\s+")
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    found = texts.where("text is not null").select(words.alias("words")).select(F.explode(F.concat("words", pairs)).alias("pattern"))
+    return found.join(bounded_broadcast(patterns), "pattern").groupBy("pattern").agg(F.count("*").alias("total"))
 
 
-def _trusted_patterns(contexts: DataFrame, least: float, support: int, rounds: int) -> DataFrame:
-    """Patterns scored over ``contexts`` (``words, pattern, instance, seed``), each pair once.
+def _trusted_patterns(contexts: DataFrame, least: float, rounds: int) -> DataFrame:
+    """Patterns scored over ``contexts`` (``words, pattern, total, instance, n, seed``), each pair once.
 
     Patterns of one and of two words tell of the same occurrences, so the
-    stronger evidence of the two counts. A pattern needs ``support`` different seeds and a final score of ``least``.
+    stronger evidence of the two counts. A pattern needs a final score of ``least``.
     """
-    patterns = contexts.groupBy("pattern").agg(F.avg(F.col("seed").cast("double")).alias("score"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-    patterns = patterns.where(F.col("seeds") >= support)
+
+    def scored(belief: Column) -> Column:
+        return (F.sum(F.col("n") * belief) / F.greatest(F.max("total"), F.sum("n"))).alias("score")
+
+    patterns = contexts.groupBy("pattern").agg(scored(F.col("seed").cast("double")))
     for _ in range(rounds):
-        each = F.log1p(-F.least(F.coalesce("score", F.lit(0.0)), F.lit(0.999)))
+        each = F.log1p(-F.least("score", F.lit(0.999)))
         doubt = F.least(*(F.sum(F.when(F.col("words") == n, each).otherwise(0.0)) for n in (1, 2)))
-        instances = contexts.join(patterns.select("pattern", "score"), "pattern", "left").groupBy("instance").agg(
-            F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("belief")
-        )
-        patterns = contexts.join(instances, "instance").groupBy("pattern").agg(
-            F.avg("belief").alias("score"), F.sum(F.col("seed").cast("int")).alias("seeds")
-        ).where(F.col("seeds") >= support)
+        instances = contexts.join(patterns, "pattern").groupBy("instance").agg(F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("belief"))
+        patterns = contexts.join(instances, "instance").groupBy("pattern").agg(scored(F.col("belief")))
     return patterns.where(F.col("score") >= least).select("pattern")
 
 
@@ -122,14 +139,20 @@ def personal_data(documents: DataFrame, least: float = 0.9, support: int = 5, ro
     text = F.coalesce("text", F.lit(""))
     read = documents.select("id", row_key(F.col("id"), F.col("text")).alias("row"), formal_spans(text).alias("formal"), _spans(text, "id").alias("others"))
     apart = F.filter("others", lambda o: ~F.exists("formal", lambda s: (s["start"] < o["end"]) & (s["end"] > o["start"])))
-    read.withColumn("others", apart).write.parquet(folder)
-    read = spark.read.schema(read.schema).parquet(folder)
+    read.withColumn("others", apart).write.parquet(f"{folder}/spans")
+    read = spark.read.schema(read.schema).parquet(f"{folder}/spans")
 
     spans = read.select("row", F.explode(F.concat("formal", "others")).alias("span")).select(
         "row", "span.kind", "span.start", "span.end", F.xxhash64("span.value").alias("instance"), F.inline(_patterns(F.col("span.before")))
     ).where("pattern != ''")
-    contexts = spans.groupBy("words", "pattern", "instance").agg(F.max(F.col("kind") != "id").alias("seed"))
-    trusted = _trusted_patterns(contexts, least, support, rounds)
+    seeded = spans.where("kind != 'id'").groupBy("pattern").agg(F.count_distinct("instance").alias("seeds")).where(F.col("seeds") >= support)
+    seeded.select("pattern").write.parquet(f"{folder}/seeded")
+    seeded = spark.read.schema("pattern string").parquet(f"{folder}/seeded")
+    contexts = spans.join(_occurrences(documents, seeded), "pattern").groupBy("words", "pattern", "total", "instance").agg(
+        F.count("*").alias("n"), F.max(F.col("kind") != "id").alias("seed")
+    )
+    contexts.write.parquet(f"{folder}/contexts")
+    trusted = _trusted_patterns(spark.read.schema(contexts.schema).parquet(f"{folder}/contexts"), least, rounds)
     learned = (
         spans.where("kind = 'id'").join(trusted, "pattern")
         .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("learned"))

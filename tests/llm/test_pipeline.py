@@ -20,7 +20,7 @@ def test_every_stage_takes_effect(spark, prose, scratch):
     texts += [texts[3], f"{texts[4]} {item}" + " ".join(prose(200, 50)), " ".join(prose(50, 60)) + " write to a@b.example"] + ODD_TEXTS
     rows = [(i, t, "x" if i < 10 else None, None, None, "clash") for i, t in enumerate(texts)] + [(None, texts[0], "x", "s", 1, "clash")]
     rows += [rows[5], *[(None, " ".join(prose(80, 70)), None, None, None, "clash")] * 2]
-    _write(spark, scratch, rows, [(1, item), (2, None)])
+    _write(spark, scratch, rows, [(1, item), (2, None), (3, texts[0].split()[0])])
     docs, sizes = spark.read.parquet(f"{scratch}/documents.parquet"), []
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
         stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")

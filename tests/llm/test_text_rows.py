@@ -139,6 +139,24 @@ def test_one_word_teaches_identifiers_too(spark):
     assert [spans[i] for i in range(8, 12)] == [[("id", 9, 20)], [("id", 5, 16)], [("id", 13, 19)], []]
 
 
+def test_common_words_before_numbers_teach_nothing(spark):
+    # Numbers and people are made up for this test.
+    texts = [f"the +1 555 010 {1000 + i} of 10.0.0.{i}" for i in range(20)] + ["the end of the year, the rest of the sum " * 5] * 20
+    texts += [f"ssn: user{i}@mail.example" for i in range(9)] + ["the 4111111111111112 of 4111111111111113 ssn:884421", "x (884422"]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
+    learned = {r["id"]: [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == "id"] for r in found}
+    assert {i: spans for i, spans in learned.items() if spans} == {49: [(45, 51)]}
+
+
+def test_long_runs_of_one_character_have_the_ids_of_the_tokenizer():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        encoder = packing.encoding(file.read())
+    reader = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000 + "x", " " * 1_000_000, "a" * 1_000_000, "\u3000\t" * 20_000 + " <|endoftext|>" + "\n" * 20_000]:
+        assert packing.token_ids(encoder, text).tolist() == reader.encode(text, add_special_tokens=False).ids
+
+
 def test_vectors_against_brute_force(spark):
     source = np.random.default_rng(1)
     base = source.normal(size=(60, 16))
