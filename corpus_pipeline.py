@@ -5,7 +5,8 @@ Parquet under ``spark.checkpoint.dir`` before the next one reads it:
 
 1. documents in no known language go, the others get their language;
 2. one document of each group of near duplicates stays;
-3. documents that contain benchmark items go;
+3. documents that contain benchmark items of five words or more go (shorter ones
+   occur in ordinary texts too);
 4. personal data is replaced by its kind;
 5. the texts are tokenised and packed into sequences.
 
@@ -35,6 +36,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: Texts less near than this to every learned language are in none of them.
 LEAST_NEARNESS = 0.1
 
+#: Benchmark items of fewer words say nothing about where a document comes from.
+LEAST_ITEM_WORDS = 5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in a language that the labelled ones teach, and set ``lang`` to it."""
@@ -59,10 +63,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the ``benchmark`` table."""
+    """Drop documents that contain an item of the ``benchmark`` table that has ``LEAST_ITEM_WORDS``."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark")).select(F.col("item_id").alias("item"), "text")
     keyed = docs.select(*COLUMNS, row_key(F.col("doc_id"), F.col("text")).alias("row"))
-    found = contained_items(keyed.select(F.col("row").alias("id"), "text"), benchmark)
+    found = contained_items(keyed.select(F.col("row").alias("id"), "text"), benchmark, least_words=LEAST_ITEM_WORDS)
     return keyed.join(found.select(F.col("id").alias("row")), "row", "left_anti").select(*COLUMNS)
 
 
