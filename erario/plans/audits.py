@@ -87,7 +87,7 @@ def delete_municipalities_into(wh: Warehouse, ids: DataFrame) -> DataFrame:
     facts = marked("fato_fiscal").where("gone is null").drop("gone")
     left = facts.join(bounded_broadcast(periods), F.col("id_tempo").eqNullSafe(F.col("period")), "left_semi")
     with wh.together():
-        for name in ("dim_municipio", "indicadores", "fato_indicadores"):
+        for name in ("dim_municipio", "indicadores", "fato_indicadores", "indicadores_escolares"):
             if wh.parts(name):
                 wh.replace(name, marked(name).where("gone is null").drop("gone"))
         wh.replace_partitions("fato_fiscal", left, periods.withColumnRenamed("period", "id_tempo"))

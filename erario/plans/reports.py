@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.budget import FIXED_PARENT_CODES, PARENT_CODES
+from erario.operators import cube
 from erario.operators import reports as R
 from erario.operators.joins import bounded_broadcast
 from erario.sources.tables import TableFolder
@@ -119,3 +120,15 @@ def total_vs_detail_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagged_spend_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.flagged_spend_by_city(_view(spark, tables_dir), TableFolder(spark, tables_dir)("dim_contas"))
+
+
+def spending_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education spending for every combination of state, size class, year and account, subtotals included."""
+    t = TableFolder(spark, tables_dir)
+    return cube.spending_cube(t("fato_fiscal"), t("dim_municipio"), t("dim_contas"))
+
+
+def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education amounts per inhabitant far from those of municipalities of the same size."""
+    t = TableFolder(spark, tables_dir)
+    return cube.unusual_amounts(t("fato_fiscal"), t("dim_municipio"))

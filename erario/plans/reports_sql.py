@@ -222,3 +222,35 @@ SELECT id_ibge,
   CAST(coalesce(sum(valor) FILTER (WHERE coalesce(is_base_receita_25, false)), 0) AS DECIMAL(38,2)) AS base_receita_25
 FROM r GROUP BY id_ibge
 """
+
+_LATEST_DETAIL = f"""
+WITH {facts_view()},
+rows_of_year AS (
+  SELECT *, id_tempo // 100 AS ano, max(id_tempo) OVER (PARTITION BY id_ibge, id_tempo // 100) AS latest
+  FROM d WHERE detail AND id_tempo IS NOT NULL
+)"""
+
+SPENDING_CUBE_SQL = f"""
+{_LATEST_DETAIL}
+SELECT uf, porte_municipio, CAST(ano AS INTEGER) AS ano, nome_conta AS conta,
+       grouping(uf) = 1 AS all_uf, grouping(porte_municipio) = 1 AS all_porte, grouping(ano) = 1 AS all_ano, grouping(nome_conta) = 1 AS all_conta,
+       CAST(sum(valor) AS DECIMAL(38,2)) AS spend, count(DISTINCT id_ibge) AS municipalities
+FROM rows_of_year WHERE id_tempo = latest
+GROUP BY CUBE (uf, porte_municipio, ano, nome_conta)
+"""
+
+UNUSUAL_AMOUNTS_SQL = f"""
+{_LATEST_DETAIL},
+amounts AS (
+  SELECT id_ibge, CAST(ano AS INTEGER) AS ano, cod_conta, porte_municipio, CAST(sum(valor) AS DECIMAL(38,2)) AS amount,
+         CAST(sum(valor) AS DOUBLE) / populacao AS per_inhabitant
+  FROM rows_of_year WHERE id_tempo = latest AND populacao > 0 AND porte_municipio IS NOT NULL
+  GROUP BY id_ibge, ano, cod_conta, porte_municipio, populacao
+),
+middle AS (
+  SELECT *, median(per_inhabitant) OVER w AS median, count(*) OVER w AS n FROM amounts WINDOW w AS (PARTITION BY ano, cod_conta, porte_municipio)
+),
+apart AS (SELECT *, median(abs(per_inhabitant - median)) OVER (PARTITION BY ano, cod_conta, porte_municipio) AS spread FROM middle WHERE n >= 5)
+SELECT id_ibge, ano, cod_conta, amount, per_inhabitant, median, (per_inhabitant - median) / spread AS score
+FROM apart WHERE spread > 0 AND abs(per_inhabitant - median) > 5 * spread
+"""

@@ -72,6 +72,12 @@ FATO_INDICADORES = _struct(
     ("familias_cadastro_unico", _I), ("total_servidores_ativos", _I),
 )
 
+# School indicators as the published sheets give them.
+INDICADORES_ESCOLARES = _struct(
+    ("id_ibge", _L), ("ano", _I), ("total_matriculas_rede_municipal", _L), ("nota_ideb_anos_iniciais", _D),
+    ("nota_ideb_anos_finais", _D), ("taxa_aprovacao_media", _D), ("nivel_socioeconomico_inse", _D),
+)
+
 # Per-request load monitor rows.
 LOAD_FUNNEL = _struct(
     ("request_id", _L), ("id_ibge", _L), ("ano", _I), ("periodo", _I), ("http_status", _I), ("received", _L),
@@ -90,6 +96,7 @@ TABLES: dict[str, T.StructType] = {
     "fato_fiscal": FATO_FISCAL,
     "indicadores": INDICADORES,
     "fato_indicadores": FATO_INDICADORES,
+    "indicadores_escolares": INDICADORES_ESCOLARES,
     "fato_auditoria": FATO_AUDITORIA,
     "load_funnel": LOAD_FUNNEL,
     "spend_totals": SPEND_TOTALS,
