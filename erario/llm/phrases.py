@@ -28,7 +28,7 @@ from erario.session import new_run_dir
 
 LONGEST = 4
 #: Phrases a container takes before it bursts, and a trie before it spills.
-BURST, HELD = 20_000, 200_000
+BURST, HELD = 10_000, 100_000
 
 _PAIR = np.uint64(0x14057B7EF767814F)
 _PIECE_ENDS = np.zeros(256, bool)
@@ -65,10 +65,10 @@ def _chains(least: int):
         texts, label = unpacked(block["texts"][0]), block["label"][0].as_py()
         found, own = np.unique(_ngrams(texts, label), return_counts=True)
         often = np.append(found[known_counts(found, own, 0, told)[0] >= least], np.uint64(2**64 - 1))
-        n_words, chains = 0, []
+        n_words, chains = [], []
         for part in _words(texts):
             words, pairs = _hashes(part, label)
-            n_words += len(words)
+            n_words.append(len(words))
             frequent, linked = (often[np.searchsorted(often, x)] == x for x in (words, pairs))
             linked &= frequent & np.append(frequent[1:], np.zeros(min(1, len(words)), bool))
             starts = part.starts[frequent & ~np.append(np.zeros(min(1, len(words)), bool), linked[:-1])]
@@ -79,7 +79,7 @@ def _chains(least: int):
             data = part.data.copy()
             data[ends] = _STOP[0]
             chains.append(data[np.cumsum(edges[:-1], dtype=np.int8) > 0].tobytes())
-        return pa.table({"label": block["label"], "words": pa.array([n_words], pa.int64()), "chains": pa.array([b"".join(chains)], pa.binary())})
+        return pa.table({"label": pa.array([label] * len(chains), pa.string()), "words": pa.array(n_words, pa.int64()), "chains": pa.array(chains, pa.binary())})
 
     return find
 
@@ -180,8 +180,8 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     packed = text_blocks(texts.select(F.lit(None).cast("long").alias("id"), "text", "label", F.lit(0).alias("part")))
     for_each_block(packed, shared_counts(packed, _ngrams), _chains(least), "label string, words long, chains binary").write.parquet(f"{folder}/chains")
     chains = spark.read.schema("label string, words long, chains binary").parquet(f"{folder}/chains")
-    # A task takes the chains of a few blocks, as it gets them all at once.
-    dealt = chains.repartition(-(-chains.count() // 16) or 1, F.xxhash64("chains"))
+    # A task takes the chains of a few megabytes of text, as it gets them all at once.
+    dealt = chains.repartition(-(-chains.count() // 128) or 1, F.xxhash64("chains"))
     runs = dealt.mapInArrow(_counted, "label string, phrase string, n long")
     runs.groupBy("label", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases")
     return spark.read.schema("label string, phrase string, n long").parquet(f"{folder}/phrases"), chains.groupBy("label").agg(F.sum("words").alias("n"))
