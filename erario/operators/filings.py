@@ -7,7 +7,7 @@ exactly, per report, with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.budget import (
@@ -92,6 +92,42 @@ def education_budget_execution(requests: DataFrame, lines: DataFrame) -> DataFra
     return _lines_of(of_education, latest).groupBy(*BATCH, "slug").agg(*sums).withColumn("execution", share)
 
 
+def spend_known_by_month(requests: DataFrame, lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """Education spending of each period as it was known at every month's end.
+
+    Each municipality's latest download so far is in force. A download adds
+    what it changes against the one before it, so the figures of a month are
+    running sums, and no download is compared with every month. Months are
+    in UTC and run up to that of the last download of all.
+    """
+    marked = marks.where("is_despesa_mde").select(F.col("cod_conta").alias("slug"))
+    spent = (
+        lines.where(is_liquidated("coluna") & is_cumulative("coluna"))
+        .select("request_id", "item_pos", slugify(trim_unicode("conta")).alias("slug"), parse_decimal("valor", FACT_AMOUNT_TYPE).alias("amount"))
+        .join(bounded_broadcast(marked), "slug", "left_semi").dropDuplicates(LINE_KEY)
+        .groupBy("request_id").agg(F.sum("amount").cast("decimal(38,2)").alias("spend"))
+    )
+    in_order = Window.partitionBy(*BATCH).orderBy("fetched_at", "request_id")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
+    reports = downloads(requests, lines).join(spent, "request_id", "left").fillna(0, "spend")
+    steps = reports.select(
+        "ano", "periodo", F.trunc(day, "month").alias("month"), F.row_number().over(in_order).alias("number"),
+        (F.col("spend") - F.lag("spend", 1, 0).over(in_order)).alias("change"),
+    ).groupBy("ano", "periodo", "month").agg(
+        F.count_if(F.col("number") == 1).alias("reports"), F.count_if(F.col("number") == 2).alias("rectified"),
+        F.sum("change").alias("spend"),
+    )
+    # From here on there is at most one row per period and month.
+    by_month = Window.partitionBy("ano", "periodo").orderBy("month")
+    last = F.max("month").over(Window.partitionBy())
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last)
+    known = steps.select(
+        "ano", "periodo", "month", until.alias("until"), *(F.sum(c).over(by_month).alias(c) for c in ("reports", "rectified", "spend"))
+    )
+    months = F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month")
+    return known.select("ano", "periodo", months, "reports", "rectified", F.col("spend").cast("decimal(38,2)"))
+
+
 def audit_lines(requests: DataFrame, lines: DataFrame, marks: DataFrame, cities: DataFrame) -> DataFrame:
     """Lines the audits of legal minimums need, shaped as facts.
 

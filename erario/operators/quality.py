@@ -133,16 +133,6 @@ REFERENCES: Sequence[tuple[str, str, str, str, str]] = (
 )
 
 
-def find_orphans(child: DataFrame, child_table: str, id_col: str, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent row."""
-    keys = bounded_broadcast(parent.select(F.col(parent_key).alias(fk)).distinct())
-    dangling = child.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-    return dangling.select(
-        F.lit(child_table).alias("child_table"), F.col(id_col).cast("long").alias("child_id"),
-        F.lit(fk).alias("fk_column"), as_text(F.col(fk)).alias("value"),
-    )
-
-
 def orphan_rows(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
     """Dangling references of every child table, one scan per child table.
 

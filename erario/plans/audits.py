@@ -52,17 +52,15 @@ def cascade_delete_municipalities(
     """Remove municipalities (default: those that left the registry) with
     their facts and indicators; returns the remaining facts.
 
-    Writes new snapshots of the three tables. Facts with a null city stay.
+    All three tables change in one step. Facts with a null city stay.
     """
     t = TableFolder(spark, tables_dir)
     wh = _warehouse(spark, tables_dir, "cascade_delete_municipalities")
     if ids is None:
         registry = municipal_rows(t("entes")).select(parse_truncated_long("cod_ibge").alias("id_ibge"))
         ids = Q.departed_municipalities(wh.read("dim_municipio"), registry.where(F.col("id_ibge").isNotNull()))
-    ids = ids.select("id_ibge").distinct()
-    wh.replace("dim_municipio", Q.delete_keys(wh.read("dim_municipio"), ids, "id_ibge"))
-    wh.replace("indicadores", Q.delete_keys(wh.read("indicadores"), ids, "id_ibge"))
-    return wh.replace("fato_fiscal", Q.delete_keys(wh.read("fato_fiscal"), ids, "id_ibge"), partition_by="id_tempo")
+    delete_municipalities_into(wh, ids)
+    return wh.read("fato_fiscal")
 
 
 def delete_municipalities_into(wh: Warehouse, ids: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def delete_municipalities_into(wh: Warehouse, ids: DataFrame) -> DataFrame:
     gone = bounded_broadcast(ids.select("id_ibge").where("id_ibge is not null").distinct().withColumn("gone", F.lit(True)))
 
     def marked(name: str) -> DataFrame:
-        return wh.read(name).join(gone, "id_ibge", "left")
+        return wh.rows(name).join(gone, "id_ibge", "left")
 
     counts = [F.count_if(F.col("gone").isNotNull()).alias("removed"), F.count_if(F.col("gone").isNull()).alias("kept")]
     receipt = marked("fato_fiscal").groupBy("id_tempo").agg(*counts).where("removed > 0").select(F.lit("fato_fiscal").alias("tabela"), "*")
@@ -88,7 +86,7 @@ def delete_municipalities_into(wh: Warehouse, ids: DataFrame) -> DataFrame:
     left = facts.join(bounded_broadcast(periods), F.col("id_tempo").eqNullSafe(F.col("period")), "left_semi")
     with wh.together():
         for name in ("dim_municipio", "indicadores", "fato_indicadores", "indicadores_escolares"):
-            if wh.parts(name):
+            if wh.has(name):
                 wh.replace(name, marked(name).where("gone is null").drop("gone"))
         wh.replace_partitions("fato_fiscal", left, periods.withColumnRenamed("period", "id_tempo"))
     return receipt
@@ -109,7 +107,7 @@ def delete_municipalities(spark: SparkSession, tables_dir: str, ids: Iterable[in
 def cascade_delete_periods(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:
     """Retire the periods of some years (default: the oldest) and every fact
     filed under them; returns the remaining facts. Facts whose period is
-    unknown stay. Writes new snapshots of both tables."""
+    unknown stay."""
     wh = _warehouse(spark, tables_dir, "cascade_delete_periods")
     return delete_periods_into(wh, years)
 
@@ -118,15 +116,17 @@ def delete_periods_into(wh: Warehouse, years: Iterable[int] | None = None) -> Da
     """Delete periods and their facts in a warehouse; returns the facts left.
 
     Facts are partitioned by period, so their delete drops partition folders
-    from the table version instead of rewriting rows (a seed table that is
+    from the table instead of rewriting rows (a seed table that is
     not yet partitioned is split once).
     """
     periods = wh.read("dim_tempo")
     gone = Q.oldest_year_periods(periods, years).select("id_tempo")
     gone = wh.spark.createDataFrame(gone.collect(), "id_tempo int")
-    wh.replace("dim_tempo", Q.delete_keys(periods, gone, "id_tempo"))
     empty = wh.spark.createDataFrame([], TABLES["fato_fiscal"])
-    return wh.replace_partitions("fato_fiscal", empty, gone)
+    with wh.together():
+        wh.replace("dim_tempo", Q.delete_keys(periods, gone, "id_tempo"))
+        wh.replace_partitions("fato_fiscal", empty, gone)
+    return wh.read("fato_fiscal")
 
 
 def failed_requests_to_retry(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def education_budget_execution(spark: SparkSession, tables_dir: str) -> DataFram
     return G.education_budget_execution(requests, lines)
 
 
+def spend_known_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the education spending known for each period grew and changed."""
+    lines, requests = _raw(spark, tables_dir)
+    return G.spend_known_by_month(requests, lines, TableFolder(spark, tables_dir)("marcadores_contas"))
+
+
 def load_audit_facts_into(wh: Warehouse, requests: DataFrame, lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Load revenue and health lines into ``fato_auditoria``, a table of
     their own, so that education reports never count them.

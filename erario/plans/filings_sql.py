@@ -53,6 +53,27 @@ s AS (
 SELECT *, CASE WHEN appropriated > 0 THEN CAST(liquidated AS DOUBLE) / CAST(appropriated AS DOUBLE) END AS execution FROM s
 """
 
+SPEND_KNOWN_BY_MONTH_SQL = f"""
+WITH {FILED},
+spent AS (
+  SELECT request_id, sum(amount) AS spend FROM l JOIN marcadores_contas m ON m.cod_conta = {slug('conta')}
+  WHERE is_despesa_mde AND upper(coluna) LIKE '%DESPESAS LIQUIDADAS%' AND upper(coluna) LIKE '%ATÉ O BIMESTRE%'
+  GROUP BY request_id
+),
+months AS (
+  SELECT ano, periodo, unnest(generate_series(date_trunc('month', min(fetched_at)),
+         (SELECT date_trunc('month', max(fetched_at)) FROM ok), INTERVAL 1 MONTH)) AS month
+  FROM ok GROUP BY ano, periodo
+),
+in_force AS (
+  SELECT ano, periodo, month, id_ibge, max(from_first) AS from_first
+  FROM months JOIN ok USING (ano, periodo) WHERE fetched_at < month + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT ano, periodo, CAST(month AS DATE) AS month, count(*) AS reports, count(*) FILTER (WHERE from_first > 1) AS rectified,
+       CAST(coalesce(sum(spend), 0) AS DECIMAL(38,2)) AS spend
+FROM in_force JOIN ok USING (ano, periodo, id_ibge, from_first) LEFT JOIN spent USING (request_id) GROUP BY ALL
+"""
+
 LOAD_AUDIT_FACTS_SQL = f"""
 WITH {FILED},
 f AS (

@@ -5,8 +5,8 @@ wrote; the ``job(spark, tables_dir)`` wrappers build a warehouse in a new
 folder under the shared checkpoint directory, seeded read-only from
 ``tables_dir``, so a run never changes its input tables.
 
-Order of writes follows the star schema: dimensions before facts. Every
-write publishes a new table version; a failed write raises and stops the
+Order of writes follows the star schema: dimensions before facts. A
+failed write raises and stops the
 job before anything that depends on it.
 """
 
@@ -19,11 +19,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.classify import period_key
 from erario.operators import dimensions as D
 from erario.operators import entities as E
 from erario.operators import ledger as L
-from erario.operators.joins import fits_broadcast
+from erario.operators.changes import changed_copies
+from erario.operators.joins import bounded_broadcast, fits_broadcast
+from erario.schemas import FACT_SOURCE
 from erario.session import new_run_dir
+from erario.sources.responses import scan_entities
 from erario.sources.tables import TableFolder
 from erario.sources.warehouse import Warehouse
 
@@ -31,13 +35,7 @@ FACT_KEYED_COLUMNS = [
     "request_id", "item_pos", "id_fato", "id_ibge", "id_tempo", "cod_conta", "anexo_origem",
     "estagio_orcamentario", "valor",
 ]
-LOAD_LOG = "load_log"
-LOAD_LOG_SCHEMA = "request_id bigint"
-LOADED_FACTS = "loaded_facts"
-LOADED_FACTS_SCHEMA = (
-    "request_id bigint, item_pos int, id_fato bigint, id_ibge bigint, id_tempo int, cod_conta string, "
-    "anexo_origem string, estagio_orcamentario string, valor decimal(20,2)"
-)
+LOADED_REQUESTS = "loaded_requests"
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
@@ -91,6 +89,15 @@ def load_municipalities(spark: SparkSession, tables_dir: str, targets: DataFrame
     return loaded.cities
 
 
+def load_saved_registry_into(wh: Warehouse, response: str, targets: DataFrame | None = None) -> DataFrame:
+    """Load the city dimension from registry responses saved under the path
+    ``response``, for the ids in ``targets`` or for every municipality. Items
+    that block the load are reported beside the warehouse, with reasons."""
+    loaded = load_municipalities_into(wh, scan_entities(wh.spark, response), targets)
+    _report(wh, "blocked_cities", loaded.blockers)
+    return loaded.cities
+
+
 def clean_municipal_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.clean_municipal_entities(TableFolder(spark, tables_dir)("entes"))
 
@@ -161,7 +168,8 @@ def load_fiscal_into(
     batch's facts are appended to ``fato_fiscal`` partitioned by period,
     with ids above every stored id. Stored facts are never rewritten or
     deduplicated. With ``log_requests`` the ids of the loaded requests are
-    published together with the facts, for incremental loads. With
+    published together with the facts, for incremental loads, and each fact
+    keeps the request and line it came from. With
     ``with_funnel`` every line's decisions are staged in the load's single
     pass over the lines, and the funnel is computed from that copy.
     """
@@ -170,10 +178,13 @@ def load_fiscal_into(
     if with_funnel:
         decisions = _stage(wh, "line_decisions", _all_decisions(lines, requests, wh.read("dim_municipio", ["id_ibge"])))
     keyed = load_fiscal_into_staging(wh, lines, requests, stored_max, decisions)
-    sidecars = None
+    meta = _max_id_meta(keyed, stored_max)
     if log_requests:
-        sidecars = {LOAD_LOG: finished_requests(wh, lines, requests), LOADED_FACTS: keyed}
-    wh.append("fato_fiscal", keyed, partition_by="id_tempo", sidecars=sidecars, meta=_max_id_meta(keyed, stored_max))
+        with wh.together():
+            wh.append("fato_fiscal", keyed, meta)
+            wh.append(LOADED_REQUESTS, finished_requests(wh, lines, requests))
+    else:
+        wh.append("fato_fiscal", keyed.drop(*FACT_SOURCE.names), meta)
     cities = wh.read("dim_municipio", ["id_ibge"])
     return FiscalLoad(keyed, wh.read("dim_contas"), wh.read("dim_tempo"), lines, requests, cities, decisions)
 
@@ -231,21 +242,22 @@ def load_new_requests_into(
     the load log, which is published in the same step as their facts. A
     stop at any point leaves either both or neither, so a restart loads
     each request exactly once. A request whose lines or city are still
-    missing is not logged and is tried again by the next load. Returns every fact loaded incrementally
-    into this warehouse so far, keyed by request and line.
+    missing is not logged and is tried again by the next load. Returns the
+    facts in this warehouse that incremental loads wrote, keyed by request
+    and line.
     """
     pending = requests
     if since is not None:
         pending = pending.where(F.col("fetched_at") >= F.lit(since))
-    done = wh.sidecar("fato_fiscal", LOAD_LOG, LOAD_LOG_SCHEMA)
-    pending = pending.join(done, "request_id", "left_anti")
+    pending = pending.join(wh.read(LOADED_REQUESTS), "request_id", "left_anti")
     load_fiscal_into(wh, lines, pending, log_requests=True)
     return loaded_facts(wh)
 
 
 def loaded_facts(wh: Warehouse) -> DataFrame:
-    """Facts written by logged (incremental or streaming) loads."""
-    return wh.sidecar("fato_fiscal", LOADED_FACTS, LOADED_FACTS_SCHEMA).drop("id_fato")
+    """Stored facts that incremental or streaming loads wrote."""
+    columns = [c for c in FACT_KEYED_COLUMNS if c != "id_fato"]
+    return wh.rows("fato_fiscal").where("request_id is not null").select(*columns)
 
 
 def load_new_requests(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
@@ -274,13 +286,13 @@ def reload_fiscal_replace_batch_into(wh: Warehouse, lines: DataFrame, requests:
     counted = latest_successful_requests(requests)
     replaced = counted.select("id_ibge", (F.col("ano") * 100 + F.col("periodo")).cast("int").alias("id_tempo"))
     replaced = _stage(wh, "replaced_pairs", replaced.distinct())
-    stored = wh.read("fato_fiscal")
+    stored = wh.rows("fato_fiscal")
     stored_max = stored_max_fact_id(wh)
     result = load_fiscal_into_staging(wh, lines, counted, stored_max)
     periods = replaced.select("id_tempo").distinct()
     affected_old = stored.join(F.broadcast(periods) if fits_broadcast(periods) else periods, "id_tempo", "left_semi")
     kept_old = affected_old.join(replaced, ["id_ibge", "id_tempo"], "left_anti")
-    new_content = kept_old.unionByName(result.select(*[c for c in stored.columns]))
+    new_content = kept_old.unionByName(result.drop(*FACT_SOURCE.names), allowMissingColumns=True)
     new_content = _stage(wh, "replaced_partitions", new_content)
     return wh.replace_partitions("fato_fiscal", new_content, periods, meta=_max_id_meta(result, stored_max))
 
@@ -327,6 +339,17 @@ def reload_fiscal_replace_batch(spark: SparkSession, tables_dir: str) -> DataFra
     return reload_fiscal_replace_batch_into(wh, lines, requests)
 
 
+def preview_fiscal_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts that ``reload_fiscal_replace_batch`` would add or remove, with
+    their number of copies before and after. Writes nothing."""
+    t = TableFolder(spark, tables_dir)
+    counted = latest_successful_requests(t("requisicoes"))
+    pairs = counted.select("id_ibge", period_key("ano", "periodo").alias("id_tempo"))
+    replaced = t("fato_fiscal").join(bounded_broadcast(pairs), ["id_ibge", "id_tempo"], "left_semi")
+    new = L.fact_lines(_selected_with_decisions(t("rreo_itens"), counted, t("dim_municipio", ["id_ibge"])))
+    return changed_copies(replaced, new, [c for c in FACT_KEYED_COLUMNS if c not in ("request_id", "item_pos", "id_fato")])
+
+
 # ------------------------------------------------- line-level inspections
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableFolder(spark, tables_dir)

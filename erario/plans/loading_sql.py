@@ -227,6 +227,15 @@ WHERE NOT EXISTS (SELECT 1 FROM replaced r WHERE r.id_ibge = f.id_ibge AND r.id_
 UNION ALL SELECT {FACT_COLUMNS} FROM new_facts
 """
 
+PREVIEW_FISCAL_RELOAD_SQL = f"""
+WITH later AS ({RELOAD_FISCAL_REPLACE_BATCH_SQL}),
+both_states AS (SELECT * EXCLUDE (id_fato), 1 AS old, 0 AS new FROM fato_fiscal
+                UNION ALL BY NAME SELECT * EXCLUDE (id_fato), 0 AS old, 1 AS new FROM later)
+SELECT id_ibge, id_tempo, cod_conta, anexo_origem, estagio_orcamentario, valor,
+       CAST(sum(old) AS BIGINT) AS copies_before, CAST(sum(new) AS BIGINT) AS copies_after
+FROM both_states GROUP BY ALL HAVING sum(old) <> sum(new)
+"""
+
 SELECT_EDUCATION_LINES_SQL = f"""
 WITH {LINES}
 SELECT request_id, item_pos, id_ibge, ano, periodo, coluna, conta, source_code, slug, valor FROM lines WHERE selected

@@ -52,6 +52,10 @@ FATO_FISCAL = _struct(
     ("id_fato", _L), ("id_ibge", _L), ("id_tempo", _I), ("cod_conta", _S), ("anexo_origem", _S),
     ("estagio_orcamentario", _S), ("valor", T.DecimalType(20, 2)),
 )
+# The report line that an incrementally loaded fact came from, stored beside the fact.
+FACT_SOURCE = _struct(("request_id", _L), ("item_pos", _I))
+# Requests that incremental loads and the load monitor are done with.
+FINISHED_REQUESTS = _struct(("request_id", _L))
 # Revenue and health facts for the audits of legal minimums, keyed by report line.
 FATO_AUDITORIA = _struct(
     ("request_id", _L), ("item_pos", _I), *[(f.name, f.dataType) for f in FATO_FISCAL.fields if f.name != "id_fato"],
@@ -99,6 +103,8 @@ TABLES: dict[str, T.StructType] = {
     "indicadores_escolares": INDICADORES_ESCOLARES,
     "fato_auditoria": FATO_AUDITORIA,
     "load_funnel": LOAD_FUNNEL,
+    "loaded_requests": FINISHED_REQUESTS,
+    "monitored_requests": FINISHED_REQUESTS,
     "spend_totals": SPEND_TOTALS,
     # Report lines that a stream has read and whose request cannot be dealt with yet.
     "waiting_fact_lines": RREO_ITENS,

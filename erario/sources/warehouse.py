@@ -1,23 +1,15 @@
-"""A star-schema warehouse kept as Parquet snapshots.
+"""A star-schema warehouse: partitioned Parquet folders and one pointer.
 
-Parquet folders support neither ``MERGE`` nor ``DELETE``, so every change
-writes new files and then publishes a new *version* of the table: a small
-JSON manifest listing the data folders that make up the table, renamed into
-place once the data is written. Readers always see a complete version; a
-folder that is being read is never overwritten.
-
-* Dimension upserts publish a version with one freshly written folder.
-* Fact appends publish the previous folders plus one new folder, so
-  stored facts are never rewritten.
-* Replacing facts by period rewrites only the ``id_tempo`` partitions
-  that change; every other partition folder is reused as it is.
-
-Changes to several tables that belong together, such as a city and its
-facts, are published in one step (``together``): their versions carry the
-name of the change and count only once the change's own file exists.
+Every write puts its rows into a new folder, ``<table>/load_batch=<id>``,
+with facts split further by period. A small JSON file then names the
+folders that make up each table; the newest such file is the warehouse as
+readers see it. A table is therefore one partitioned dataset and one scan,
+however many loads it took, and what a reader has open is never
+overwritten. Changes of several tables that belong together, such as new
+facts and the log of their requests, share one pointer (``together``).
 
 A warehouse may start from a folder of seed tables (``<name>.parquet``),
-which are only ever read. Single writer per table is assumed.
+which are only ever read. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -26,75 +18,63 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from erario.schemas import TABLES
+from erario.schemas import FACT_SOURCE, TABLES
 from erario.sources.tables import table_path
 
-MANIFEST_DIR = "_versions"
-CHANGES_DIR = "_changes"
-DATA_DIR = "rows"
-PARTITION_COLUMN = "id_tempo"
-
-
-@dataclass(frozen=True)
-class Part:
-    """One data folder of a table version.
-
-    ``base`` is the folder a partitioned dataset was written to; for a
-    single partition folder, ``path`` is ``<base>/id_tempo=...``.
-    """
-
-    path: str
-    base: str | None = None
+POINTERS = "_pointers"
+BATCH = "load_batch"
+#: Tables that are split by a column, so that parts of them can be replaced.
+PARTITIONED_BY = {"fato_fiscal": "id_tempo"}
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_folder: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed_folder = seed_folder.rstrip("/") if seed_folder else None
-        self._change = ""
+        self.seed_folder = seed_folder
+        self._changes: dict[str, dict] | None = None
+        self._newest: tuple[int, dict[str, dict]] = (0, {})
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path, self._files = hadoop.Path, hadoop.Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     # ------------------------------------------------------------------ read
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current version of a table (an empty table if none exists)."""
-        schema = TABLES[name]
-        groups: dict[str | None, list[Part]] = {}
-        for part in self.parts(name):
-            groups.setdefault(part.base or part.path, []).append(part)
-        frames = [self._read_parts(group, schema) for group in groups.values()]
+        """The current rows of a table (none if it was never written)."""
+        return self.rows(name).select(*(columns or TABLES[name].names))
+
+    def rows(self, name: str) -> DataFrame:
+        """Like ``read``, with the columns that tell where facts came from.
+        Whatever is written back to a table must start from these."""
+        table, schema = self._table(name), _stored_schema(name)
+        frames = []
+        if table["seed"]:
+            frames.append(self.spark.read.schema(schema).parquet(table["seed"]))
+        if table["folders"]:
+            base = f"{self.root}/{name}"
+            reader = self.spark.read.schema(T.StructType([*schema, T.StructField(BATCH, T.StringType())]))
+            found = reader.option("basePath", base).parquet(*[f"{base}/{folder}" for folder in table["folders"]])
+            frames.append(found.select(*schema.names))
         if not frames:
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = frames[0]
-            for other in frames[1:]:
-                df = df.unionByName(other)
-        return df.select(*columns) if columns else df
-
-    def parts(self, name: str) -> list[Part]:
-        version = self._latest_version(name)
-        if version is None:
-            if self.seed_folder and self._exists(table_path(self.seed_folder, name)):
-                return [Part(table_path(self.seed_folder, name))]
-            return []
-        manifest = self._manifest(name, version)
-        return [Part(e["path"], e["base"]) for e in manifest["parts"]]
-
-    def meta(self, name: str) -> dict:
-        """Small facts kept with the current version (such as the largest id
-        ever stored); carried over to later versions unless replaced."""
-        version = self._latest_version(name)
-        return dict(self._manifest(name, version)["meta"]) if version is not None else {}
+            return self.spark.createDataFrame([], schema)
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
-    def _manifest(self, name: str, version: int) -> dict:
-        return json.loads(self._read_text(self._manifest_path(name, version)))
+    def has(self, name: str) -> bool:
+        table = self._table(name)
+        return bool(table["seed"] or table["version"])
 
     def version(self, name: str) -> int:
-        return self._latest_version(name) or 0
+        """How often the table was written."""
+        return self._table(name)["version"]
+
+    def meta(self, name: str) -> dict:
+        """Small facts kept with the table, such as the largest id ever stored."""
+        return self._table(name)["meta"]
 
     # ----------------------------------------------------------------- write
     @contextmanager
@@ -102,197 +82,110 @@ class Warehouse:
         """Publish what the block writes to several tables, each once, in one
         step at its end. Until then, and if the block fails, readers (the
         block's own included) see the tables as they were."""
-        self._change = uuid.uuid4().hex[:12]
+        self._changes = {}
         try:
             yield
-            self._write_text(f"{self.root}/{CHANGES_DIR}/{self._change}", "")
+            changes, self._changes = self._changes, None
+            self._publish(changes)
         finally:
-            self._change = ""
-
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None, meta: dict | None = None) -> DataFrame:
-        """Publish ``df`` as the whole new version of a table."""
-        parts = self._write_data(name, df, partition_by)
-        self._publish(name, parts, meta)
-        return self.read(name)
-
-    def append(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: str | None = None,
-        sidecars: dict[str, DataFrame] | None = None,
-        meta: dict | None = None,
-    ) -> DataFrame:
-        """Add rows to a table without touching the stored ones.
-
-        ``sidecars`` (optional) are small tables written beside the new
-        data, such as a log of the requests it came from. They become
-        visible in the same step as the data (``sidecar(name, label)``
-        reads those of the current version), so a job that records what it
-        loaded this way never sees its data without its log, or the log
-        without the data, whatever point it stopped at.
-        """
-        folder = self._new_folder(name)
-        for label, side in (sidecars or {}).items():
-            side.write.mode("errorifexists").parquet(f"{folder}/_{label}")
-        parts = self.parts(name) + self._write_data(name, df, partition_by, folder)
-        self._publish(name, parts, meta, {label: f"{folder}/_{label}" for label in sidecars or {}})
-        return self.read(name)
-
-    def sidecar(self, name: str, label: str, schema) -> DataFrame:
-        """Union of what all appends so far wrote under ``label``.
-
-        Every version lists these folders apart from its data, so they
-        outlive compaction, replacement and deletes.
-        """
-        version = self._latest_version(name)
-        paths = self._manifest(name, version).get("sidecars", {}).get(label, []) if version is not None else []
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def replace_partitions(
-        self, name: str, df: DataFrame, partition_values: DataFrame, meta: dict | None = None
-    ) -> DataFrame:
-        """Replace the ``id_tempo`` partitions listed in ``partition_values``.
-
-        ``df`` must hold the complete new content of those partitions. Other
-        partitions keep their folders. Parts that are not partitioned (seed
-        files) are split by partition on the first call.
-        """
-        affected = {r[0] for r in partition_values.select(PARTITION_COLUMN).distinct().collect()}
-        kept: list[Part] = []
-        unsplit: list[Part] = []
-        for part in self.parts(name):
-            if part.base is None:
-                unsplit.append(part)
-                continue
-            value = _partition_value(part.path)
-            if value not in affected:
-                kept.append(part)
-        if unsplit:
-            schema = TABLES[name]
-            old = None
-            for part in unsplit:
-                frame = self._read_part(part, schema)
-                old = frame if old is None else old.unionByName(frame)
-            value = F.col(PARTITION_COLUMN)
-            touched = F.when(value.isNull(), F.lit(None in affected)).otherwise(value.isin([v for v in affected if v is not None]))
-            untouched = old.where(~touched)
-            kept += self._write_data(name, untouched, PARTITION_COLUMN)
-        new_parts = self._write_data(name, df, PARTITION_COLUMN)
-        self._publish(name, kept + new_parts, meta)
-        return self.read(name)
-
-    def compact(self, name: str, partition_by: str | None = None) -> DataFrame:
-        """Rewrite a table made of many appended folders as one new version.
-
-        Reads the current version and writes it to a fresh folder, so the
-        folders being read are never overwritten; earlier versions stay
-        readable until their folders are removed by whoever manages them.
-        """
-        return self.replace(name, self.read(name), partition_by)
+            self._changes = None
+
+    def replace(self, name: str, df: DataFrame, meta: dict | None = None) -> DataFrame:
+        """Make ``df`` the whole table."""
+        return self._change(name, None, self._write(name, df), meta)
+
+    def append(self, name: str, df: DataFrame, meta: dict | None = None) -> DataFrame:
+        """Add rows to a table without touching the stored ones."""
+        table = self._table(name)
+        return self._change(name, table["seed"], table["folders"] + self._write(name, df), meta)
+
+    def replace_partitions(self, name: str, df: DataFrame, values: DataFrame, meta: dict | None = None) -> DataFrame:
+        """Replace the partitions listed in ``values`` by ``df``, their
+        complete new content. The others keep their folders; a seed table,
+        which has none, is split on the first call."""
+        column = PARTITIONED_BY[name]
+        gone = {r[0] for r in values.select(column).distinct().collect()}
+        names = {f"{column}={NULL_PARTITION if value is None else value}" for value in gone}
+        table = self._table(name)
+        kept = [folder for folder in table["folders"] if folder.rsplit("/", 1)[1] not in names]
+        if table["seed"]:
+            seed = self.spark.read.schema(_stored_schema(name)).parquet(table["seed"])
+            value = F.col(column)
+            kept += self._write(name, seed.where(
+                F.when(value.isNull(), F.lit(None not in gone)).otherwise(~value.isin([v for v in gone if v is not None]))
+            ))
+        return self._change(name, None, kept + self._write(name, df), meta)
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a table of many small batches as a single one."""
+        return self.replace(name, self.rows(name))
 
     # ------------------------------------------------------------- internals
-    def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/data-{uuid.uuid4().hex[:12]}"
-
-    def _write_data(self, name: str, df: DataFrame, partition_by: str | None, folder: str | None = None) -> list[Part]:
-        folder = folder or self._new_folder(name)
-        writer = df.select(*[f.name for f in TABLES[name].fields]).write.mode("errorifexists")
-        if partition_by:
-            base = f"{folder}/{DATA_DIR}"
-            writer.partitionBy(partition_by).parquet(base)
-            return [Part(p, base) for p in self._list_dirs(base, prefix=f"{partition_by}=")]
-        writer.parquet(f"{folder}/{DATA_DIR}")
-        return [Part(f"{folder}/{DATA_DIR}", None)]
-
-    def _publish(
-        self, name: str, parts: list[Part], meta: dict | None = None, sidecars: dict[str, str] | None = None
-    ) -> None:
-        """Make a new version visible: write its manifest under a temporary
-        name, then rename it into place (one atomic step on HDFS)."""
-        before = self.version(name)
-        version = max(self._versions(name), default=0) + 1
-        merged = {**self.meta(name), **(meta or {})}
-        beside = self._manifest(name, before).get("sidecars", {}) if before else {}
-        for label, path in (sidecars or {}).items():
-            beside[label] = [*beside.get(label, []), path]
-        body = json.dumps(
-            {"parts": [{"path": p.path, "base": p.base} for p in parts], "meta": merged, "sidecars": beside}
-        )
-        final = f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}{self._change}.json"
-        tmp = f"{self.root}/{name}/{MANIFEST_DIR}/.v{version:08d}-{uuid.uuid4().hex[:8]}.tmp"
-        self._write_text(tmp, body)
-        jfinal, fs = self._fs_path(final)
-        jtmp, _ = self._fs_path(tmp)
-        if not fs.rename(jtmp, jfinal):
-            raise RuntimeError(f"could not publish version {version} of {name}: {final} exists")
-
-    def _read_part(self, part: Part, schema) -> DataFrame:
-        return self._read_parts([part], schema)
-
-    def _read_parts(self, parts: list[Part], schema) -> DataFrame:
-        """One scan over parts that share a base folder."""
-        reader = self.spark.read.schema(schema)
-        if parts[0].base is not None:
-            reader = reader.option("basePath", parts[0].base)
-        return reader.parquet(*[p.path for p in parts]).select(*[f.name for f in schema.fields])
-
-    def _manifest_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/{MANIFEST_DIR}/v{version:08d}{self._versions(name)[version]}.json"
-
-    def _versions(self, name: str) -> dict[int, str]:
-        """Every version written, and the change it belongs to, if any."""
-        jpath, fs = self._fs_path(f"{self.root}/{name}/{MANIFEST_DIR}")
-        files = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
-        return {int(f[1:9]): f[9:-5] for f in files if f.startswith("v") and f.endswith(".json")}
-
-    def _latest_version(self, name: str) -> int | None:
-        for version, change in sorted(self._versions(name).items(), reverse=True):
-            if not change or self._exists(f"{self.root}/{CHANGES_DIR}/{change}"):
-                return version
-        return None
-
-    def _write_text(self, path: str, text: str) -> None:
-        jpath, fs = self._fs_path(path)
-        out = fs.create(jpath, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def _read_text(self, path: str) -> str:
-        jpath, fs = self._fs_path(path)
-        stream = fs.open(jpath)
-        try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    # Hadoop FileSystem access, so the same code works on HDFS or object stores.
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        jpath, fs = self._fs_path(path)
-        return bool(fs.exists(jpath))
-
-    def _list_dirs(self, path: str, prefix: str = "") -> list[str]:
-        jpath, fs = self._fs_path(path)
-        if not fs.exists(jpath):
-            return []
-        out = []
-        for status in fs.listStatus(jpath):
-            if status.isDirectory() and status.getPath().getName().startswith(prefix):
-                out.append(f"{path.rstrip('/')}/{status.getPath().getName()}")
-        return sorted(out)
-
+    def _write(self, name: str, df: DataFrame) -> list[str]:
+        """Write rows as a new batch; returns its folders below the table's."""
+        batch = f"{BATCH}={uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{batch}"
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in FACT_SOURCE if f.name not in df.columns}
+        writer = df.withColumns(missing).select(*_stored_schema(name).names).write
+        column = PARTITIONED_BY.get(name)
+        if column is None:
+            writer.parquet(path)
+            return [batch]
+        writer.partitionBy(column).parquet(path)
+        return sorted(f"{batch}/{folder}" for folder in self._names(path) if folder.startswith(f"{column}="))
+
+    def _change(self, name: str, seed: str | None, folders: list[str], meta: dict | None) -> DataFrame:
+        before = self._table(name)
+        table = {"seed": seed, "folders": folders, "version": before["version"] + 1, "meta": before["meta"] | (meta or {})}
+        if self._changes is None:
+            self._publish({name: table})
+        else:
+            self._changes[name] = table
+        return self.read(name)
 
-def _partition_value(path: str):
-    raw = path.rsplit(f"{PARTITION_COLUMN}=", 1)[1]
-    if raw == "__HIVE_DEFAULT_PARTITION__":
-        return None
-    return int(raw)
+    def _table(self, name: str) -> dict:
+        found = self._pointer()[1].get(name)
+        if found:
+            return found
+        seed = table_path(self.seed_folder, name) if self.seed_folder else None
+        if seed:
+            # Seeds may lie on another file system than the warehouse.
+            path = self._path(seed)
+            seed = seed if path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path) else None
+        return {"seed": seed, "folders": [], "version": 0, "meta": {}}
+
+    def _pointer(self) -> tuple[int, dict[str, dict]]:
+        """The newest pointer: its number, and the tables it names."""
+        number = max((int(f[:-5]) for f in self._names(f"{self.root}/{POINTERS}") if f.endswith(".json")), default=0)
+        if number != self._newest[0]:
+            stream = self._files.open(self._path(f"{self.root}/{POINTERS}/{number}.json"))
+            try:
+                self._newest = number, json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+        return self._newest
+
+    def _publish(self, changes: dict[str, dict]) -> None:
+        """Write a pointer under another name, then rename it into place. If
+        a job that changes other tables was quicker, build on its pointer."""
+        while True:
+            number, tables = self._pointer()
+            written = self._path(f"{self.root}/{POINTERS}/{uuid.uuid4().hex}.new")
+            out = self._files.create(written, False)
+            try:
+                out.write(bytearray(json.dumps(tables | changes).encode()))
+            finally:
+                out.close()
+            target = self._path(f"{self.root}/{POINTERS}/{number + 1}.json")
+            if self._files.rename(written, target):
+                return
+            if not self._files.exists(target):
+                raise RuntimeError(f"could not publish {target}")
+
+    def _names(self, path: str) -> list[str]:
+        found = self._path(path)
+        return [status.getPath().getName() for status in self._files.listStatus(found)] if self._files.exists(found) else []
+
+
+def _stored_schema(name: str) -> T.StructType:
+    return T.StructType([*TABLES[name], *FACT_SOURCE]) if name == "fato_fiscal" else TABLES[name]

@@ -26,11 +26,12 @@ from erario.functions.budget import PARENT_CODES
 from erario.operators import ledger as L
 from erario.operators.joins import bounded_broadcast
 from erario.operators.reports import with_fact_flags
-from erario.plans.loading import LOAD_LOG, LOAD_LOG_SCHEMA, _stage, load_fiscal_into, loaded_facts
+from erario.plans.loading import LOADED_REQUESTS, _stage, load_fiscal_into, loaded_facts
 from erario.schemas import FATO_FISCAL, RREO_ITENS
 from erario.sources.warehouse import Warehouse
 
 FUNNEL = "load_funnel"
+MONITORED_REQUESTS = "monitored_requests"
 TOTALS = "spend_totals"
 WAITING_FACTS = "waiting_fact_lines"
 WAITING_FUNNEL = "waiting_funnel_lines"
@@ -43,7 +44,7 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     return spark.readStream.schema(RREO_ITENS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: str, log_table: str, load):
+def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: str, log: str, load):
     """A micro-batch handler that keeps lines until their request can be dealt with.
 
     Request rows may come after their lines, so they are read anew for every
@@ -54,12 +55,11 @@ def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: st
 
     def handle(batch: DataFrame, batch_id: int | None = None) -> None:
         lines = wh.read(waiting).unionByName(batch.select(*RREO_ITENS.names))
-        done = wh.sidecar(log_table, LOAD_LOG, LOAD_LOG_SCHEMA)
-        lines = _stage(wh, waiting, lines.join(done, "request_id", "left_anti").dropDuplicates(L.LINE_KEY))
+        lines = _stage(wh, waiting, lines.join(wh.read(log), "request_id", "left_anti").dropDuplicates(L.LINE_KEY))
         pending = requests().join(lines.select("request_id"), "request_id", "left_semi")
         if not pending.isEmpty():
             load(lines, pending)
-            lines = lines.join(wh.sidecar(log_table, LOAD_LOG, LOAD_LOG_SCHEMA), "request_id", "left_anti")
+            lines = lines.join(wh.read(log), "request_id", "left_anti")
         wh.replace(waiting, lines)
 
     return handle
@@ -73,7 +73,7 @@ def _start(lines: DataFrame, handle, checkpoint: str, available_now: bool):
 
 def _fiscal_batches(wh: Warehouse, requests: Callable[[], DataFrame]):
     return _micro_batches(
-        wh, requests, WAITING_FACTS, "fato_fiscal",
+        wh, requests, WAITING_FACTS, LOADED_REQUESTS,
         lambda lines, pending: load_fiscal_into(wh, lines, pending, log_requests=True),
     )
 
@@ -106,9 +106,11 @@ def _funnel_batches(wh: Warehouse, requests: Callable[[], DataFrame]):
     def record(lines: DataFrame, pending: DataFrame) -> None:
         pending = pending.where(F.col("http_status") == L.OK_STATUS)
         rows = L.load_funnel(pending, lines, wh.read("dim_municipio", ["id_ibge"]))
-        wh.append(FUNNEL, rows, sidecars={LOAD_LOG: pending.select("request_id").distinct()})
+        with wh.together():
+            wh.append(FUNNEL, rows)
+            wh.append(MONITORED_REQUESTS, pending.select("request_id").distinct())
 
-    return _micro_batches(wh, requests, WAITING_FUNNEL, FUNNEL, record)
+    return _micro_batches(wh, requests, WAITING_FUNNEL, MONITORED_REQUESTS, record)
 
 
 def start_funnel_monitor(
@@ -144,8 +146,8 @@ def stream_spend_by_municipality(
 ) -> DataFrame:
     """Running totals kept in checkpointed streaming state.
 
-    Each micro-batch publishes the complete current totals as a new
-    version of the ``spend_totals`` table; a restart replays from the
+    Each micro-batch replaces the ``spend_totals`` table by the complete
+    current totals; a restart replays from the
     checkpoint without losing or double counting facts. Returns the
     latest totals.
     """

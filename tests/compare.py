@@ -23,6 +23,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def scans(df) -> int:
+    """How many scans of Parquet files the plan of ``df`` has."""
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+
+
 def _norm(value):
     if value is None:
         return None

@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.operators import filings as G
+from erario.operators.changes import changed_copies
 from erario.operators.indicators import efficient_municipalities
+from erario.operators.names import count_names, misspelt_names
 from erario.plans.audits import delete_municipalities_into
+from erario.plans.loading import load_new_requests_into, load_saved_registry_into
 from erario.plans.filings import load_audit_facts_into, load_saved_responses_into
 from erario.schemas import DIM_MUNICIPIO, FATO_FISCAL, INDICADORES, REQUISICOES, RREO_ITENS, TABLES
 from erario.sources import Warehouse
@@ -117,6 +120,12 @@ def test_deleted_municipalities_leave_no_row(spark, warehouse):
     assert len(again) == 2 and not any(r["removed"] for r in again)
 
 
+def test_deleted_facts_do_not_come_back(spark, warehouse, requests, lines):
+    assert {r["id_ibge"] for r in load_new_requests_into(warehouse, lines, requests).collect()} == {1}
+    delete_municipalities_into(warehouse, spark.createDataFrame([(1,)], "id_ibge long"))
+    assert load_new_requests_into(warehouse, lines, requests).count() == 0
+
+
 def test_changes_that_belong_together_fail_together(spark, warehouse):
     cities = warehouse.read("dim_municipio")
     with pytest.raises(ZeroDivisionError), warehouse.together():
@@ -139,3 +148,62 @@ def test_efficient_municipalities(spark):
     cities = spark.createDataFrame([(i, "Grande" if i == 5 else "Pequeno") for i, *_ in made], "id_ibge long, porte_municipio string")
     found = efficient_municipalities(spending, scores, cities)
     assert {r["id_ibge"]: r["efficient"] for r in found.collect()} == {1: True, 2: True, 3: False, 4: False, 5: True, 6: True}
+
+
+def test_saved_registry(spark, warehouse, scratch):
+    # Made-up registry responses.
+    def load(name, body):
+        spark.createDataFrame([(json.dumps(body, indent=1),)], "value string").coalesce(1).write.text(f"{scratch}/{name}")
+        ids = spark.createDataFrame([(2,), (3,)], "id_ibge long")
+        return {r["id_ibge"]: (r["nome_municipio"], r["populacao"]) for r in load_saved_registry_into(warehouse, f"{scratch}/{name}", ids).collect()}
+
+    before = {1: ("City 1", 1), 2: ("City 2", 1)}
+    assert load("no_items", {"error": "busy"}) == before
+    city = {"esfera": "M", "ente": "New", "uf": "SP", "populacao": 20_000}
+    assert load("blocked", {"items": [city | {"cod_ibge": 2}, city | {"cod_ibge": "3", "uf": None}]}) == before
+    items = [city | {"cod_ibge": 2}, city | {"cod_ibge": "3.0", "populacao": "n/d"}, city | {"cod_ibge": 4}, city | {"cod_ibge": 1, "esfera": "E"}]
+    assert load("good", {"items": items}) == {1: ("City 1", 1), 2: ("New", 20_000), 3: ("New", 0)}
+
+
+def test_changed_copies(spark):
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "n int, t string")
+    after = spark.createDataFrame([(1, "a"), (2, None), (4, None), (4, None)], "n int, t string")
+    assert {tuple(r) for r in changed_copies(before, after, ["n", "t"]).collect()} == {(1, "a", 2, 1), (3, "c", 1, 0), (4, None, 0, 2)}
+
+
+def test_spending_known_by_month(spark):
+    """City 1 corrects its report in March, city 2 reports in May; nothing came in February and April."""
+    rows = [(1, 1, 200, 1), (2, 1, 200, 3), (3, 2, 200, 5), (4, 2, 500, 6)]
+    filed = spark.createDataFrame([(r, i, 2023, 6, "RREO", s, dt.datetime(2024, m, 31 if m != 6 else 1)) for r, i, s, m in rows], REQUISICOES)
+    made = [(r, i, 2023, 6, 0, day(1), None, None, None, None, LIQUIDATED, None, None, "Creche", v) for r, i, v in ((1, 1, "10"), (2, 1, "7"), (3, 2, "n/d"))]
+    marks = spark.createDataFrame([("creche", True)], "cod_conta string, is_despesa_mde boolean")
+    got = G.spend_known_by_month(filed, spark.createDataFrame(made * 2, RREO_ITENS), marks).orderBy("month").collect()
+    assert [(r["month"].month, r["reports"], r["rectified"], r["spend"]) for r in got] == [(1, 1, 0, 10), (2, 1, 0, 10), (3, 1, 1, 7), (4, 1, 1, 7), (5, 2, 1, 7)]
+
+
+def _changes(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, above = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_misspelt_names_equal_brute_force(spark):
+    # Made-up names with slips at the ends, in the middle, doubled and swapped letters.
+    counts = {"educação infantil": 90, "educaçao infantil": 3, "ducação infanti": 2, "educação infantill": 90, "eudcação infantil": 1,
+              "educação infantil xyz": 5, "despesas": 9, "despesa": 1, "despesaas": 2, "dspesaas": 1, "sesepsad": 1, "aaaaaaaa": 2, "aaaaaaaaaa": 4}
+    names = spark.createDataFrame(list(counts.items()), "name string, lines long")
+    want = {}
+    for name, lines in counts.items():
+        near = [(_changes(name, b), -n, b) for b, n in counts.items() if n > lines and min(len(name), len(b)) >= 8 and _changes(name, b) <= 2]
+        if near:
+            changes, fewer, best = min(near)
+            want[name] = (lines, best, -fewer, changes)
+    assert {r[0]: tuple(r[1:]) for r in misspelt_names(names).collect()} == want and len(want) >= 6
+
+
+def test_names_are_counted_in_one_form(spark):
+    texts = [("Educac\u0327a\u0303o  Infantil ",), ("educação\u00a0infantil",), (" ",), (None,), ("",)]
+    assert [tuple(r) for r in count_names(spark.createDataFrame(texts, "conta string")).collect()] == [("educação infantil", 2)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from compare import diff_rows, rows_of_spark
+from compare import diff_rows, rows_of_spark, scans
 from pyspark.sql import functions as F
 
 from erario.operators import ledger as L
@@ -128,8 +128,8 @@ def test_cascade_deletes_are_repeatable(spark, small_dir, scratch):
     audits.delete_periods_into(wh, years)
     again = audits.delete_periods_into(wh, years)
     assert diff_rows(rows_of_spark(again), first) == ""
-    # The second delete dropped no data: every partition folder was kept.
-    assert all(p.base is not None for p in wh.parts("fato_fiscal"))
+    # Deletes drop folders of periods, so the table is one partitioned dataset by now.
+    assert scans(wh.read("fato_fiscal")) == 1
 
 
 def test_approximate_percentiles_are_close_to_exact_ranks(spark, odd_dir):

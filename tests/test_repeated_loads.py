@@ -31,7 +31,7 @@ def _load(warehouse, lines, requests):
 def test_compaction_and_replacement_keep_the_log(warehouse, tables):
     lines, requests = tables("rreo_itens"), tables("requisicoes")
     assert _load(warehouse, lines, requests) == STORED + LOADED
-    warehouse.compact("fato_fiscal", "id_tempo")
+    warehouse.compact("fato_fiscal")
     assert _load(warehouse, lines, requests) == STORED + LOADED
     warehouse.replace("fato_fiscal", warehouse.read("fato_fiscal").where("valor < 0"))
     kept = warehouse.read("fato_fiscal").count()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from compare import diff_rows, rows_of_spark
+from compare import diff_rows, rows_of_spark, scans
 from pyspark.sql import functions as F
 
-from erario.schemas import ENTITY_ITEM, REPORT_PAYLOAD_FIELDS
+from erario.schemas import ENTITY_ITEM, FATO_FISCAL, REPORT_PAYLOAD_FIELDS
 from erario.sources import TableFolder, Warehouse, scan_budget_reports, scan_entities
 
 
@@ -49,7 +49,7 @@ def test_warehouse_versions_and_appends(spark, small_dir, scratch):
     assert wh.version("dim_tempo") == 1 and wh.read("dim_tempo").count() < base
     facts = wh.read("fato_fiscal")
     n = facts.count()
-    wh.append("fato_fiscal", facts.limit(5), partition_by="id_tempo")
+    wh.append("fato_fiscal", facts.limit(5))
     assert wh.read("fato_fiscal").count() == n + 5
     assert wh.read("fato_fiscal").select("id_tempo").schema["id_tempo"].dataType.simpleString() == "int"
 
@@ -58,8 +58,19 @@ def test_compaction_keeps_rows_and_folds_parts(spark, small_dir, scratch):
     wh = Warehouse(spark, scratch, seed_folder=small_dir)
     facts = wh.read("fato_fiscal")
     for _ in range(2):
-        wh.append("fato_fiscal", facts.limit(3), partition_by="id_tempo")
+        wh.append("fato_fiscal", facts.limit(3))
     before = rows_of_spark(wh.read("fato_fiscal"))
-    wh.compact("fato_fiscal", partition_by="id_tempo")
+    wh.compact("fato_fiscal")
     assert diff_rows(rows_of_spark(wh.read("fato_fiscal")), before) == ""
-    assert len({p.base for p in wh.parts("fato_fiscal")}) == 1
+    assert scans(wh.read("fato_fiscal")) == 1
+
+
+def test_appends_add_no_scans(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for period in (*range(201601, 201607), None) * 2:
+        wh.append("fato_fiscal", spark.createDataFrame([(1, period)], "id_fato long, id_tempo int").select(
+            *[F.col(f.name) if f.name in ("id_fato", "id_tempo") else F.lit(None).cast(f.dataType).alias(f.name) for f in FATO_FISCAL]))
+    assert wh.read("fato_fiscal").count() == 14 and scans(wh.read("fato_fiscal")) == 1
+    gone = spark.createDataFrame([(201601,), (None,)], "id_tempo int")
+    wh.replace_partitions("fato_fiscal", spark.createDataFrame([], FATO_FISCAL), gone)
+    assert sorted(r.id_tempo for r in wh.read("fato_fiscal").collect()) == sorted([*range(201602, 201607)] * 2)
