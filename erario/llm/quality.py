@@ -71,9 +71,14 @@ def _statistics(texts: pd.Series) -> pd.Series:
 
 
 def text_statistics(text: Column) -> Column:
+    """The statistics that the model sees; null counts as an empty text."""
     return F.pandas_udf(_statistics, "array<double>")(F.coalesce(text, F.lit("")))
 
 
+class MissingClassError(ValueError):
+    """Only one class, or none, has labelled rows."""
+
+
 @dataclass(frozen=True)
 class Discriminant:
     """Per class 0 and 1: mean, inverse Cholesky factor and log-density offset."""
@@ -91,7 +96,7 @@ class Discriminant:
 def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
     """Fit on all rows of ``labelled`` (columns ``statistics``, ``label`` 0 or 1).
 
-    Raises ValueError unless both classes have rows.
+    Raises MissingClassError unless both classes have rows.
     """
 
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +112,7 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
         .groupBy("label", "place").agg(F.sum("total").alias("total")).toPandas()
     )
     if sums["label"].nunique() < 2:
-        raise ValueError("both quality classes need labelled rows")
+        raise MissingClassError("both quality classes need labelled rows")
     means, whiten, offsets = [], [], []
     for label in (0, 1):
         total = sums[sums["label"] == label].sort_values("place")["total"].to_numpy()
@@ -122,8 +127,11 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
     return Discriminant(np.array(means), np.array(whiten), np.array(offsets))
 
 
-def quality_score(statistics_column: Column, model: Discriminant) -> Column:
-    """Score from 0 to 1 for a column of ``text_statistics``."""
+def quality_score(statistics_column: Column, model: Discriminant | None) -> Column:
+    """Score from 0 to 1 for a column of ``text_statistics``; 0.5 for every
+    text if there is no model, because a class had no labelled rows."""
+    if model is None:
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:

@@ -58,12 +58,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality of every document, learned from the labels of four of five folds."""
+    """The quality of every document, learned from the labels of four of five folds.
+    Every score is 0.5 if these lack a class."""
     described = _staged(
         _table(spark, tables_dir, "documents").select("doc_id", quality.text_statistics(F.col("text")).alias("statistics")), "statistics"
     )
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(described.where(_fold(5) != 0).join(labels, "doc_id"))
+    try:
+        model = quality.fit(described.where(_fold(5) != 0).join(labels, "doc_id"))
+    except quality.MissingClassError:
+        model = None
     return described.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), quality.quality_score(F.col("statistics"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -12,7 +12,7 @@ from conftest import ODD_TEXTS
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from erario.llm import chat, language, packing, quality, vector_duplicates
+from erario.llm import chat, language, packing, quality, queries, vector_duplicates
 from erario.llm.personal_data import masked, personal_data
 from erario.llm.secret_scan import find_in, secret_spans
 from erario.llm.vector_duplicates import near_duplicate_vectors
@@ -187,3 +187,12 @@ def test_links_between_clusters_are_found_beside_a_large_group(spark, monkeypatc
     got = {r["id"]: r["n_links"] for r in near_duplicate_vectors(rows).collect()}
     paired = [i for i in range(len(points)) if 0 < links[i] < 100]
     assert len(paired) > 400 and np.mean([got[i] == links[i] for i in paired]) >= 0.99
+
+
+@pytest.mark.parametrize("documents", [0, 2])
+def test_quality_without_labels(spark, scratch, documents):
+    rows = [(n, text) for n, text in enumerate([None, "some words"])][:documents]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    got = queries.document_quality(spark, scratch).collect()
+    assert sorted((r["doc_id"], r["score"], r["predicted"]) for r in got) == [(n, 0.5, 1) for n in range(documents)]
