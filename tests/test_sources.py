@@ -6,7 +6,7 @@ from compare import diff_rows, rows_of_spark, scans
 from pyspark.sql import functions as F
 
 from erario.schemas import ENTITY_ITEM, FATO_FISCAL, REPORT_PAYLOAD_FIELDS
-from erario.sources import TableFolder, Warehouse, scan_budget_reports, scan_entities
+from erario.sources import TableFolder, Warehouse, scan_budget_reports, scan_entities, tables
 
 
 def test_report_responses_round_trip(spark, small_dir, scratch):
@@ -74,3 +74,11 @@ def test_appends_add_no_scans(spark, scratch):
     gone = spark.createDataFrame([(201601,), (None,)], "id_tempo int")
     wh.replace_partitions("fato_fiscal", spark.createDataFrame([], FATO_FISCAL), gone)
     assert sorted(r.id_tempo for r in wh.read("fato_fiscal").collect()) == sorted([*range(201602, 201607)] * 2)
+
+
+def test_tasks_take_a_bounded_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 100)
+    lines = spark.range(5_000).selectExpr("id div 10 as request_id", "id as item_pos")
+    dealt = tables.by_request(lines, 5_000).withColumn("task", F.spark_partition_id())
+    assert dealt.groupBy("task").count().agg(F.max("count")).first()[0] < 300
+    assert dealt.select("request_id", "task").distinct().count() == 500
