@@ -35,13 +35,19 @@ MONITORED_REQUESTS = "monitored_requests"
 TOTALS = "spend_totals"
 WAITING_FACTS = "waiting_fact_lines"
 WAITING_FUNNEL = "waiting_funnel_lines"
-#: Files of report lines in one micro-batch, which bounds what it stages.
-FILES_PER_TRIGGER = 64
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Report lines as a stream, in file arrival order."""
-    return spark.readStream.schema(RREO_ITENS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Report lines as a stream, in file arrival order.
+
+    A micro-batch takes all files that have landed, or ``files_per_trigger``
+    of them. Each one costs a load's fixed time, and a response that lies in
+    several files must not be cut by its end.
+    """
+    reader = spark.readStream.schema(RREO_ITENS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: str, log: str, load):
@@ -55,12 +61,18 @@ def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: st
 
     def handle(batch: DataFrame, batch_id: int | None = None) -> None:
         lines = wh.read(waiting).unionByName(batch.select(*RREO_ITENS.names))
-        lines = _stage(wh, waiting, lines.join(wh.read(log), "request_id", "left_anti").dropDuplicates(L.LINE_KEY))
-        pending = requests().join(lines.select("request_id"), "request_id", "left_semi")
+        lines = lines.join(bounded_broadcast(wh.read(log), L.MAX_BROADCAST_REQUESTS), "request_id", "left_anti")
+        # Lines are read where they landed; only the ids of their requests and lines that wait are written.
+        arrived = _stage(wh, "arrived_requests", lines.select("request_id").distinct())
+        pending = requests().join(arrived, "request_id", "left_semi")
         if not pending.isEmpty():
             load(lines, pending)
-            lines = lines.join(wh.read(log), "request_id", "left_anti")
-        wh.replace(waiting, lines)
+        left = arrived.join(wh.read(log), "request_id", "left_anti")
+        if left.isEmpty():
+            wh.replace(waiting, wh.spark.createDataFrame([], RREO_ITENS))
+        else:
+            left = bounded_broadcast(left, L.MAX_BROADCAST_REQUESTS)
+            wh.replace(waiting, lines.join(left, "request_id", "left_semi").dropDuplicates(L.LINE_KEY))
 
     return handle
 

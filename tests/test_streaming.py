@@ -97,3 +97,16 @@ def test_lines_wait_for_their_request_row(spark, small_dir, scratch):
     stops = S.stream_load_funnel(funnel, S.read_line_stream(spark, landing), read, f"{scratch}/c2")
     want = loading.load_funnel(spark, small_dir).select(*stops.columns)
     assert sorted(map(tuple, stops.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def _land_in_many_files(t, landing):
+    """Every response lies in several of 70 files."""
+    t("rreo_itens").repartition(70).write.parquet(landing)
+
+
+def test_stream_load_keeps_responses_whole_that_lie_in_many_files(spark, small_dir, scratch):
+    t = TableFolder(spark, small_dir)
+    _land_in_many_files(t, f"{scratch}/landing")
+    wh = Warehouse(spark, f"{scratch}/warehouse", seed_folder=small_dir)
+    got = S.stream_load_fiscal(wh, S.read_line_stream(spark, f"{scratch}/landing"), lambda: t("requisicoes"), f"{scratch}/checkpoint")
+    assert diff_rows(rows_of_spark(got), rows_of_spark(loading.load_new_requests(spark, small_dir))) == ""
