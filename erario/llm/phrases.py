@@ -1,9 +1,9 @@
 """Mine phrases whose words occur together far more often than apart.
 
-Phrases are counted in a HAT-trie: a shallow trie of word ids with hash
-containers below it. A container that grows too large bursts into one for each
-next word; when the trie holds too much, its largest subtrees are spilled whole,
-as runs sorted by phrase, and Spark adds up the runs of all tasks by phrase.
+Phrases are counted in a HAT-trie: a shallow trie over the bytes of word ids,
+with array containers below it. A container that grows too large bursts into one
+for each next byte; when the trie holds too much, its largest subtrees are
+spilled whole, as sorted runs, and Spark adds up the runs of all tasks by phrase.
 
 A phrase cannot be more frequent than the pairs of words in it, so the trie only
 sees words and pairs that the corpus has often enough. Hashes decide that, and
@@ -13,7 +13,6 @@ can only let a rare pair through; phrases are counted by their words.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,10 @@ from erario.llm.text_arrays import Block, blocks, mix
 from erario.session import new_run_dir
 
 LONGEST = 4
-#: Phrases a container takes before it bursts, and a trie before it spills.
-BURST, HELD = 10_000, 100_000
+#: Phrases a container takes before it bursts, and all tries of a task before one spills.
+BURST, HELD = 50_000, 1_000_000
+#: Words looked at together, words with an id of 16 bits, and phrases in one batch of a run.
+AT_ONCE, MOST_WORDS, SENT = 32_768, 65_536, 65_536
 
 _PAIR = np.uint64(0x14057B7EF767814F)
 _PIECE_ENDS = np.zeros(256, bool)
@@ -85,64 +86,96 @@ def _chains(least: int):
 
 
 class PhraseTrie:
-    """Counts tuples of word ids: a hash container, or once burst one such trie for each first id."""
+    """Counts phrases packed by ``_packed``: a container of sorted arrays, or once burst one such trie for each next byte."""
 
     def __init__(self, depth: int = 0) -> None:
         self.depth, self.size = depth, 0
-        self.held: Counter = Counter()
+        self.held: list[tuple[np.ndarray, np.ndarray]] = []
         self.below: dict[int, PhraseTrie] | None = None
 
-    def add(self, phrases: Counter) -> None:
+    def add(self, codes: np.ndarray, n: np.ndarray) -> None:
+        """Add phrases, sorted, and how often each occurs."""
         if self.below is None:
-            before = len(self.held)
-            self.held.update(phrases)
-            self.size += len(self.held) - before
-            if self.size <= BURST or self.depth == LONGEST - 1:
+            self.held.append((codes, n))
+            self.size += len(codes)
+            # Merging only now and then keeps the cost of a phrase constant.
+            if self.size <= 2 * BURST:
                 return
-            phrases, self.held, self.below = self.held, Counter(), {}
-        parts: dict[int, Counter] = {}
-        for phrase, n in phrases.items():
-            parts.setdefault(phrase[self.depth], Counter())[phrase] = n
-        for first, part in parts.items():
-            self.below.setdefault(first, PhraseTrie(self.depth + 1)).add(part)
+            codes, n = self.phrases()
+            self.held, self.size = [(codes, n)], len(codes)
+            if self.size <= BURST or self.depth == 7:
+                return
+            self.held, self.below = [], {}
+        byte = (codes >> np.uint64(56 - 8 * self.depth)).astype(np.uint8)
+        edges = [0, *(np.flatnonzero(np.diff(byte)) + 1).tolist(), len(codes)]
+        for start, end in zip(edges, edges[1:]):
+            if start < end:
+                self.below.setdefault(int(byte[start]), PhraseTrie(self.depth + 1)).add(codes[start:end], n[start:end])
         self.size = sum(trie.size for trie in self.below.values())
 
-    def phrases(self) -> Iterator[tuple[tuple[int, ...], int]]:
-        yield from self.held.items()
-        for trie in (self.below or {}).values():
-            yield from trie.phrases()
-
-    def spilled(self) -> list[PhraseTrie]:
-        """Take out the largest subtrees, half of all phrases; everything if nothing has burst."""
+    def phrases(self) -> tuple[np.ndarray, np.ndarray]:
+        """All phrases, sorted, and how often each occurs."""
+        if self.below is None:
+            found = self.held
+        else:
+            found = [self.below[byte].phrases() for byte in sorted(self.below)]
+        if not found:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        codes, n = map(np.concatenate, zip(*found))
+        return _added_up(codes, n) if self.below is None else (codes, n)
+
+    def spilled(self) -> tuple[np.ndarray, np.ndarray]:
+        """Take out the phrases of the largest subtrees, half of all; everything if nothing has burst."""
+        taken = PhraseTrie(self.depth)
         if not self.below:
-            whole = PhraseTrie(self.depth)
-            whole.held, self.held, self.size = self.held, Counter(), 0
-            return [whole]
-        taken, half = [], self.size // 2
-        for first in sorted(self.below, key=lambda first: -self.below[first].size):
+            taken.held, self.held, self.size = self.held, [], 0
+            return taken.phrases()
+        taken.below, half = {}, self.size // 2
+        for byte in sorted(self.below, key=lambda byte: -self.below[byte].size):
             if self.size <= half:
                 break
-            taken.append(self.below.pop(first))
-            self.size -= taken[-1].size
-        return taken
-
-
-def _run(label: str, tries: list[PhraseTrie], names: list[bytes]) -> pa.RecordBatch:
-    """All phrases of some subtrees and their beginnings, sorted, with how often each occurs."""
-    counts: Counter = Counter()
-    for trie in tries:
-        for phrase, n in trie.phrases():
-            words = names[phrase[0]]
-            counts[words] += n
-            for word in phrase[1:]:
-                if not word:
-                    break
-                words += b" " + names[word]
-                counts[words] += n
-    order = sorted(counts)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([label] * len(order), pa.string()), pa.array(order, pa.binary()).cast(pa.string()), pa.array([counts[p] for p in order], pa.int64())], ["label", "phrase", "n"]
-    )
+            taken.below[byte] = self.below.pop(byte)
+            self.size -= taken.below[byte].size
+        return taken.phrases()
+
+
+def _added_up(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, sorted, with the sum of its ``n``."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    starts = np.flatnonzero(np.append(np.ones(min(1, len(codes)), bool), codes[1:] != codes[:-1]))
+    return codes[starts], np.add.reduceat(n[order], starts) if len(starts) else n
+
+
+def _packed(words: list[np.ndarray]) -> np.ndarray:
+    """The ids of the words of phrases in one number each, 16 bits a word; 0 stands for no word."""
+    codes = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        codes = (codes << np.uint64(16)) | word
+    return codes
+
+
+def _unpacked(codes: np.ndarray) -> list[np.ndarray]:
+    return [(codes >> np.uint64(48 - 16 * k)) & np.uint64(0xFFFF) for k in range(LONGEST)]
+
+
+def _run(label: str, codes: np.ndarray, n: np.ndarray, names: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Phrases and their beginnings, sorted word by word, with how often each occurs."""
+    by_name = pa.array(names[1:], pa.binary()).cast(pa.string())
+    order = pc.sort_indices(by_name)
+    ranks = np.zeros(len(names), np.uint64)
+    ranks[order.to_numpy() + 1] = np.arange(1, len(names))
+    by_name = by_name.take(order)
+    codes, n = _added_up(_packed([ranks[word] for word in _unpacked(codes)]), n)
+    beginnings = []
+    for k, word in enumerate(_unpacked(codes)):
+        kept = np.uint64(2**64 - (1 << 48 - 16 * k))
+        beginnings.append(_added_up(codes[word > 0] & kept, n[word > 0]))
+    codes, n = _added_up(*map(np.concatenate, zip(*beginnings)))
+    for start in range(0, len(codes), SENT):
+        words = [by_name.take(pa.array(word.astype(np.int64) - 1, mask=word == 0)) for word in _unpacked(codes[start : start + SENT])]
+        phrases = pc.binary_join_element_wise(*words, " ", null_handling="skip")
+        yield pa.RecordBatch.from_arrays([pa.array([label] * len(phrases), pa.string()), phrases, pa.array(n[start : start + SENT])], ["label", "phrase", "n"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,23 +185,30 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label, chains in zip(batch["label"].to_pylist(), batch["chains"]):
             words = chains.as_py().replace(_STOP, b" . ").split()
-            for word in set(words) - ids.keys():
-                ids[word] = len(names)
-                names.append(word)
-            row = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-            windows = [row]
-            for k in range(1, LONGEST):
-                # A phrase ends where its chain does; 0 stands for no word.
-                windows.append(np.where(windows[-1] > 0, np.append(row[k:], np.zeros(min(k, len(row)), np.int64)), 0))
-            found = Counter(zip(*(w[row > 0].tolist() for w in windows)))
-            tries.setdefault(label, PhraseTrie()).add(found)
-            while sum(t.size for t in tries.values()) > HELD:
-                fullest = max(tries, key=lambda x: tries[x].size)
-                yield _run(fullest, tries[fullest].spilled(), names)
-            if len(names) > HELD:
-                yield from (_run(label, [trie], names) for label, trie in tries.items())
-                tries, ids, names = {}, {_STOP: 0}, [_STOP]
-    yield from (_run(label, [trie], names) for label, trie in tries.items())
+            for start in range(0, len(words), AT_ONCE):
+                # The words after these only end phrases that begin here.
+                some = words[start : start + AT_ONCE + LONGEST - 1]
+                new = set(some) - ids.keys()
+                if len(names) + len(new) > MOST_WORDS:
+                    for held, trie in tries.items():
+                        yield from _run(held, *trie.phrases(), names)
+                    tries, ids, names = {}, {_STOP: 0}, [_STOP]
+                    new = set(some) - ids.keys()
+                ids.update(zip(new, range(len(names), len(names) + len(new))))
+                names.extend(new)
+                row = np.zeros(len(some) + LONGEST - 1, np.uint64)
+                row[: len(some)] = np.fromiter(map(ids.__getitem__, some), np.uint64, len(some))
+                begin = np.flatnonzero(row[: min(AT_ONCE, len(some))])
+                windows = [row[begin]]
+                for k in range(1, LONGEST):
+                    # A phrase ends where its chain does.
+                    windows.append(np.where(windows[-1] > 0, row[begin + k], np.uint64(0)))
+                tries.setdefault(label, PhraseTrie()).add(*np.unique(_packed(windows), return_counts=True))
+                while sum(t.size for t in tries.values()) > HELD:
+                    fullest = max(tries, key=lambda x: tries[x].size)
+                    yield from _run(fullest, *tries[fullest].spilled(), names)
+    for label, trie in tries.items():
+        yield from _run(label, *trie.phrases(), names)
 
 
 def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -180,8 +220,9 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     packed = text_blocks(texts.select(F.lit(None).cast("long").alias("id"), "text", "label", F.lit(0).alias("part")))
     for_each_block(packed, shared_counts(packed, _ngrams), _chains(least), "label string, words long, chains binary").write.parquet(f"{folder}/chains")
     chains = spark.read.schema("label string, words long, chains binary").parquet(f"{folder}/chains")
-    # A task takes the chains of a few megabytes of text, as it gets them all at once.
-    dealt = chains.repartition(-(-chains.count() // 128) or 1, F.xxhash64("chains"))
+    # A task takes the chains of a few megabytes of text, as it gets them all at once, and
+    # mostly of one label, so that few tasks send the same phrase.
+    dealt = chains.repartitionByRange(-(-chains.count() // 128) or 1, "label", F.xxhash64("chains"))
     runs = dealt.mapInArrow(_counted, "label string, phrase string, n long")
     runs.groupBy("label", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases")
     return spark.read.schema("label string, phrase string, n long").parquet(f"{folder}/phrases"), chains.groupBy("label").agg(F.sum("words").alias("n"))

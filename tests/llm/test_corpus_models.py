@@ -121,3 +121,20 @@ def test_full_tries_spill_sorted_runs(monkeypatch):
     spilled = runs()
     assert len(whole) == 1 < len(spilled)
     assert total(whole) == total(spilled)
+
+
+def test_a_task_sends_each_phrase_once():
+    """A quarter of a million phrases, all of which come again, fit into one trie."""
+    draw = random.Random(9)
+    chain = (" ".join(draw.choices([f"w{n}" for n in range(3_000)], k=80_000)) + ".").encode()
+    runs = phrases._counted(iter([pa.RecordBatch.from_pydict({"label": ["x"] * 2, "chains": [chain] * 2})]))
+    counts = pa.Table.from_batches(runs).to_pydict()
+    assert len(set(counts["phrase"])) == len(counts["phrase"]) > 200_000
+    assert set(counts["n"]) >= {2, 4} and not any(n % 2 for n in counts["n"])
+
+
+def test_phrases_of_very_many_words():
+    words = [f"w{n}" for n in range(70_000)]
+    runs = phrases._counted(iter([pa.RecordBatch.from_pydict({"label": ["x"], "chains": [(" ".join(words) + ".").encode()]})]))
+    found = Counter(phrase for run in runs for phrase in run["phrase"].to_pylist())
+    assert found == Counter(" ".join(words[i : i + k]) for k in range(1, 5) for i in range(len(words) - k + 1))
