@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from erario.functions.text import WHITESPACE_CLASS, trim_unicode
+from erario.session import new_run_dir
 
 #: Insertions, deletions and replacements that may lead to the right name.
 MAX_CHANGES = 2
@@ -20,6 +21,10 @@ def _composed(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: None if text is None else unicodedata.normalize("NFC", text))
 
 
+# Filters on a deterministic function are moved below the count, where it would run for every line.
+_composed = _composed.asNondeterministic()
+
+
 def count_names(lines: DataFrame, column: str = "conta") -> DataFrame:
     """Lines per account name: composed Unicode, lower case, single blanks.
     Names without a visible character are left out. Only distinct texts
@@ -38,13 +43,17 @@ def misspelt_names(names: DataFrame, min_length: int = 8) -> DataFrame:
     equal once up to two characters are left out of each. So only names that
     share such a remainder are compared, and none that is near is missed.
     """
-    long_enough = names.where(F.char_length("name") >= min_length)
+    spark, folder = names.sparkSession, new_run_dir(names.sparkSession, "names")
+    # Written once: both sides of the join would count the names anew.
+    names.where(F.char_length("name") >= min_length).select("name", "lines").write.parquet(folder)
+    long_enough = spark.read.schema("name string, lines long").parquet(folder)
     # Leaving out the characters at i and j + 1; i = 0 and j = length leave out none.
     remainders = F.expr("""
         flatten(transform(sequence(0, char_length(name)), i -> transform(sequence(i, char_length(name)), j ->
             xxhash64(concat(substring(name, 1, i - 1), substring(name, i + 1, j - i), substring(name, j + 2))))))
     """)
-    index = long_enough.select("name", "lines", F.explode(F.array_distinct(remainders)).alias("remainder"))
+    index = long_enough.repartition(spark.sparkContext.defaultParallelism, "name").select("name", "lines", F.explode(F.array_distinct(remainders)).alias("remainder"))
+    index = index.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), "remainder")
     better = index.select(F.col("name").alias("suggestion"), F.col("lines").alias("suggestion_lines"), "remainder")
     pairs = index.join(better, "remainder").where("suggestion_lines > lines").drop("remainder").distinct()
     near = pairs.withColumn("changes", F.levenshtein("name", "suggestion")).where(F.col("changes") <= MAX_CHANGES)

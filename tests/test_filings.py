@@ -207,3 +207,8 @@ def test_misspelt_names_equal_brute_force(spark):
 def test_names_are_counted_in_one_form(spark):
     texts = [("Educac\u0327a\u0303o  Infantil ",), ("educação\u00a0infantil",), (" ",), (None,), ("",)]
     assert [tuple(r) for r in count_names(spark.createDataFrame(texts, "conta string")).collect()] == [("educação infantil", 2)]
+
+
+def test_only_distinct_texts_are_composed(spark):
+    plan = count_names(spark.range(9).selectExpr("cast(id % 2 as string) conta"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.rindex("Aggregate")
