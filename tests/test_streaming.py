@@ -110,3 +110,11 @@ def test_stream_load_keeps_responses_whole_that_lie_in_many_files(spark, small_d
     wh = Warehouse(spark, f"{scratch}/warehouse", seed_folder=small_dir)
     got = S.stream_load_fiscal(wh, S.read_line_stream(spark, f"{scratch}/landing"), lambda: t("requisicoes"), f"{scratch}/checkpoint")
     assert diff_rows(rows_of_spark(got), rows_of_spark(loading.load_new_requests(spark, small_dir))) == ""
+
+
+def test_stream_funnel_counts_responses_whole_that_lie_in_many_files(spark, small_dir, scratch):
+    t = TableFolder(spark, small_dir)
+    _land_in_many_files(t, f"{scratch}/landing")
+    wh = Warehouse(spark, f"{scratch}/warehouse", seed_folder=small_dir)
+    got = S.stream_load_funnel(wh, S.read_line_stream(spark, f"{scratch}/landing"), lambda: t("requisicoes"), f"{scratch}/checkpoint")
+    assert diff_rows(rows_of_spark(got), rows_of_spark(loading.load_funnel(spark, small_dir).select(*got.columns))) == ""
