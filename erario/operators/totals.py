@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def totals_of(amounts: list[Decimal], places: list[int]) -> list[tuple[int, int, int]]:
+def totals_of(amounts: list[int], places: list[int]) -> list[tuple[int, int, int]]:
     """``(line, parts, last place beneath it)`` of every total among the lines of one column.
 
     Lines are taken from the last to the first. A line that equals the sum of
@@ -16,7 +15,7 @@ def totals_of(amounts: list[Decimal], places: list[int]) -> list[tuple[int, int,
     With running sums of the open lines one look-up finds where such a sum begins.
     """
     found = []
-    ends, sums, depths = [], [Decimal(0)], {Decimal(0): [0]}
+    ends, sums, depths = [], [0], {0: [0]}
     for line in range(len(amounts) - 1, -1, -1):
         last = places[line]
         # The nearest depth with this running sum, but for the depth that would leave one part.
@@ -33,6 +32,15 @@ def totals_of(amounts: list[Decimal], places: list[int]) -> list[tuple[int, int,
     return found
 
 
+def _cents(amounts: pa.ChunkedArray) -> list[int]:
+    """Amounts (``decimal(38,2)``) as whole cents, which Python adds up much faster."""
+    amounts = amounts.combine_chunks()
+    low, high = np.frombuffer(amounts.buffers()[1], np.int64).reshape(-1, 2)[amounts.offset : amounts.offset + len(amounts)].T
+    if (high == low >> 63).all():
+        return low.tolist()
+    return [(h << 64) + lo for h, lo in zip(high.tolist(), low.astype(np.uint64).tolist())]
+
+
 def find_total_lines(lines: DataFrame) -> DataFrame:
     """Totals among ``lines`` (``request_id, item_pos, coluna, amount``), at every level.
 
@@ -46,7 +54,7 @@ def find_total_lines(lines: DataFrame) -> DataFrame:
         by_stage: dict[str | None, list[int]] = {}
         for row, stage in enumerate(report["coluna"].to_pylist()):
             by_stage.setdefault(stage, []).append(row)
-        amounts, places = report["amount"].to_pylist(), report["item_pos"].to_pylist()
+        amounts, places = _cents(report["amount"]), report["item_pos"].to_pylist()
         rows = [
             (own[line], parts, last)
             for own in by_stage.values()
