@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from erario.operators import dimensions as D
 from erario.operators import filings as G
 from erario.operators.joins import bounded_broadcast
+from erario.operators.ledger import MAX_BROADCAST_REQUESTS
 from erario.plans.loading import _raw, _report, _stage, _warehouse, load_fiscal_into
 from erario.schemas import ACCOUNT_FLAGS
 from erario.sources.responses import scan_budget_reports
@@ -81,7 +82,7 @@ def load_saved_responses_into(
         if wanted is not None:
             requests = requests.where(F.col(column).isin(list(wanted)))
     times = requests.select("request_id", "fetched_at")
-    lines = scan_budget_reports(wh.spark, responses, one_per_line).join(bounded_broadcast(times), "request_id")
+    lines = scan_budget_reports(wh.spark, responses, one_per_line).join(bounded_broadcast(times, MAX_BROADCAST_REQUESTS), "request_id")
     loaded = load_fiscal_into(wh, lines, requests, with_funnel=True)
     _report(wh, "load_funnel", loaded.funnel())
     return loaded.facts.drop("id_fato").withColumnRenamed("item_pos", "position")
