@@ -50,9 +50,11 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: str, log: str, load):
+def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: str, log: str, load, prepare=None):
     """A micro-batch handler that keeps lines until their request can be dealt with.
 
+    ``load`` gets the lines as they landed, or what ``prepare`` makes of them.
+
     Request rows may come after their lines, so they are read anew for every
     micro-batch, and lines of requests that ``load`` has not logged wait in a
     table for the next one. A replayed micro-batch finds its requests in the
@@ -62,11 +64,13 @@ def _micro_batches(wh: Warehouse, requests: Callable[[], DataFrame], waiting: st
     def handle(batch: DataFrame, batch_id: int | None = None) -> None:
         lines = wh.read(waiting).unionByName(batch.select(*RREO_ITENS.names))
         lines = lines.join(bounded_broadcast(wh.read(log), L.MAX_BROADCAST_REQUESTS), "request_id", "left_anti")
-        # Lines are read where they landed; only the ids of their requests and lines that wait are written.
-        arrived = _stage(wh, "arrived_requests", lines.select("request_id").distinct())
+        # Lines are read where they landed, each time with all their columns; only the ids of
+        # their requests, lines that wait and what ``prepare`` makes of them are written.
+        ready = prepare(lines) if prepare else lines
+        arrived = _stage(wh, "arrived_requests", ready.select("request_id").distinct())
         pending = requests().join(arrived, "request_id", "left_semi")
         if not pending.isEmpty():
-            load(lines, pending)
+            load(ready, pending)
         left = arrived.join(wh.read(log), "request_id", "left_anti")
         if left.isEmpty():
             wh.replace(waiting, wh.spark.createDataFrame([], RREO_ITENS))
@@ -115,14 +119,20 @@ def _retry_waiting(wh: Warehouse, waiting: str, handle) -> None:
 
 
 def _funnel_batches(wh: Warehouse, requests: Callable[[], DataFrame]):
-    def record(lines: DataFrame, pending: DataFrame) -> None:
+    def cities() -> DataFrame:
+        return wh.read("dim_municipio", ["id_ibge"])
+
+    def mark(lines: DataFrame) -> DataFrame:
+        return _stage(wh, "marked_lines", L.mark_lines(lines, cities()))
+
+    def record(marked: DataFrame, pending: DataFrame) -> None:
         pending = pending.where(F.col("http_status") == L.OK_STATUS)
-        rows = L.load_funnel(pending, lines, wh.read("dim_municipio", ["id_ibge"]))
+        rows = L.funnel_from_marks(pending, marked, cities(), marked.count())
         with wh.together():
             wh.append(FUNNEL, rows)
             wh.append(MONITORED_REQUESTS, pending.select("request_id").distinct())
 
-    return _micro_batches(wh, requests, WAITING_FUNNEL, MONITORED_REQUESTS, record)
+    return _micro_batches(wh, requests, WAITING_FUNNEL, MONITORED_REQUESTS, record, prepare=mark)
 
 
 def start_funnel_monitor(

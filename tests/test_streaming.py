@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from erario.operators import ledger as L
 from erario.plans import loading
 from erario.plans.streams import stream_source
-from erario.schemas import FATO_FISCAL
+from erario.schemas import FATO_FISCAL, RREO_ITENS
 from erario.sources.tables import TableFolder
 from erario.sources.warehouse import Warehouse
 from erario.streaming import fiscal as S
@@ -118,3 +118,21 @@ def test_stream_funnel_counts_responses_whole_that_lie_in_many_files(spark, smal
     wh = Warehouse(spark, f"{scratch}/warehouse", seed_folder=small_dir)
     got = S.stream_load_funnel(wh, S.read_line_stream(spark, f"{scratch}/landing"), lambda: t("requisicoes"), f"{scratch}/checkpoint")
     assert diff_rows(rows_of_spark(got), rows_of_spark(loading.load_funnel(spark, small_dir).select(*got.columns))) == ""
+
+
+def test_funnel_monitor_reads_the_lines_of_a_micro_batch_once(spark, small_dir, scratch):
+    t = TableFolder(spark, small_dir)
+    requests = t("requisicoes").where("http_status = 200")
+    lines = t("rreo_itens").join(requests.select("request_id"), "request_id", "left_semi").select(*RREO_ITENS.names)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    wh = Warehouse(spark, f"{scratch}/wh", seed_folder=small_dir)
+    S._funnel_batches(wh, lambda: requests)(spark.createDataFrame(lines.rdd.map(counted), RREO_ITENS))
+    assert read.value == lines.count()
+    want = L.load_funnel(requests, lines, t("dim_municipio")).where("received > 0")
+    columns = ["request_id", "received", "liquidated", "selected", "written", "stop"]
+    assert diff_rows(rows_of_spark(wh.read(S.FUNNEL).select(*columns)), rows_of_spark(want.select(*columns))) == ""
