@@ -40,6 +40,17 @@ LEAST_NEARNESS = 0.1
 LEAST_ITEM_WORDS = 5
 
 
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """Leave out the rows whose ``row`` is in ``gone``.
+
+    These are written first: Spark then knows how few they are, and need not
+    shuffle all texts to find them.
+    """
+    folder = new_run_dir(rows.sparkSession, "gone")
+    gone.write.parquet(folder)
+    return rows.join(rows.sparkSession.read.schema(gone.schema).parquet(folder), "row", "left_anti")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in a language that the labelled ones teach, and set ``lang`` to it."""
     profiles = language.learn_profiles(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
@@ -59,7 +70,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     linked = spark.read.parquet(f"{folder}/linked")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
     kept = linked.groupBy("class_id").agg(first.alias("first")).select("first.row")
-    return rows.join(linked.select("row").join(kept, "row", "left_anti"), "row", "left_anti").select(*COLUMNS)
+    return _without(rows, linked.select("row").join(kept, "row", "left_anti")).select(*COLUMNS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +78,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark")).select(F.col("item_id").alias("item"), "text")
     keyed = docs.select(*COLUMNS, row_key(F.col("doc_id"), F.col("text")).alias("row"))
     found = contained_items(keyed.select(F.col("row").alias("id"), "text"), benchmark, least_words=LEAST_ITEM_WORDS)
-    return keyed.join(found.select(F.col("id").alias("row")), "row", "left_anti").select(*COLUMNS)
+    return _without(keyed, found.select(F.col("id").alias("row")).distinct()).select(*COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,3 +40,11 @@ def test_every_stage_takes_effect(spark, prose, scratch):
 def test_empty_tables(spark, scratch):
     _write(spark, scratch, [], [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_texts_are_not_shuffled_to_leave_out_benchmark_items(spark, prose, scratch):
+    texts = [" ".join(prose(40, i)) for i in range(5)]
+    _write(spark, scratch, [(i, t, None, None, None, "") for i, t in enumerate(texts)], [(1, texts[2])])
+    kept = corpus_pipeline.without_benchmark(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 3, 4}

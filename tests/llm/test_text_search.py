@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from conftest import ODD_TEXTS
 
-from erario.llm import graphs
+from erario.llm import decontamination, graphs
 from erario.llm.decontamination import contained_items
 from erario.llm.graphs import connected_groups
 from erario.llm.near_duplicates import near_duplicates, runs_for
@@ -131,3 +131,13 @@ def test_links_of_one_id_stay_in_one_block(monkeypatch):
     batches = [pa.RecordBatch.from_pydict({"a": a[i : i + 2], "b": b[i : i + 2]}) for i in range(0, 8, 2)]
     found = [tuple(row.values()) for batch in graphs._shortened(iter(batches)) for row in batch.to_pylist()]
     assert found == [(5, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 1), (8, 7), (9, 7)]
+
+
+def test_texts_are_split_into_words_a_few_at_a_time():
+    texts = pa.array(["a word, and More "] * 1_000_000 + [None])
+    before, most, words, first = pa.total_allocated_bytes(), 0, 0, 0
+    for block in decontamination._word_blocks(texts):
+        assert block.first == first
+        most, words, first = max(most, pa.total_allocated_bytes() - before), words + len(block.words), first + len(block.bounds) - 1
+    assert (words, first) == (4_000_000, len(texts))
+    assert most < texts.nbytes / 2
