@@ -13,7 +13,8 @@ can only let a rare pair through; phrases are counted by their words.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from erario.session import new_run_dir
 LONGEST = 4
 #: Phrases a container takes before it bursts, and all tries of a task before one spills.
 BURST, HELD = 50_000, 1_000_000
-#: Words looked at together, words with an id of 16 bits, and phrases in one batch of a run.
+#: Words looked at together, words with an id of 16 bits, and phrases that a run sends at a time.
 AT_ONCE, MOST_WORDS, SENT = 32_768, 65_536, 65_536
 
 _PAIR = np.uint64(0x14057B7EF767814F)
@@ -147,16 +148,13 @@ def _added_up(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return codes[starts], np.add.reduceat(n[order], starts) if len(starts) else n
 
 
-def _packed(words: list[np.ndarray]) -> np.ndarray:
+def _packed(words: Iterable[np.ndarray]) -> np.ndarray:
     """The ids of the words of phrases in one number each, 16 bits a word; 0 stands for no word."""
-    codes = np.zeros(len(words[0]), np.uint64)
-    for word in words:
-        codes = (codes << np.uint64(16)) | word
-    return codes
+    return reduce(lambda codes, word: (codes << np.uint64(16)) | word, words)
 
 
-def _unpacked(codes: np.ndarray) -> list[np.ndarray]:
-    return [(codes >> np.uint64(48 - 16 * k)) & np.uint64(0xFFFF) for k in range(LONGEST)]
+def _unpacked(codes: np.ndarray) -> Iterator[np.ndarray]:
+    return ((codes >> np.uint64(48 - 16 * k)) & np.uint64(0xFFFF) for k in range(LONGEST))
 
 
 def _run(label: str, codes: np.ndarray, n: np.ndarray, names: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -166,16 +164,20 @@ def _run(label: str, codes: np.ndarray, n: np.ndarray, names: list[bytes]) -> It
     ranks = np.zeros(len(names), np.uint64)
     ranks[order.to_numpy() + 1] = np.arange(1, len(names))
     by_name = by_name.take(order)
-    codes, n = _added_up(_packed([ranks[word] for word in _unpacked(codes)]), n)
-    beginnings = []
-    for k, word in enumerate(_unpacked(codes)):
-        kept = np.uint64(2**64 - (1 << 48 - 16 * k))
-        beginnings.append(_added_up(codes[word > 0] & kept, n[word > 0]))
-    codes, n = _added_up(*map(np.concatenate, zip(*beginnings)))
+    codes, n = _added_up(_packed(ranks[word] for word in _unpacked(codes)), n)
+    until = np.append(0, np.cumsum(n))
+    # A beginning is sent with the first phrase that has it, so that only some phrases are in memory in other forms.
     for start in range(0, len(codes), SENT):
-        words = [by_name.take(pa.array(word.astype(np.int64) - 1, mask=word == 0)) for word in _unpacked(codes[start : start + SENT])]
+        some, beginnings = codes[start : start + SENT], []
+        before = np.append(codes[start - 1] if start else ~some[0], some[:-1])
+        for k, word in enumerate(_unpacked(some)):
+            rest = np.uint64((1 << 48 - 16 * k) - 1)
+            beginning = some[(word > 0) & (some ^ before > rest)] & ~rest
+            beginnings.append((beginning, until[np.searchsorted(codes, beginning | rest, "right")] - until[np.searchsorted(codes, beginning)]))
+        some, times = _added_up(*map(np.concatenate, zip(*beginnings)))
+        words = [by_name.take(pa.array(word.astype(np.int64) - 1, mask=word == 0)) for word in _unpacked(some)]
         phrases = pc.binary_join_element_wise(*words, " ", null_handling="skip")
-        yield pa.RecordBatch.from_arrays([pa.array([label] * len(phrases), pa.string()), phrases, pa.array(n[start : start + SENT])], ["label", "phrase", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([label] * len(phrases), pa.string()), phrases, pa.array(times)], ["label", "phrase", "n"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

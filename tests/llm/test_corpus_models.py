@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -138,3 +140,13 @@ def test_phrases_of_very_many_words():
     runs = phrases._counted(iter([pa.RecordBatch.from_pydict({"label": ["x"], "chains": [(" ".join(words) + ".").encode()]})]))
     found = Counter(phrase for run in runs for phrase in run["phrase"].to_pylist())
     assert found == Counter(" ".join(words[i : i + k]) for k in range(1, 5) for i in range(len(words) - k + 1))
+
+
+def test_a_run_holds_few_phrases_in_other_forms():
+    draw = np.random.default_rng(1)
+    codes = np.unique(phrases._packed(draw.integers(1, 2001, 400_000).astype(np.uint64) for _ in range(4)))
+    tracemalloc.start()
+    rows = sum(map(len, phrases._run("x", codes, np.ones(len(codes), np.int64), [b".", *(b"w%d" % i for i in range(2000))])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 2 * len(codes) and peak < 10 * 16 * len(codes)
