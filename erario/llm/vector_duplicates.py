@@ -4,12 +4,12 @@ Clusters of a sampled fit split the vectors into shards that overlap at their
 borders. Each shard builds a flat graph with robust pruning: a node keeps its
 nearest candidates unless one already kept is much closer to them. The
 adjacency lists of all shards are united. Every vector then searches the
-shards within reach: greedily from the shard's medoid, and expanding on
-through everything near the wanted range. Similarities are computed in double
-precision, so no link is below the threshold; recall is audited against brute
-force for sampled vectors that have links, and the reach is widened until it
-suffices. Where too few linked vectors are known to tell, every shard that can
-hold a link is searched.
+shards within reach: from its own neighbours, where it is no node greedily
+from the shard's medoid too, and on through everything near the wanted range.
+Similarities are computed in double precision, so no link is below the
+threshold; recall is audited against brute force for sampled vectors that have
+links, and the reach is widened until it suffices. Where too few linked vectors
+are known to tell, every shard that can hold a link is searched.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from erario.session import new_run_dir
 CLUSTER_ROWS, SHARD_ROWS, MOST_CLUSTERS, FIT_ROWS = 2_000, 4_000, 1_024, 20_000
 #: Candidates and neighbours of a node, and how much closer a kept neighbour must be to drop a candidate.
 CANDIDATES, NEIGHBOURS, PRUNE = 32, 16, 1.2
-BEAM, SLACK, QUERY_BLOCK = 8, 0.1, 256
+#: Best points a visitor goes on from, how far below the threshold a search goes on, vectors searched and steps taken at a time.
+BEAM, SLACK, QUERY_BLOCK, STEPS = 8, 0.1, 256, 20_000
 #: Vectors compared with all others at a time and at most, and how many linked ones are enough to judge a search.
 AUDIT_BLOCK, MOST_ASKED, LEAST_LINKED = 4_000, 200_000, 300
 
@@ -125,27 +126,54 @@ def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
     return np.split(pairs % n, np.searchsorted(pairs // n, np.arange(1, n)))
 
 
-def range_search(queries: np.ndarray, points: np.ndarray, neighbours: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Query and point numbers of all pairs found with a cosine of ``threshold`` or more."""
-    degree = np.array([len(x) for x in neighbours])
-    first, flat = np.concatenate([[0], np.cumsum(degree)[:-1]]), np.concatenate(neighbours)
+def _listed(edges: np.ndarray, members: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of the lists of some rows, and for each the place of its row in ``row``."""
+    count = edges[row + 1] - edges[row]
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return members[np.repeat(edges[row], count) + place], np.repeat(np.arange(len(row)), count)
+
+
+def range_search(units: np.ndarray, node: np.ndarray, edges: np.ndarray, members: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Search the nodes of a graph for each of the ``units``; yields row numbers of pairs found with a cosine of ``threshold`` or more.
+
+    Row ``i`` has the neighbours ``members[edges[i]:edges[i + 1]]``, numbered
+    among the rows that are a ``node``. A search begins at the neighbours of the
+    vector itself, and only looks at what its steps lead to.
+    """
+    nodes = np.flatnonzero(node)
+    points = units[nodes]
     medoid = int((points @ points.mean(axis=0)).argmax())
-    seen = np.full((len(queries), len(points)), -2.0)
-    expanded = np.zeros(seen.shape, bool)
-    seen[:, medoid] = queries @ points[medoid]
-    while True:
-        beam = -np.partition(-seen, min(BEAM, len(points)) - 1, axis=1)[:, min(BEAM, len(points)) - 1]
-        query, node = np.nonzero((seen >= np.minimum(beam, threshold - SLACK)[:, None]) & (seen > -2) & ~expanded)
-        if not len(query):
-            return np.nonzero(seen >= threshold)
-        expanded[query, node] = True
-        count = degree[node]
-        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        onward = np.repeat(query, count) * len(points) + flat[np.repeat(first[node], count) + place]
-        onward = np.unique(onward[seen.ravel()[onward] == -2])
-        for part in np.array_split(onward, len(onward) // 200_000 + 1):
-            query, node = np.divmod(part, len(points))
-            seen[query, node] = np.einsum("nd,nd->n", queries[query], points[node])
+    for start in range(0, len(units), QUERY_BLOCK):
+        queries = units[start : start + QUERY_BLOCK]
+        visitors = np.flatnonzero(~node[start : start + QUERY_BLOCK])
+        seen = np.zeros(len(queries) * len(nodes), bool)
+        # A node's neighbours are its nearest. Others have to come near first, so they go on from the best they have seen.
+        best = np.full((len(queries), BEAM), np.inf)
+        best[visitors] = -2.0
+        reached, query = _listed(edges, members, np.arange(start, start + len(queries)))
+        onward = np.append(query * len(nodes) + reached, visitors * len(nodes) + medoid)
+        waiting, found = np.zeros(0, np.int64), [np.zeros(0, np.int64)]
+        while len(onward) or len(waiting):
+            onward = np.unique(onward[~seen[onward]])
+            seen[onward] = True
+            query, reached = np.divmod(onward, len(nodes))
+            close = np.concatenate([np.zeros(0), *(
+                np.einsum("nd,nd->n", queries[query[i : i + STEPS]], points[reached[i : i + STEPS]]) for i in range(0, len(onward), STEPS)
+            )])
+            found.append(onward[close >= threshold])
+            better = np.flatnonzero(close > best[query, -1])
+            better = better[np.lexsort((-close[better], query[better]))]
+            rank = np.arange(len(better)) - np.searchsorted(query[better], query[better])
+            fresh = np.full(best.shape, -2.0)
+            fresh[query[better[rank < BEAM]], rank[rank < BEAM]] = close[better[rank < BEAM]]
+            best = -np.sort(-np.concatenate([best, fresh], axis=1), axis=1)[:, :BEAM]
+            waiting = np.append(waiting, onward[close >= np.minimum(best[query, -1], threshold - SLACK)])
+            query, reached = np.divmod(waiting[:STEPS], len(nodes))
+            waiting = waiting[STEPS:]
+            reached, step = _listed(edges, members, nodes[reached])
+            onward = query[step] * len(nodes) + reached
+        query, reached = np.divmod(np.concatenate(found), len(nodes))
+        yield query + start, nodes[reached]
 
 
 def _build(table: pa.Table) -> pa.Table:
@@ -160,14 +188,11 @@ def _search(threshold: float):
         units, nodes = _matrix(table["unit"]), np.flatnonzero(node)
         links, left, right = np.zeros(len(ids), np.int64), [], []
         if home.any():
-            lists = table["neighbours"].combine_chunks().take(pa.array(nodes))
+            lists = table["neighbours"].combine_chunks()
             place = np.searchsorted(ids[nodes], members := lists.flatten().to_numpy())
             here = ids[nodes][np.minimum(place, len(nodes) - 1)] == members
-            owner = np.repeat(np.arange(len(nodes)), lists.value_lengths().fill_null(0).to_numpy())[here]
-            neighbours = np.split(place[here], np.searchsorted(owner, np.arange(1, len(nodes))))
-            for start in range(0, len(ids), QUERY_BLOCK):
-                query, found = range_search(units[start : start + QUERY_BLOCK], units[nodes], neighbours, threshold)
-                query, found = query + start, nodes[found]
+            edges = np.append(0, np.cumsum(here))[np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))]
+            for query, found in range_search(units, node, edges, place[here], threshold):
                 query, found = query[home[found] & (query != found)], found[home[found] & (query != found)]
                 np.add.at(links, query, copies[found])
                 root = roots(len(ids), query, found)

@@ -7,6 +7,7 @@ import json
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import ODD_TEXTS
 from pyspark.sql import functions as F
@@ -189,6 +190,19 @@ def test_links_between_clusters_are_found_beside_a_large_group(spark, monkeypatc
     assert len(paired) > 400 and np.mean([got[i] == links[i] for i in paired]) >= 0.99
 
 
+def test_vectors_of_a_full_shard_find_their_few_links():
+    """Far from everything else, a pair of near copies is hard to reach from the middle of a graph."""
+    source = np.random.default_rng(4)
+    single = source.normal(size=(3_600, 256))
+    points = np.concatenate([single, single[:400] + 0.15 * source.normal(size=(400, 256))])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    ids, whole = np.arange(len(points)), np.ones(len(points), bool)
+    table = pa.table({"id": ids, "copies": whole.astype(int), "home": whole, "node": whole, "unit": pa.array(list(points))})
+    found = vector_duplicates._search(0.9)(table.append_column("neighbours", vector_duplicates._build(table)["neighbours"]))
+    wanted = (points @ points.T >= 0.9).sum(axis=1) - 1
+    assert wanted.sum() == 800 and np.mean(found["links"].to_numpy()[wanted > 0] == 1) >= 0.99
+
+
 @pytest.mark.parametrize("documents", [0, 2])
 def test_quality_without_labels(spark, scratch, documents):
     rows = [(n, text) for n, text in enumerate([None, "some words"])][:documents]
