@@ -25,11 +25,12 @@ from erario.session import new_run_dir
 
 BLOCK_BYTES = 4 << 20
 
-_BLOCK = "block long, label string, part int, rows long, texts binary"
+BLOCK = "block long, label string, part int, rows long, texts binary"
 _COUNTS = "block long, first long, counts binary, totals array<long>"
 
 
-def _packed(table: pa.Table) -> bytes:
+def packed(table: pa.Table) -> bytes:
+    """The rows of a block in few bytes, for ``unpacked`` to read."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_table(table)
@@ -58,7 +59,7 @@ def text_blocks(texts: DataFrame) -> DataFrame:
             nonlocal number
             number += 1
             table = pa.Table.from_batches(held.pop(key)[0])
-            return pa.RecordBatch.from_pylist([{"block": number, "label": key[0], "part": key[1], "rows": len(table), "texts": _packed(table)}], schema)
+            return pa.RecordBatch.from_pylist([{"block": number, "label": key[0], "part": key[1], "rows": len(table), "texts": packed(table)}], schema)
 
         for batch in _small(batches):
             keys = list(zip(batch["label"].to_pylist(), batch["part"].to_pylist()))
@@ -79,8 +80,8 @@ def text_blocks(texts: DataFrame) -> DataFrame:
 
     schema = pa.schema([("block", pa.int64()), ("label", pa.string()), ("part", pa.int32()), ("rows", pa.int64()), ("texts", pa.binary())])
     folder = new_run_dir(texts.sparkSession, "blocks")
-    texts.select("id", "text", "label", "part").mapInArrow(pack, _BLOCK).write.parquet(folder)
-    return texts.sparkSession.read.schema(_BLOCK).parquet(folder)
+    texts.select("id", "text", "label", "part").mapInArrow(pack, BLOCK).write.parquet(folder)
+    return texts.sparkSession.read.schema(BLOCK).parquet(folder)
 
 
 def _shortened(values: np.ndarray) -> bytes:

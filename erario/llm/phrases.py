@@ -5,9 +5,11 @@ with array containers below it. A container that grows too large bursts into one
 for each next byte; when the trie holds too much, its largest subtrees are
 spilled whole, as sorted runs, and Spark adds up the runs of all tasks by phrase.
 
-A phrase cannot be more frequent than the pairs of words in it, so the trie only
-sees words and pairs that the corpus has often enough. Hashes decide that, and
-can only let a rare pair through; phrases are counted by their words.
+A phrase cannot be more frequent than the shorter ones in it, so the trie only
+sees phrases that the corpus has often enough: first words and pairs are looked
+up, then what frequent pairs make up. Hashes decide that, and can only let a rare
+phrase through; phrases are counted by their words. All phrases that begin with
+the same two words meet in one trie.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.llm.corpus_counts import for_each_block, known_counts, shared_counts, text_blocks, unpacked
+from erario.llm.corpus_counts import BLOCK, for_each_block, known_counts, packed, shared_counts, text_blocks, unpacked
 from erario.llm.text_arrays import Block, blocks, mix
 from erario.session import new_run_dir
 
@@ -31,6 +33,8 @@ LONGEST = 4
 BURST, HELD = 50_000, 1_000_000
 #: Words looked at together, words with an id of 16 bits, and phrases that a run sends at a time.
 AT_ONCE, MOST_WORDS, SENT = 32_768, 65_536, 65_536
+#: Blocks of text for each task that counts phrases.
+BLOCKS_A_TASK = 16
 
 _PAIR = np.uint64(0x14057B7EF767814F)
 _PIECE_ENDS = np.zeros(256, bool)
@@ -39,6 +43,7 @@ _BETWEEN_WORDS = _PIECE_ENDS.copy()
 _BETWEEN_WORDS[[0x20, 0x09]] = True
 #: Ends a chain of words; no word holds it.
 _STOP = b"."
+_BEGINNINGS = pa.schema([("label", pa.string()), ("task", pa.int64()), ("chains", pa.binary()), ("times", pa.binary())])
 
 
 def _words(texts: pa.Table) -> Iterator[Block]:
@@ -55,22 +60,42 @@ def _hashes(block: Block, label: str) -> tuple[np.ndarray, np.ndarray]:
     return words, np.where(apart, np.uint64(1), mix(words * _PAIR + np.append(words[1:], np.uint64(0))) | np.uint64(1))
 
 
+def _longer(hashes: np.ndarray) -> np.ndarray:
+    """Odd hashes of phrases one word longer than those in ``hashes``; 1 where a piece ends before."""
+    after = np.append(hashes[1:], np.uint64(1))[: len(hashes)]
+    return np.where((hashes == 1) | (after == 1), np.uint64(1), mix(hashes * _PAIR + after) | np.uint64(1))
+
+
 def _ngrams(texts: pa.Table, label: str) -> np.ndarray:
     found = np.concatenate([x for block in _words(texts) for x in _hashes(block, label)])
     return found[found != 1]
 
 
+def _long_ngrams(texts: pa.Table, label: str) -> np.ndarray:
+    """Hashes of the phrases of three and four words."""
+    found = [np.zeros(0, np.uint64)]
+    for block in _words(texts):
+        threes = _longer(_hashes(block, label)[1])
+        found += [threes[threes != 1], (fours := _longer(threes))[fours != 1]]
+    return np.concatenate(found)
+
+
+def _frequent(found: np.ndarray, told: pa.Table, least: int) -> np.ndarray:
+    """Those of a block's hashes that the corpus has at least ``least`` times, sorted, and one that no phrase has."""
+    found, own = np.unique(found, return_counts=True)
+    return np.append(found[known_counts(found, own, 0, told)[0] >= least], np.uint64(2**64 - 1))
+
+
 def _chains(least: int):
     """The runs of words that are frequent alone and in pairs, in all texts of a block."""
 
     def find(block: pa.Table, told: pa.Table) -> pa.Table:
         texts, label = unpacked(block["texts"][0]), block["label"][0].as_py()
-        found, own = np.unique(_ngrams(texts, label), return_counts=True)
-        often = np.append(found[known_counts(found, own, 0, told)[0] >= least], np.uint64(2**64 - 1))
-        n_words, chains = [], []
+        often = _frequent(_ngrams(texts, label), told, least)
+        n_words, chains = 0, []
         for part in _words(texts):
             words, pairs = _hashes(part, label)
-            n_words.append(len(words))
+            n_words += len(words)
             frequent, linked = (often[np.searchsorted(often, x)] == x for x in (words, pairs))
             linked &= frequent & np.append(frequent[1:], np.zeros(min(1, len(words)), bool))
             starts = part.starts[frequent & ~np.append(np.zeros(min(1, len(words)), bool), linked[:-1])]
@@ -81,7 +106,37 @@ def _chains(least: int):
             data = part.data.copy()
             data[ends] = _STOP[0]
             chains.append(data[np.cumsum(edges[:-1], dtype=np.int8) > 0].tobytes())
-        return pa.table({"label": pa.array([label] * len(chains), pa.string()), "words": pa.array(n_words, pa.int64()), "chains": pa.array(chains, pa.binary())})
+        chains = pa.table({"text": pa.array(chains, pa.binary()).cast(pa.string())})
+        return block.select(["block", "label", "part"]).append_column("rows", pa.array([n_words])).append_column("texts", pa.array([packed(chains)], pa.binary()))
+
+    return find
+
+
+def _beginnings(least: int, tasks: int):
+    """For each word of a block's chains the longest frequent phrase that begins there: different ones, and how often each does."""
+
+    def find(block: pa.Table, told: pa.Table) -> pa.Table:
+        texts, label = unpacked(block["texts"][0]), block["label"][0].as_py()
+        often = _frequent(_long_ngrams(texts, label), told, least)
+        phrases, task = [pa.array([], pa.binary())], [np.zeros(0, np.int64)]
+        for part in _words(texts):
+            words, pairs = _hashes(part, label)
+            threes = _longer(pairs)
+            three, four = (often[np.searchsorted(often, x)] == x for x in (threes, _longer(threes)))
+            last = np.arange(len(words)) + (pairs != 1) + three + (three & four)
+            size = part.ends[last] + 1 - part.starts
+            until = np.cumsum(size)
+            data = part.data[np.arange(size.sum()) + np.repeat(part.starts - until + size, size)]
+            data[until - 1] = _STOP[0]
+            phrases.append(pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(np.append(0, until).astype(np.int32)), pa.py_buffer(data)]))
+            task.append((np.where(pairs != 1, pairs, words) >> np.uint64(32)).astype(np.int64) % tasks)
+        task, rows = np.concatenate(task), []
+        order = np.argsort(task, kind="stable")
+        phrases, edges = pa.concat_arrays(phrases).take(pa.array(order)), np.searchsorted(task[order], np.arange(tasks + 1))
+        for i in np.flatnonzero(np.diff(edges)):
+            different = phrases[edges[i] : edges[i + 1]].value_counts()
+            rows.append((label, i, b"".join(different.field("values").to_pylist()), different.field("counts").to_numpy().tobytes()))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, _BEGINNINGS.types)], schema=_BEGINNINGS)
 
     return find
 
@@ -181,12 +236,18 @@ def _run(label: str, codes: np.ndarray, n: np.ndarray, names: list[bytes]) -> It
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of phrases and their counts; a phrase may be in several."""
+    """Sorted runs of phrases and their counts; a phrase may be in several.
+
+    Phrases begin at every word of the ``chains``. If these come with ``times``,
+    they begin at the first word of each chain only, as often as it says.
+    """
     tries: dict[str, PhraseTrie] = {}
     ids, names = {_STOP: 0}, [_STOP]
     for batch in batches:
-        for label, chains in zip(batch["label"].to_pylist(), batch["chains"]):
+        all_times = batch["times"] if "times" in batch.schema.names else [None] * len(batch)
+        for label, chains, times in zip(batch["label"].to_pylist(), batch["chains"], all_times):
             words = chains.as_py().replace(_STOP, b" . ").split()
+            times = None if times is None else np.frombuffer(times.as_py(), np.int64)
             for start in range(0, len(words), AT_ONCE):
                 # The words after these only end phrases that begin here.
                 some = words[start : start + AT_ONCE + LONGEST - 1]
@@ -200,12 +261,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names.extend(new)
                 row = np.zeros(len(some) + LONGEST - 1, np.uint64)
                 row[: len(some)] = np.fromiter(map(ids.__getitem__, some), np.uint64, len(some))
-                begin = np.flatnonzero(row[: min(AT_ONCE, len(some))])
+                begin, n = np.flatnonzero(row[: min(AT_ONCE, len(some))]), None
+                if times is not None:
+                    inside = start > 0 and words[start - 1] != _STOP
+                    begin = begin[np.append(inside, row[:-1] > 0)[begin] == 0]
+                    n, times = times[: len(begin)], times[len(begin) :]
                 windows = [row[begin]]
                 for k in range(1, LONGEST):
                     # A phrase ends where its chain does.
                     windows.append(np.where(windows[-1] > 0, row[begin + k], np.uint64(0)))
-                tries.setdefault(label, PhraseTrie()).add(*np.unique(_packed(windows), return_counts=True))
+                tries.setdefault(label, PhraseTrie()).add(*_added_up(_packed(windows), np.ones(len(begin), np.int64) if n is None else n))
                 while sum(t.size for t in tries.values()) > HELD:
                     fullest = max(tries, key=lambda x: tries[x].size)
                     yield from _run(fullest, *tries[fullest].spilled(), names)
@@ -219,15 +284,17 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     Phrases that occur less than ``least`` times are left out.
     """
     spark, folder = texts.sparkSession, new_run_dir(texts.sparkSession, "phrases")
-    packed = text_blocks(texts.select(F.lit(None).cast("long").alias("id"), "text", "label", F.lit(0).alias("part")))
-    for_each_block(packed, shared_counts(packed, _ngrams), _chains(least), "label string, words long, chains binary").write.parquet(f"{folder}/chains")
-    chains = spark.read.schema("label string, words long, chains binary").parquet(f"{folder}/chains")
-    # A task takes the chains of a few megabytes of text, as it gets them all at once, and
-    # mostly of one label, so that few tasks send the same phrase.
-    dealt = chains.repartitionByRange(-(-chains.count() // 128) or 1, "label", F.xxhash64("chains"))
-    runs = dealt.mapInArrow(_counted, "label string, phrase string, n long")
+    texts = text_blocks(texts.select(F.lit(None).cast("long").alias("id"), "text", "label", F.lit(0).alias("part")))
+    for_each_block(texts, shared_counts(texts, _ngrams), _chains(least), BLOCK).write.parquet(f"{folder}/chains")
+    chains = spark.read.schema(BLOCK).parquet(f"{folder}/chains")
+    tasks = -(-chains.count() // BLOCKS_A_TASK) or 1
+    schema = "label string, task long, chains binary, times binary"
+    # Written, as dealing rows out by range reads them twice.
+    for_each_block(chains, shared_counts(chains, _long_ngrams), _beginnings(least, tasks), schema).write.parquet(f"{folder}/beginnings")
+    dealt = spark.read.schema(schema).parquet(f"{folder}/beginnings").repartitionByRange(tasks, "task")
+    runs = dealt.select("label", "chains", "times").mapInArrow(_counted, "label string, phrase string, n long")
     runs.groupBy("label", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases")
-    return spark.read.schema("label string, phrase string, n long").parquet(f"{folder}/phrases"), chains.groupBy("label").agg(F.sum("words").alias("n"))
+    return spark.read.schema("label string, phrase string, n long").parquet(f"{folder}/phrases"), chains.groupBy("label").agg(F.sum("rows").alias("n"))
 
 
 def _joined(words: Column, first: Column | int, size: Column) -> Column:

@@ -101,6 +101,25 @@ def test_phrases_equal_brute_force(spark):
     assert collocations(spark.createDataFrame([], "text string, label string")).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_sent(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCKS_A_TASK", 1, raising=False)
+    draw, sent, counted = random.Random(5), spark.sparkContext.accumulator(0), phrases._counted
+    texts = [draw.choices("abcdefgh", k=200) + list("abcd" * 3) for _ in range(20)]
+
+    def watched(batches):
+        for run in counted(batches):
+            sent.add(len(run))
+            yield run
+
+    monkeypatch.setattr(phrases, "_counted", watched)
+    rows = spark.createDataFrame([(" ".join(words), "x") for words in texts], "text string, label string").repartition(4)
+    found = {r["phrase"]: r["n"] for r in phrases.phrase_counts(rows, 30)[0].collect()}
+    every = Counter(" ".join(words[i : i + k]) for words in texts for k in range(1, 5) for i in range(len(words) - k + 1))
+    assert found == {phrase: n for phrase, n in every.items() if n >= 30} and "c d a b" in found
+    # A word alone may come from several tasks.
+    assert len(found) <= sent.value <= len(found) + 3 * 8
+
+
 def test_full_tries_spill_sorted_runs(monkeypatch):
     draw = random.Random(8)
     chains = ["".join(" ".join(draw.choices("abcdefgh", k=draw.randint(1, 6))) + "." for _ in range(60)) for _ in range(20)]
